@@ -27,7 +27,7 @@ END_MARK = "ledgerline:end-of-request-body:5b1e9d"
 
 def _field(fields: Column, name: str) -> Column:
     matching = F.map_filter(fields, lambda k, v: F.lower(k) == F.lit(name))
-    return F.element_at(F.map_values(matching), 1)
+    return F.try_element_at(F.map_values(matching), F.lit(1))
 
 
 def decode_request(body: Column | str = "body") -> Column:
@@ -40,8 +40,8 @@ def decode_request(body: Column | str = "body") -> Column:
     wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END_MARK}"]')))
     items = F.try_variant_get(wrapped, "$", "array<variant>")
     shape_ok = (F.size(items) == 2) & (
-        F.try_variant_get(F.element_at(items, 2), "$", "string") == F.lit(END_MARK))
-    value = F.element_at(items, 1)
+        F.try_variant_get(F.try_element_at(items, F.lit(2)), "$", "string") == F.lit(END_MARK))
+    value = F.try_element_at(items, F.lit(1))
     kind = F.schema_of_variant(value)
     is_null = kind == F.lit("VOID")
     is_object = kind.startswith("OBJECT")
