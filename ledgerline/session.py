@@ -46,29 +46,40 @@ def build_session(master: str | None = None, app_name: str = "ledgerline",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    ship_package(spark, package_dir)
     return spark
 
 
-def ship_package(spark: SparkSession, package_dir: str) -> None:
-    """Make the package importable by Python workers.
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Make this package importable by Python workers, once per application.
 
-    Workers run executor-side writers and readers (workbook, PDF, part
-    assembly).  On a cluster the package is normally installed on every node
-    or passed with ``--py-files``; this zips it once per session otherwise.
+    Executor-side writers and readers (workbooks, documents, part assembly)
+    run in Python workers.  When the package is installed on every node this
+    is redundant but harmless; otherwise the package is zipped into the shared
+    folder and added with ``addPyFile``.
     """
-    if spark.conf.get("spark.ledgerline.shipped", "false") == "true":
-        return
-    if spark.sparkContext.master.startswith("local"):
-        spark.conf.set("spark.ledgerline.shipped", "true")
-        return
-    import shutil
+    import zipfile
 
-    target = os.path.join(tempfile.mkdtemp(prefix="ledgerline-pkg-"), "ledgerline")
-    archive = shutil.make_archive(target, "zip", os.path.dirname(package_dir), "ledgerline")
-    spark.sparkContext.addPyFile(archive)
-    spark.conf.set("spark.ledgerline.shipped", "true")
+    sc = spark.sparkContext
+    flag = f"spark.ledgerline.shipped.{sc.applicationId}"
+    if spark.conf.get(flag, "false") == "true":
+        return
+    package_dir = package_dir or os.path.dirname(os.path.abspath(__file__))
+    folder = shared_dir(spark)
+    if "://" in folder:
+        folder = tempfile.mkdtemp(prefix="ledgerline-pyfiles-")
+    folder = os.path.join(folder, "python")
+    os.makedirs(folder, exist_ok=True)
+    archive = os.path.join(folder, f"ledgerline-{uuid.uuid4().hex}.zip")
+    base = os.path.dirname(package_dir)
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, dirnames, filenames in os.walk(package_dir):
+            dirnames[:] = [d for d in dirnames if d != "__pycache__"]
+            for name in filenames:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.relpath(full, base))
+    sc.addPyFile(archive)
+    spark.conf.set(flag, "true")
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -83,18 +94,27 @@ def shared_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None)
     current = sc.getCheckpointDir()
     if current:
-        return current
+        return _plain_local(current)
     if configured:
         sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
+        return _plain_local(sc.getCheckpointDir() or configured)
     if sc.master.startswith("local"):
         folder = tempfile.mkdtemp(prefix="ledgerline-checkpoint-")
         sc.setCheckpointDir(folder)
-        return sc.getCheckpointDir() or folder
+        return _plain_local(sc.getCheckpointDir() or folder)
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
 
 
+def _plain_local(uri: str) -> str:
+    """``file:`` URIs as plain paths; other schemes unchanged."""
+    if uri.startswith("file://"):
+        return uri[len("file://"):]
+    if uri.startswith("file:"):
+        return uri[len("file:"):]
+    return uri
+
+
 def output_root(spark: SparkSession) -> str:
     """Root under which report artifacts are published.
 
@@ -104,9 +124,9 @@ def output_root(spark: SparkSession) -> str:
     root = spark.conf.get(OUTPUT_ROOT_CONF, None)
     if root:
         return root
-    return os.path.join(shared_dir(spark), "artifacts")
+    return f"{shared_dir(spark).rstrip('/')}/artifacts"
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the shared folder for one run's staging."""
-    return os.path.join(shared_dir(spark), "scratch", f"{purpose}-{uuid.uuid4().hex}")
+    return f"{shared_dir(spark).rstrip('/')}/scratch/{purpose}-{uuid.uuid4().hex}"
