@@ -246,7 +246,7 @@ _BUILDING_REVENUE = """
     GROUP BY l.l_orderkey, o.o_orderdate, o.o_shippriority
 """
 
-_NUMBERED = """
+NUMBERED_TEMPLATE = """
     SELECT order_id, order_date, revenue,
            row_number() OVER (ORDER BY revenue DESC NULLS LAST, order_date ASC NULLS LAST,
                                        order_id ASC NULLS LAST) AS row_no
@@ -261,7 +261,7 @@ _PAGED = """
     FROM ({numbered})
 """
 
-_TRIMMED = ("coalesce(CASE WHEN CAST({c} AS VARCHAR) LIKE '%.%' THEN "
+TRIMMED_DECIMAL_TEMPLATE = ("coalesce(CASE WHEN CAST({c} AS VARCHAR) LIKE '%.%' THEN "
             "regexp_replace(regexp_replace(CAST({c} AS VARCHAR), '0+$', ''), '\\.$', '') "
             "ELSE CAST({c} AS VARCHAR) END, '')")
 
@@ -270,8 +270,8 @@ DOCUMENT_REVENUE_SQL = _BUILDING_REVENUE.format(
     date_filter="AND o.o_orderdate < DATE '1994-07-01'")
 WORKBOOK_REVENUE_SQL = _BUILDING_REVENUE.format(
     date_filter="AND o.o_orderdate < DATE '1993-06-01'")
-NUMBERED_REVENUE_SQL = _NUMBERED.format(base=ORDER_REVENUE_SQL)
-NUMBERED_DOCUMENT_REVENUE_SQL = _NUMBERED.format(base=DOCUMENT_REVENUE_SQL)
+NUMBERED_REVENUE_SQL = NUMBERED_TEMPLATE.format(base=ORDER_REVENUE_SQL)
+NUMBERED_DOCUMENT_REVENUE_SQL = NUMBERED_TEMPLATE.format(base=DOCUMENT_REVENUE_SQL)
 PAGED_DOCUMENT_REVENUE_SQL = _PAGED.format(numbered=NUMBERED_DOCUMENT_REVENUE_SQL)
 
 BUILDING_CUSTOMERS_SQL = """
@@ -319,7 +319,7 @@ FULL_REVENUE_PAGES_SQL = f"""
 REVENUE_DISPLAY_ROWS_SQL = f"""
     SELECT order_id AS key_id, CAST(order_id AS VARCHAR) AS order_id,
            coalesce(strftime(order_date, '%Y-%m-%d'), '') AS order_date,
-           {_TRIMMED.format(c="revenue")} AS revenue
+           {TRIMMED_DECIMAL_TEMPLATE.format(c="revenue")} AS revenue
     FROM ({DOCUMENT_REVENUE_SQL})
 """
 
@@ -328,7 +328,7 @@ REVENUE_PAGES_SQL = f"""
            list(struct_pack(line_no := line_no,
                             order_id := CAST(order_id AS VARCHAR),
                             order_date := coalesce(strftime(order_date, '%Y-%m-%d'), ''),
-                            revenue := {_TRIMMED.format(c="revenue")}) ORDER BY line_no) AS lines
+                            revenue := {TRIMMED_DECIMAL_TEMPLATE.format(c="revenue")}) ORDER BY line_no) AS lines
     FROM ({PAGED_DOCUMENT_REVENUE_SQL})
     GROUP BY page_no
 """
