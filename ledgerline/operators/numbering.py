@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.session import shared_dir
+from ledgerline.session import checkpointed
 
 # monotonically_increasing_id() puts the partition index above bit 33 and the
 # record's place within the partition below it.
@@ -47,14 +47,13 @@ def number_rows(df: DataFrame, order: list[Column], row_col: str = "row_no",
     ``partitions`` defaults to ``spark.sql.shuffle.partitions``.
     """
     spark = df.sparkSession
-    shared_dir(spark)  # reliable checkpoints need the shared folder
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     tagged = (df.repartitionByRange(partitions, *order)
               .sortWithinPartitions(*order)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()))
-    tagged = tagged.checkpoint(eager=True)
+    tagged = checkpointed(tagged)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(running), F.lit(0)))

@@ -30,7 +30,7 @@ from ledgerline.functions.display import format_line
 from ledgerline.operators import numbering, pagination
 from ledgerline.operators.relational import priority_sort_keys, revenue_sort_keys
 from ledgerline.plans import inputs, priority, revenue
-from ledgerline.session import output_root, scratch_dir
+from ledgerline.session import checkpointed, output_root, scratch_dir
 from ledgerline.sinks import csv, pdf, storage, text, xlsx
 from ledgerline.sources.schemas import PURCHASE_ORDERS
 from ledgerline.sources.tables import require_report_inputs
@@ -183,7 +183,7 @@ def run_reports(spark: SparkSession, root: str, out_root: str,
         if entry["report_name"] == "order_revenue":
             segment = entry["market_segment"]
             if segment not in shared:
-                shared[segment] = revenue.order_revenue(spark, root, segment).checkpoint()
+                shared[segment] = checkpointed(revenue.order_revenue(spark, root, segment))
             rows = _revenue_variant(shared[segment], entry["order_date_from"],
                                     entry["order_date_before"])
             numbered = numbered_revenue_of(rows)

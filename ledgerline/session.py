@@ -12,7 +12,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_ROOT_CONF = "spark.ledgerline.outputRoot"
 
@@ -135,3 +136,19 @@ def output_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the shared folder for one run's staging."""
     return f"{shared_dir(spark).rstrip('/')}/scratch/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written as a reliable checkpoint in the shared folder, lineage cut.
+
+    An eager checkpoint runs one job to count the rows and another to write
+    them; persisting first lets the second job read the first one's blocks
+    instead of recomputing the plan.  The blocks are released once the
+    checkpoint files exist.
+    """
+    shared_dir(df.sparkSession)
+    persisted = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return persisted.checkpoint(eager=True)
+    finally:
+        persisted.unpersist()

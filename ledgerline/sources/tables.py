@@ -9,9 +9,13 @@ pushdown intact: a report that needs three columns scans three columns.
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from ledgerline.sinks import storage
 from ledgerline.sources.schemas import REPORT_INPUT_COLUMNS, TABLES
 
 
@@ -25,8 +29,19 @@ def table_path(root: str, name: str) -> str:
 
 
 def stored_schema(spark: SparkSession, root: str, name: str) -> T.StructType:
-    """The schema as stored in the table's Parquet footer."""
-    return spark.read.parquet(table_path(root, name)).schema
+    """The schema as stored in the table's Parquet footer.
+
+    A table stored as one file has its footer read on the driver, which
+    avoids a schema-inference job per table each time a plan is built; a
+    folder of part files is left to Spark's own inference.  Both give the
+    same Spark types.
+    """
+    path = table_path(root, name)
+    fs, local = storage.resolve(path)
+    if fs.get_file_info(local).type == pafs.FileType.File:
+        with fs.open_input_file(local) as f:
+            return from_arrow_schema(pq.read_schema(f), prefer_timestamp_ntz=True)
+    return spark.read.parquet(path).schema
 
 
 def _check(found: T.StructType, wanted: T.StructType, name: str) -> None:
