@@ -17,7 +17,7 @@ leaves the end mark out.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Marker appended after the body; a decodable body yields exactly
@@ -30,36 +30,52 @@ def _field(fields: Column, name: str) -> Column:
     return F.try_element_at(F.map_values(matching), F.lit(1))
 
 
-def decode_request(body: Column | str = "body") -> Column:
-    """Struct ``<data_id bigint, type string, malformed boolean>`` for a body.
+def with_decoded_request(df: DataFrame, body: str = "body") -> DataFrame:
+    """``df`` plus ``data_id bigint``, ``type string`` and ``malformed boolean``.
 
     A malformed body gives null ``data_id`` and ``type``; a null body gives
     ``0`` and ``''`` like an empty request.
+
+    The decoder is built in stages, one projection per intermediate value
+    (parsed array, first element, its field map, the two fields).  Each value
+    is used several times by the next stage, so Spark keeps the projections
+    apart and parses each body once instead of once per use.
     """
-    body = F.col(body) if isinstance(body, str) else body
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END_MARK}"]')))
-    items = F.try_variant_get(wrapped, "$", "array<variant>")
-    shape_ok = (F.size(items) == 2) & (
-        F.try_variant_get(F.try_element_at(items, F.lit(2)), "$", "string") == F.lit(END_MARK))
-    value = F.try_element_at(items, F.lit(1))
-    kind = F.schema_of_variant(value)
+    b = F.col(body)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), b, F.lit(f',"{END_MARK}"]')))
+    staged = df.withColumn("_items", F.try_variant_get(wrapped, "$", "array<variant>"))
+    staged = staged.select(
+        "*",
+        F.try_element_at(F.col("_items"), F.lit(1)).alias("_value"),
+        ((F.size("_items") == 2) & (F.try_variant_get(
+            F.try_element_at(F.col("_items"), F.lit(2)), "$", "string") == F.lit(END_MARK))
+         ).alias("_shape_ok")).drop("_items")
+    staged = staged.select(
+        "*",
+        F.schema_of_variant("_value").alias("_kind"),
+        F.try_variant_get(F.col("_value"), "$", "map<string,variant>").alias("_fields"),
+    ).drop("_value")
+    staged = staged.select(
+        "*",
+        _field(F.col("_fields"), "type").alias("_type_v"),
+        _field(F.col("_fields"), "data_id").alias("_id_v"),
+    ).drop("_fields")
+    type_v, id_v, kind = F.col("_type_v"), F.col("_id_v"), F.col("_kind")
+    type_ok = type_v.isNull() | F.schema_of_variant(type_v).isin("STRING", "VOID")
+    id_ok = id_v.isNull() | F.schema_of_variant(id_v).isin("BIGINT", "VOID")
     is_null = kind == F.lit("VOID")
     is_object = kind.startswith("OBJECT")
-    fields = F.try_variant_get(value, "$", "map<string,variant>")
-    type_v = _field(fields, "type")
-    id_v = _field(fields, "data_id")
-    type_kind = F.schema_of_variant(type_v)
-    id_kind = F.schema_of_variant(id_v)
-    type_ok = type_v.isNull() | type_kind.isin("STRING", "VOID")
-    id_ok = id_v.isNull() | id_kind.isin("BIGINT", "VOID")
-    decoded = F.coalesce(shape_ok & (is_null | (is_object & type_ok & id_ok)), F.lit(False))
+    decoded = F.coalesce(F.col("_shape_ok") & (is_null | (is_object & type_ok & id_ok)),
+                         F.lit(False))
+    staged = staged.withColumn("_ok", b.isNull() | decoded)
     type_text = F.coalesce(F.try_variant_get(type_v, "$", "string"), F.lit(""))
     data_id = F.coalesce(F.try_variant_get(id_v, "$", "bigint"), F.lit(0).cast("bigint"))
-    ok = body.isNull() | decoded
-    return F.struct(
-        F.when(ok, F.when(body.isNull(), F.lit(0).cast("bigint")).otherwise(data_id))
+    ok = F.col("_ok")
+    return staged.select(
+        *[c for c in df.columns],
+        F.when(ok, F.when(b.isNull(), F.lit(0).cast("bigint")).otherwise(data_id))
         .alias("data_id"),
-        F.when(ok, F.when(body.isNull(), F.lit("")).otherwise(type_text)).alias("type"),
+        F.when(ok, F.when(b.isNull(), F.lit("")).otherwise(type_text)).alias("type"),
         (~ok).alias("malformed"),
     )
 

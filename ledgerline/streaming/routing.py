@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.requests import decode_request, encode_request
+from ledgerline.functions.requests import encode_request, with_decoded_request
 
 MALFORMED = "malformed"
 INVALID_TYPE = "invalid_type"
@@ -19,8 +19,7 @@ INVALID_TYPE = "invalid_type"
 
 def decode(requests: DataFrame) -> DataFrame:
     """Add ``data_id``, ``type`` and ``malformed`` decoded strictly from ``body``."""
-    return requests.withColumn("_decoded", decode_request("body")).select(
-        "*", "_decoded.data_id", "_decoded.type", "_decoded.malformed").drop("_decoded")
+    return with_decoded_request(requests, "body")
 
 
 def route(decoded: DataFrame, catalog: DataFrame) -> DataFrame:
