@@ -11,7 +11,7 @@ from ledgerline.sources.tables import read_table
 
 
 def check_input_schemas(spark: SparkSession, root: str) -> DataFrame:
-    """One row per column the reports read, with its found type and verdict."""
+    """One row per column the reports read, with its found type and whether it passes."""
     return _check_input_schemas(spark, root)
 
 

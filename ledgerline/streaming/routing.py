@@ -1,9 +1,10 @@
 """Decoding, routing and rejecting report requests.
 
 These functions work on batch and streaming frames alike: they are stateless
-column expressions plus a join with the report catalog.  The catalog is one
-row per report type (four here), so broadcasting it is bounded by the number
-of report types, not by the request volume.
+column expressions plus a join with the report catalog.  The join carries no
+broadcast hint: the planner broadcasts the catalog (one row per report type)
+only when its measured size is under ``spark.sql.autoBroadcastJoinThreshold``
+and shuffles both sides otherwise.
 """
 
 from __future__ import annotations
@@ -29,8 +30,7 @@ def route(decoded: DataFrame, catalog: DataFrame) -> DataFrame:
     exactly; ``outcome`` is then that type, otherwise ``malformed`` or
     ``invalid_type``.  ``report_type`` is null for unrouted rows.
     """
-    reports = F.broadcast(catalog.select(
-        F.col("report_type"), F.col("report_name"), F.col("output_key")))
+    reports = catalog.select(F.col("report_type"), F.col("report_name"), F.col("output_key"))
     joined = decoded.join(reports, (~F.col("malformed")) & (F.col("type") == F.col("report_type")),
                           "left")
     outcome = (F.when(F.col("malformed"), F.lit(MALFORMED))

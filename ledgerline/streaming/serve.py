@@ -46,6 +46,7 @@ def outcomes_of(batch: DataFrame, statuses: dict[str, str]) -> DataFrame:
     spark = batch.sparkSession
     status_rows = spark.createDataFrame(sorted(statuses.items()),
                                         "report_type string, status string")
+    # At most one row per report type run in this batch, built on the driver.
     joined = batch.join(F.broadcast(status_rows), "report_type", "left")
     status = (F.when(F.col("malformed"), F.lit(routing.MALFORMED))
               .when(F.col("report_type").isNull(), F.lit(routing.INVALID_TYPE))
