@@ -18,6 +18,8 @@ from ledgerline.sources.schemas import REPORT_REQUESTS
 from ledgerline.sources.tables import table_path
 from ledgerline.streaming import serve, source, state, stats
 
+REQUEST_SCHEMA = "request_id bigint, body string, enqueued_at timestamp, content_type string"
+
 
 def _folders(spark: SparkSession, purpose: str) -> tuple[str, str]:
     """A new (output, checkpoint) pair for one run."""
@@ -42,25 +44,40 @@ def read_request_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def dedupe_redelivered_requests(spark: SparkSession, root: str) -> DataFrame:
     """One row per distinct request; copies in later batches or runs add nothing."""
-    distinct = state.distinct_requests(source.stored_request_stream(spark, root))
-    return _append_to_files(spark, distinct, "distinct-requests")
+    table, checkpoint = _folders(spark, "distinct-requests")
+    columns = [f.name for f in REPORT_REQUESTS.fields if f.name != "request_id"]
+    ledger = state.request_ledger(source.stored_request_stream(spark, root), columns)
+
+    def handle(ledger_batch: DataFrame, batch_id: int) -> None:
+        state.write_batch(state.first_deliveries(ledger_batch), table, batch_id)
+
+    state.run_available(state.start_ledger(ledger, handle, checkpoint))
+    return state.batch_rows(spark, table, REQUEST_SCHEMA)
+
+
+def _classified(spark: SparkSession, root: str) -> DataFrame:
+    return serve.classify(source.stored_request_stream(spark, root), inputs.catalog(spark, root))
 
 
 def request_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
     """Deliveries and distinct requests per routing outcome."""
-    table, checkpoint = _folders(spark, "outcome-counts")
-    classified = serve.classify(source.stored_request_stream(spark, root),
-                                inputs.catalog(spark, root))
-    state.run_available(stats.start_counts(stats.outcome_counts(classified), table, checkpoint))
-    return stats.current_outcome_counts(spark, table)
+    deliveries, deliveries_checkpoint = _folders(spark, "outcome-deliveries")
+    requests, requests_checkpoint = _folders(spark, "outcome-requests")
+    queries = [
+        stats.start_delivery_counts(_classified(spark, root), deliveries, deliveries_checkpoint),
+        stats.start_request_counts(_classified(spark, root), ["outcome"], requests,
+                                   requests_checkpoint),
+    ]
+    for query in queries:
+        state.run_available(query)
+    return stats.current_outcome_counts(spark, deliveries, requests)
 
 
 def requests_per_window(spark: SparkSession, root: str) -> DataFrame:
     """Distinct requests per UTC hour of enqueue time and routing outcome."""
     table, checkpoint = _folders(spark, "window-counts")
-    classified = serve.classify(source.stored_request_stream(spark, root),
-                                inputs.catalog(spark, root))
-    state.run_available(stats.start_counts(stats.window_counts(classified), table, checkpoint))
+    state.run_available(stats.start_request_counts(
+        _classified(spark, root), [stats.window_start(), "outcome"], table, checkpoint))
     return stats.current_window_counts(spark, table)
 
 

@@ -2,7 +2,7 @@
 
 Each request body is decoded strictly and routed by exact match of its type
 against the report catalog (``routing``).  Redelivered copies are removed by
-keyed streaming deduplication whose state lives in the checkpoint, so a copy
+the request ledger (``state``), whose state lives in the checkpoint, so a copy
 in a later micro-batch or after a restart yields nothing.
 
 Per micro-batch the server runs every requested report type once against the
@@ -76,8 +76,8 @@ def batch_handler(tables_root: str, out_root: str, outcome_table: str,
                   layout: pdf.Layout = pdf.DEFAULT_LAYOUT):
     """``foreachBatch`` function that serves one micro-batch of distinct requests."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+    def handle(ledger_batch: DataFrame, batch_id: int) -> None:
+        batch = state.first_deliveries(ledger_batch).persist()
         try:
             # One row per requested report type: bounded by the catalog size.
             kinds = sorted(r[0] for r in batch.filter(F.col("report_type").isNotNull())
@@ -95,14 +95,10 @@ def serve_requests(stream: DataFrame, catalog: DataFrame, tables_root: str, out_
                    lateness: str | None = None,
                    layout: pdf.Layout = pdf.DEFAULT_LAYOUT) -> StreamingQuery:
     """Start serving ``stream``; outcomes go to ``outcome_table``, progress to ``checkpoint``."""
-    distinct = state.distinct_requests(classify(stream, catalog), lateness).select(
-        "request_id", "type", "malformed", "report_type")
-    return (distinct.writeStream
-            .foreachBatch(batch_handler(tables_root, out_root, outcome_table, layout))
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or AVAILABLE_NOW))
-            .queryName("report-server")
-            .start())
+    ledger = state.request_ledger(classify(stream, catalog),
+                                  ["type", "malformed", "report_type"], lateness)
+    return state.start_ledger(ledger, batch_handler(tables_root, out_root, outcome_table, layout),
+                              checkpoint, trigger or AVAILABLE_NOW)
 
 
 def serve_until_caught_up(spark: SparkSession, queue: str, tables_root: str, out_root: str,

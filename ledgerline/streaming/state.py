@@ -1,18 +1,26 @@
 """Stateful building blocks of the request streams and their durable sinks.
 
-Redelivered copies are removed with Spark's streaming deduplication keyed by
-``request_id``.  Copies can arrive long after the original (the stored queue
-holds copies delivered days later than rows enqueued after them), so by
-default no watermark is set and no row is ever dropped as late; the state then
-holds one small entry per distinct request, kept in the RocksDB state store
-the session selects.  A caller who can bound lateness passes ``lateness``:
-state is then evicted once the watermark passes, at the price of dropping
-rows later than that bound.
-
-Aggregates run in update mode and are written per micro-batch to
-``<table>/batch_id=<n>``.  A micro-batch replayed after a crash rewrites its
-own folder, so the table never holds a batch twice; the current value of a
-key is the row from its latest batch.
+Redelivered copies are removed with a *request ledger*: a streaming
+aggregation keyed by ``request_id`` that keeps one copy's columns and the
+first and last micro-batch time the request was seen.  An aggregation, unlike
+streaming deduplication, combines rows map-side before its shuffle, so a
+request delivered millions of times costs one row per task, not millions of
+rows in one task.  In update mode the ledger emits a request whenever a copy
+arrives; it is a first delivery exactly when its first and last batch times
+are equal.  Batch times come from ``current_timestamp()``, which a stream
+fixes per micro-batch and restores when a batch is replayed.
+
+Copies can arrive long after the original (the stored queue holds copies
+delivered days later than rows enqueued after them), so by default no
+watermark is set and no row is ever dropped as late; the state then holds one
+small entry per distinct request, kept in the RocksDB state store the session
+selects.  A caller who can bound lateness passes ``lateness``: ``enqueued_at``
+(identical in every copy) joins the key and state is evicted once the
+watermark passes, at the price of dropping rows later than that bound.
+
+Results are written per micro-batch to ``<table>/batch_id=<n>``.  A
+micro-batch replayed after a crash rewrites its own folder, so the table never
+holds a batch twice.
 """
 
 from __future__ import annotations
@@ -25,13 +33,47 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.sinks import storage
 
-
-def distinct_requests(stream: DataFrame, lateness: str | None = None) -> DataFrame:
-    """One row per ``request_id``; copies in later micro-batches or runs add nothing."""
-    if lateness is None:
-        return stream.dropDuplicates(["request_id"])
-    return stream.withWatermark("enqueued_at", lateness).dropDuplicatesWithinWatermark(
-        ["request_id"])
+ROW = "_row"
+FIRST_SEEN = "_first_seen"
+LAST_SEEN = "_last_seen"
+DELIVERIES = "deliveries"
+
+
+def request_ledger(stream: DataFrame, columns: list[str],
+                   lateness: str | None = None) -> DataFrame:
+    """Streaming ``(request_id, _row<columns>, deliveries, _first_seen, _last_seen)``.
+
+    Run it in update mode.  ``columns`` come from one copy of the request;
+    copies are identical, and taking the largest struct keeps them together.
+    """
+    keys = ["request_id"]
+    if lateness is not None:
+        stream = stream.withWatermark("enqueued_at", lateness)
+        keys.append("enqueued_at")
+    kept = [c for c in columns if c not in keys]
+    seen = stream.withColumn("_seen", F.current_timestamp())
+    return seen.groupBy(*keys).agg(
+        F.max(F.struct(*kept)).alias(ROW),
+        F.count(F.lit(1)).alias(DELIVERIES),
+        F.min("_seen").alias(FIRST_SEEN),
+        F.max("_seen").alias(LAST_SEEN))
+
+
+def first_deliveries(ledger_batch: DataFrame) -> DataFrame:
+    """Requests of one ledger micro-batch that were not seen in an earlier batch."""
+    keys = [c for c in ledger_batch.columns if c not in (ROW, DELIVERIES, FIRST_SEEN, LAST_SEEN)]
+    return (ledger_batch.filter(F.col(FIRST_SEEN) == F.col(LAST_SEEN))
+            .select(*keys, f"{ROW}.*"))
+
+
+def start_ledger(ledger: DataFrame, handle: Callable[[DataFrame, int], None],
+                 checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Run a request ledger in update mode, passing each micro-batch to ``handle``."""
+    return (ledger.writeStream.outputMode("update")
+            .foreachBatch(handle)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True}))
+            .start())
 
 
 def batch_folder(table: str, batch_id: int) -> str:
@@ -63,6 +105,15 @@ def latest_by_key(spark: SparkSession, table: str, keys: list[str], values: list
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
+def summed_by_key(spark: SparkSession, table: str, keys: list[str], value: str,
+                  schema: str) -> DataFrame:
+    """Totals of a table of per-batch increments: ``value`` summed over batches per key."""
+    if not storage.exists(table):
+        return spark.createDataFrame([], schema)
+    return (spark.read.parquet(table).groupBy(*keys)
+            .agg(F.sum(value).cast("bigint").alias(value)))
+
+
 def batch_rows(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """All rows of an append-per-batch table, without the batch column."""
     if not storage.exists(table):

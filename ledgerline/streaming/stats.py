@@ -1,21 +1,22 @@
 """Running statistics over the request stream.
 
 * outcome counts: deliveries (every stored row, copies included) and distinct
-  requests per routing outcome.  The stream is read twice in one query: every
-  row counts a delivery, and the deduplicated branch counts a request.  The
-  aggregate state is one row per outcome.
+  requests per routing outcome.  Deliveries are a plain streaming count per
+  outcome (state: one row per outcome).  Requests are counted from the first
+  deliveries the request ledger reports in each micro-batch.
 * hourly windows: distinct requests per whole UTC hour of ``enqueued_at`` and
-  outcome.  Without a lateness bound a row counts in its own hour however late
-  it is delivered; the state holds one row per hour and outcome besides the
-  deduplication keys.
+  outcome, also counted from first deliveries.  Without a lateness bound a
+  row counts in its own hour however late it is delivered.
 
-Both run in update mode into a per-batch table (``state.versioned_sink``); the
-current counts are the latest batch's row of every key.
+Every count combines rows map-side before its shuffle, so a hot outcome, hour
+or request costs one row per task.  Deliveries run in update mode into a
+per-batch table whose latest row per outcome is current; request counts are
+written as per-batch increments and summed when read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,28 +27,15 @@ WINDOW_COUNT_SCHEMA = "window_start timestamp, outcome string, requests bigint"
 WINDOW = "1 hour"
 
 
-def outcome_counts(classified: DataFrame, lateness: str | None = None) -> DataFrame:
-    """Streaming ``(outcome, deliveries, requests)``."""
-    deliveries = classified.select("outcome", F.lit(1).alias("_delivery"),
-                                   F.lit(0).alias("_request"))
-    firsts = state.distinct_requests(classified, lateness).select(
-        "outcome", F.lit(0).alias("_delivery"), F.lit(1).alias("_request"))
-    return (deliveries.unionByName(firsts).groupBy("outcome")
-            .agg(F.sum("_delivery").cast("bigint").alias("deliveries"),
-                 F.sum("_request").cast("bigint").alias("requests")))
+def window_start() -> Column:
+    """Start of the whole UTC hour holding ``enqueued_at``."""
+    return F.window("enqueued_at", WINDOW).start.alias("window_start")
 
 
-def window_counts(classified: DataFrame, lateness: str | None = None) -> DataFrame:
-    """Streaming ``(window_start, outcome, requests)`` over whole UTC hours."""
-    firsts = state.distinct_requests(classified, lateness)
-    return (firsts.groupBy(F.window("enqueued_at", WINDOW).start.alias("window_start"),
-                           "outcome")
-            .agg(F.count(F.lit(1)).alias("requests")))
-
-
-def start_counts(counts: DataFrame, table: str, checkpoint: str,
-                 trigger: dict | None = None) -> StreamingQuery:
-    """Run an update-mode count stream into a per-batch table."""
+def start_delivery_counts(classified: DataFrame, table: str, checkpoint: str,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Streaming deliveries per outcome, in update mode, into a per-batch table."""
+    counts = classified.groupBy("outcome").agg(F.count(F.lit(1)).alias("deliveries"))
     return (counts.writeStream.outputMode("update")
             .foreachBatch(state.versioned_sink(table))
             .option("checkpointLocation", checkpoint)
@@ -55,11 +43,31 @@ def start_counts(counts: DataFrame, table: str, checkpoint: str,
             .start())
 
 
-def current_outcome_counts(spark: SparkSession, table: str) -> DataFrame:
-    return state.latest_by_key(spark, table, ["outcome"], ["deliveries", "requests"],
-                               OUTCOME_COUNT_SCHEMA)
+def start_request_counts(classified: DataFrame, keys: list[Column | str], table: str,
+                         checkpoint: str, lateness: str | None = None,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Distinct requests per ``keys``, written as one increment table per micro-batch."""
+    ledger = state.request_ledger(classified, ["outcome", "enqueued_at"], lateness)
+
+    def handle(ledger_batch: DataFrame, batch_id: int) -> None:
+        firsts = state.first_deliveries(ledger_batch)
+        increments = firsts.groupBy(*keys).agg(F.count(F.lit(1)).alias("requests"))
+        state.write_batch(increments, table, batch_id)
+
+    return state.start_ledger(ledger, handle, checkpoint, trigger)
+
+
+def current_outcome_counts(spark: SparkSession, deliveries_table: str,
+                           requests_table: str) -> DataFrame:
+    deliveries = state.latest_by_key(spark, deliveries_table, ["outcome"], ["deliveries"],
+                                     "outcome string, deliveries bigint")
+    requests = state.summed_by_key(spark, requests_table, ["outcome"], "requests",
+                                   "outcome string, requests bigint")
+    joined = deliveries.join(requests, "outcome", "left")
+    return joined.select("outcome", "deliveries",
+                         F.coalesce(F.col("requests"), F.lit(0).cast("bigint")).alias("requests"))
 
 
 def current_window_counts(spark: SparkSession, table: str) -> DataFrame:
-    return state.latest_by_key(spark, table, ["window_start", "outcome"], ["requests"],
+    return state.summed_by_key(spark, table, ["window_start", "outcome"], "requests",
                                WINDOW_COUNT_SCHEMA)

@@ -177,21 +177,45 @@ def test_replayed_batch_overwrites_its_own_outcomes(spark):
     assert os.path.exists(os.path.join(commits, str(last)))
 
 
+def _first_deliveries_of(spark, queue: str, out: str, checkpoint: str,
+                         max_files_per_trigger: int = 64) -> None:
+    """Run the request ledger over ``queue`` until caught up; first deliveries go to ``out``."""
+    columns = ["body", "enqueued_at", "content_type"]
+    ledger = state.request_ledger(source.request_stream(spark, queue, max_files_per_trigger),
+                                  columns)
+
+    def handle(ledger_batch, batch_id):
+        state.write_batch(state.first_deliveries(ledger_batch), out, batch_id)
+
+    state.run_available(state.start_ledger(ledger, handle, checkpoint))
+
+
 def test_dedupe_state_survives_restart(spark):
     rows = _requests(scale_dir("sf0.001"))
     run = _fresh("dedupe-restart")
     queue, out, checkpoint = (os.path.join(run, p) for p in ("queue", "out", "ckpt"))
-
-    def run_once():
-        distinct = state.distinct_requests(source.request_stream(spark, queue))
-        state.run_available(distinct.writeStream.format("parquet").option("path", out)
-                            .option("checkpointLocation", checkpoint)
-                            .trigger(availableNow=True).start())
-
     _queue_with(rows[:120], queue, "piece-1.parquet")
-    run_once()
+    _first_deliveries_of(spark, queue, out, checkpoint)
     _queue_with(rows[100:] + rows[:50], queue, "piece-2.parquet")
-    run_once()
-    got = spark.read.schema(REPORT_REQUESTS).parquet(out)
+    _first_deliveries_of(spark, queue, out, checkpoint)
+    got = state.batch_rows(spark, out, "request_id bigint, body string, "
+                                       "enqueued_at timestamp, content_type string")
     assert got.count() == len({r["request_id"] for r in rows})
     assert got.count() == got.select("request_id").distinct().count()
+
+
+def test_hot_request_counts_once_across_batches(spark):
+    rows = _requests(scale_dir("sf0.001"))
+    hot = rows[7]
+    run = _fresh("hot-request")
+    queue, out, checkpoint = (os.path.join(run, p) for p in ("queue", "out", "ckpt"))
+    # One request makes up a third of all deliveries, spread over three files.
+    for n, piece in enumerate([rows[:70], rows[70:140], rows[140:]]):
+        _queue_with(piece + [hot] * (len(rows) // 3), queue, f"piece-{n}.parquet")
+    _first_deliveries_of(spark, queue, out, checkpoint, max_files_per_trigger=1)
+    got = spark_rows(state.batch_rows(spark, out, "request_id bigint, body string, "
+                                                  "enqueued_at timestamp, content_type string"))
+    want = sorted({r["request_id"]: (r["request_id"], r["body"],
+                                     r["enqueued_at"].replace(tzinfo=None), r["content_type"])
+                   for r in rows}.values(), key=repr)
+    assert got == want
