@@ -60,30 +60,31 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
 
     Executor-side writers and readers (workbooks, documents, part assembly)
     run in Python workers.  When the package is installed on every node this
-    is redundant but harmless; otherwise the package is zipped into the shared
-    folder and added with ``addPyFile``.
+    is redundant but harmless; otherwise the package is zipped in memory,
+    written into the shared folder and added with ``addPyFile``, which reads
+    local paths and cluster file systems alike.
     """
+    import io
     import zipfile
 
+    from ledgerline.sinks import storage
+
     sc = spark.sparkContext
     flag = f"spark.ledgerline.shipped.{sc.applicationId}"
     if spark.conf.get(flag, "false") == "true":
         return
     package_dir = package_dir or os.path.dirname(os.path.abspath(__file__))
-    folder = shared_dir(spark)
-    if "://" in folder:
-        folder = tempfile.mkdtemp(prefix="ledgerline-pyfiles-")
-    folder = os.path.join(folder, "python")
-    os.makedirs(folder, exist_ok=True)
-    archive = os.path.join(folder, f"ledgerline-{uuid.uuid4().hex}.zip")
     base = os.path.dirname(package_dir)
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for dirpath, dirnames, filenames in os.walk(package_dir):
             dirnames[:] = [d for d in dirnames if d != "__pycache__"]
             for name in filenames:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(dirpath, name)
                     zf.write(full, os.path.relpath(full, base))
+    archive = storage.join(shared_dir(spark), "python", f"ledgerline-{uuid.uuid4().hex}.zip")
+    storage.write_chunks(archive, [buffer.getvalue()])
     sc.addPyFile(archive)
     spark.conf.set(flag, "true")
 
