@@ -48,12 +48,19 @@ def test_lines_are_summed_map_side_before_the_shuffle(spark):
     assert re.search(r"partial_sum\(\(l_extendedprice", plan)
 
 
-def test_late_lines_are_pruned_by_the_quarter_at_scale(spark):
-    # Shuffle joins and a low scan-size threshold stand in for a large table.
-    confs = {"spark.sql.autoBroadcastJoinThreshold": "-1",
-             "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1"}
-    with _confs(spark, confs):
-        plan = _plan(priority.late_priority_counts(spark, scale_dir("sf0.01")), "extended")
+# Shuffle joins and a low scan-size threshold stand in for large tables.
+LARGE_TABLES = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1"}
+
+
+@pytest.mark.parametrize("query", [
+    lambda spark, root: priority.late_priority_counts(spark, root),
+    lambda spark, root: revenue.order_revenue(spark, root),
+    lambda spark, root: revenue.order_revenue(spark, root, before="1994-07-01"),
+])
+def test_lines_are_pruned_by_the_selected_orders_at_scale(spark, query):
+    with _confs(spark, LARGE_TABLES):
+        plan = _plan(query(spark, scale_dir("sf0.01")), "extended")
     assert "might_contain" in plan
 
 
