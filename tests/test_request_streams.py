@@ -219,3 +219,24 @@ def test_hot_request_counts_once_across_batches(spark):
                                      r["enqueued_at"].replace(tzinfo=None), r["content_type"])
                    for r in rows}.values(), key=repr)
     assert got == want
+
+
+def test_window_counts_with_a_lateness_bound(spark):
+    from ledgerline.plans import inputs
+    from ledgerline.streaming import stats
+
+    root = scale_dir("sf0.001")
+    types = _catalog_types(root)
+    ids = defaultdict(set)
+    for row in _requests(root):
+        hour = row["enqueued_at"].astimezone(dt.timezone.utc).replace(
+            minute=0, second=0, microsecond=0, tzinfo=None)
+        ids[(hour, _outcome(row, types))].add(row["request_id"])
+    want = sorted(((h, o, len(v)) for (h, o), v in ids.items()), key=repr)
+    run = _fresh("window-lateness")
+    table, checkpoint = os.path.join(run, "counts"), os.path.join(run, "ckpt")
+    classified = serve.classify(source.request_stream(
+        spark, os.path.join(root, "report_requests.parquet")), inputs.catalog(spark, root))
+    state.run_available(stats.start_request_counts(
+        classified, [stats.window_start(), "outcome"], table, checkpoint, lateness="60 days"))
+    assert spark_rows(stats.current_window_counts(spark, table)) == want
