@@ -163,19 +163,22 @@ def _revenue_variant(base: DataFrame, start: dt.date | None,
 
 def run_reports(spark: SparkSession, root: str, out_root: str,
                 report_types: list[str] | None = None,
-                layout: pdf.Layout = pdf.DEFAULT_LAYOUT) -> list[Artifact]:
+                layout: pdf.Layout = pdf.DEFAULT_LAYOUT,
+                shared: dict[str, DataFrame] | None = None) -> list[Artifact]:
     """Produce the catalog's reports (or only ``report_types``) under ``out_root``.
 
     Revenue variants of one segment share one per-order result: the join and
     aggregation run once, are written as a reliable checkpoint, and each
-    variant is a date filter on it.  Each report runs once per call.
+    variant is a date filter on it.  Pass the same ``shared`` dict to several
+    calls to share that result between them too.  Each report runs once per
+    call.
     """
     entries = [e for e in _catalog_rows(spark, root)
                if report_types is None or e["report_type"] in report_types]
     if not entries:
         return []
     require_report_inputs(spark, root)
-    shared: dict[str, DataFrame] = {}
+    shared = {} if shared is None else shared
     artifacts = []
     for entry in sorted(entries, key=lambda e: e["report_type"]):
         kind, key = entry["report_type"], entry["output_key"]

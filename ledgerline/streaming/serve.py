@@ -59,11 +59,17 @@ def outcomes_of(batch: DataFrame, statuses: dict[str, str]) -> DataFrame:
 
 def run_requested(spark: SparkSession, kinds: list[str], tables_root: str, out_root: str,
                   layout: pdf.Layout = pdf.DEFAULT_LAYOUT) -> dict[str, str]:
-    """Run each report type once; ``done`` or ``failed`` per type."""
+    """Run each report type once; ``done`` or ``failed`` per type.
+
+    The types run one at a time so that one failure cannot fail the others,
+    but they share one per-order revenue result.
+    """
     statuses = {}
+    shared: dict[str, DataFrame] = {}
     for kind in kinds:
         try:
-            reports.run_reports(spark, tables_root, out_root, report_types=[kind], layout=layout)
+            reports.run_reports(spark, tables_root, out_root, report_types=[kind], layout=layout,
+                                shared=shared)
             statuses[kind] = DONE
         except Exception:
             # One failing report must not stop the stream or the other reports.
