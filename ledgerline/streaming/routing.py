@@ -40,8 +40,15 @@ def route(decoded: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def routed(classified: DataFrame) -> DataFrame:
-    """Rows that name a catalog report."""
-    return classified.filter(F.col("report_type").isNotNull())
+    """Rows that name a catalog report.
+
+    The test spans both join sides on purpose: an unrouted row has a reject
+    reason as ``outcome`` and a null ``report_type``.  A plain
+    ``report_type IS NOT NULL`` would turn the left join into an inner join,
+    and the optimizer would then push ``NOT malformed`` below the decoder's
+    projections and run the decoder once more in that filter.
+    """
+    return classified.filter(F.col("outcome").eqNullSafe(F.col("report_type")))
 
 
 def rejected(classified: DataFrame) -> DataFrame:
