@@ -25,11 +25,15 @@ from ledgerline.llm import columns
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.scratch import Scratch
 
-BAND_ROWS = 5
+BAND_ROWS = 7
+# Minima that give two bits each to a signature; the first ones also make the bands.
+SIGNED_MINIMA = 1024
+# Each comparison of a bucket uses this many times the pivots of the one before.
+MORE_PIVOTS = 64
 # Share of pairs exactly at the threshold that may meet in no band.
 MISSED = 1e-6
 # At most this share of pairs at the threshold fails the signature test.
-MISJUDGED = 1e-9
+MISJUDGED = 1e-6
 
 
 def band_count(similarity: float) -> int:
@@ -37,11 +41,15 @@ def band_count(similarity: float) -> int:
     return math.ceil(math.log(MISSED) / math.log1p(-similarity ** BAND_ROWS))
 
 
-def most_differences(similarity: float, minima: int) -> int:
-    """Signature bits in which a pair at ``similarity`` may differ and still pass."""
-    p, rest = (1 - similarity) / 2, 1.0
+def most_differences(similarity: float, minima: int = SIGNED_MINIMA) -> int:
+    """Signature places in which a pair at ``similarity`` may differ and still pass.
+
+    Different minima have equal bits in one place of four.
+    """
+    p, rest = (1 - similarity) * 3 / 4, 1.0
     for k in range(minima + 1):
-        rest -= math.comb(minima, k) * p ** k * (1 - p) ** (minima - k)
+        chances = math.lgamma(minima + 1) - math.lgamma(k + 1) - math.lgamma(minima - k + 1)
+        rest -= math.exp(chances + k * math.log(p) + (minima - k) * math.log1p(-p)) if p else k == 0
         if rest <= MISJUDGED:
             return k
     return minima
@@ -64,19 +72,18 @@ def _sets(batches: Iterable[pa.RecordBatch], n: int) -> Iterator[tuple[pa.Record
 
 
 def _signatures(n: int, bands: int):
-    """Per document: set size, set fingerprint, band buckets and one signature bit per minimum."""
-    count = bands * BAND_ROWS
+    """Per document: set size, set fingerprint, band buckets and two signature bits per minimum."""
+    count = max(SIGNED_MINIMA, bands * BAND_ROWS)
     seeds = columns.mix(np.arange(2 * count, dtype=np.uint64))
     factor = (seeds[:count] >> np.uint64(32)).astype(np.uint32)[:, None] | np.uint32(1)
     shift = (seeds[count:] >> np.uint64(32)).astype(np.uint32)[:, None]
     band = columns.mix(np.arange(bands, dtype=np.uint64))
-    longs = -(-count // 64)
 
     def minima(members: np.ndarray) -> np.ndarray:
         low = np.full(count, 0xFFFFFFFF, np.uint32)
         keys = (members >> np.uint64(32)).astype(np.uint32)
-        for at in range(0, len(keys), 4096):
-            np.minimum(low, (factor * keys[at:at + 4096] + shift).min(axis=1), out=low)
+        for at in range(0, len(keys), 256):  # small enough for a processor's own cache
+            np.minimum(low, (factor * keys[at:at + 256] + shift).min(axis=1), out=low)
         return low
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,11 +95,11 @@ def _signatures(n: int, bands: int):
                     low[i] = minima(members)
                     prints[i] = members.sum(), columns.mix(members).sum()
             sizes = np.array([len(s) for s in sets], np.int64)
-            wide = low.astype(np.uint64).reshape(len(sets), bands, BAND_ROWS)
+            wide = low[:, :bands * BAND_ROWS].astype(np.uint64).reshape(len(sets), bands, BAND_ROWS)
             places = columns.mix(np.arange(BAND_ROWS, dtype=np.uint64)) | np.uint64(1)
             buckets = columns.mix((wide * places).sum(axis=2) ^ band)
-            bits = np.zeros((len(sets), longs * 64), np.uint8)
-            bits[:, :count] = (columns.mix(low.astype(np.uint64)) & np.uint64(1)).astype(np.uint8)
+            mixed = columns.mix(low[:, :SIGNED_MINIMA].astype(np.uint64))
+            bits = np.hstack([(mixed >> np.uint64(k)).astype(np.uint8) & 1 for k in (0, 1)])
             packed = np.packbits(bits, axis=1).view(np.int64)
             lists = [pa.ListArray.from_arrays(
                 np.arange(0, x.size + 1, x.shape[1], dtype=np.int32), x.view(np.int64).ravel())
@@ -126,7 +133,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(F.expr(f"100 * shared >= {percent} * (total - shared)")).select("a", "b"))
 
 
-def _pivot_pairs(members: DataFrame, pivots: int, salt: int, bits: int, longs: int) -> DataFrame:
+def _pivot_pairs(members: DataFrame, pivots: int, salt: int, bits: int) -> DataFrame:
     """Pairs of a pivot and a member of another component of its bucket, with near signatures.
 
     A bucket gets at most ``pivots`` pivots, one for each slot that its members
@@ -136,7 +143,9 @@ def _pivot_pairs(members: DataFrame, pivots: int, salt: int, bits: int, longs: i
               .groupBy("bucket", F.expr(f"pmod(xxhash64(id, {salt}), {pivots})").alias("slot"))
               .agg(F.min(F.struct("id", "component", "signature")).alias("p"))
               .select("bucket", "p.*").toDF("bucket", "a", "component_a", "signature_a"))
-    differing = " + ".join(f"bit_count(signature[{i}] ^ signature_a[{i}])" for i in range(longs))
+    half = SIGNED_MINIMA // 64
+    differing = " + ".join(f"bit_count((signature[{i}] ^ signature_a[{i}]) | "
+                           f"(signature[{i + half}] ^ signature_a[{i + half}]))" for i in range(half))
     return (members.join(chosen, "bucket").where(f"component <> component_a and {differing} <= {bits}")
             .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct())
 
@@ -158,7 +167,6 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     spark = docs.sparkSession
     scratch = Scratch(spark, "near-duplicates")
     bands = band_count(percent / 100)
-    minima = bands * BAND_ROWS
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     signed = scratch.store(texts.mapInArrow(
         _signatures(words, bands), "id long, n_shingles long, print_a long, print_b long, "
@@ -180,22 +188,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     candidates = members.select("id").distinct()
     sets = scratch.store(texts.join(candidates, "id", "left_semi").dropDuplicates(["id"])
                          .mapInArrow(_shingle_sets(words), "id long, members array<long>"), "sets")
-    bits, longs = most_differences(percent / 100, minima), -(-minima // 64)
-    links, joined, pivots, step = None, None, 1, 0
+    bits = most_differences(percent / 100)
+    joined = members.select(F.col("id").alias("node"), "component").limit(0)
+    pivots, step = 1, 0
     while not members.isEmpty():
-        pairs = _pivot_pairs(members, pivots, step, bits, longs)
+        pairs = _pivot_pairs(members, pivots, step, bits)
         found = scratch.store(_confirmed(pairs, sets, percent), f"links-{step}")
-        links = found if links is None else links.union(found)
-        joined = connected_components(links, scratch, f"components-{step}")
+        if not found.isEmpty():
+            joined = connected_components(found.union(joined), scratch, f"components-{step}")
         members = scratch.store(_untested(members, joined, pivots, step), f"members-{step + 1}")
         scratch.drop(f"members-{step}")
-        pivots, step = pivots * 16, step + 1
+        pivots, step = pivots * MORE_PIVOTS, step + 1
 
     result = signed.join(classes, ["print_a", "print_b", "n_shingles"], "left")
-    if joined is not None:
-        result = result.join(joined, F.col("first_id") == F.col("node"), "left")
-    else:
-        result = result.withColumn("component", F.lit(None).cast("long"))
+    result = result.join(joined, F.col("first_id") == F.col("node"), "left")
     group = F.coalesce("component", "first_id", "id")
     return result.select(
         F.col("id").alias("doc_id"), "n_shingles",
