@@ -26,7 +26,7 @@ from ledgerline.llm.components import connected_components
 from ledgerline.llm.scratch import Scratch
 
 BAND_ROWS = 7
-# Minima that give two bits each to a signature; the first ones also make the bands.
+# Minima that give two bits each to a signature.
 SIGNED_MINIMA = 1024
 # Each comparison of a bucket uses this many times the pivots of the one before.
 MORE_PIVOTS = 64
@@ -71,54 +71,62 @@ def _sets(batches: Iterable[pa.RecordBatch], n: int) -> Iterator[tuple[pa.Record
         yield part, sets
 
 
-def _signatures(n: int, bands: int):
-    """Per document: set size, set fingerprint, band buckets and two signature bits per minimum."""
-    count = max(SIGNED_MINIMA, bands * BAND_ROWS)
-    seeds = columns.mix(np.arange(2 * count, dtype=np.uint64))
-    factor = (seeds[:count] >> np.uint64(32)).astype(np.uint32)[:, None] | np.uint32(1)
-    shift = (seeds[count:] >> np.uint64(32)).astype(np.uint32)[:, None]
-    band = columns.mix(np.arange(bands, dtype=np.uint64))
+class _Minima:
+    """Minima of universal hash functions over a set of shingles."""
 
-    def minima(members: np.ndarray) -> np.ndarray:
-        low = np.full(count, 0xFFFFFFFF, np.uint32)
+    def __init__(self, count: int):
+        seeds = columns.mix(np.arange(2 * count, dtype=np.uint64))
+        self.factor = (seeds[::2] >> np.uint64(32)).astype(np.uint32)[:, None] | np.uint32(1)
+        self.shift = (seeds[1::2] >> np.uint64(32)).astype(np.uint32)[:, None]
+        # Reused, and small enough for a processor's own cache.
+        self.held = np.empty((count, 256), np.uint32)
+
+    def __call__(self, members: np.ndarray) -> np.ndarray:
+        low = np.full(len(self.factor), 0xFFFFFFFF, np.uint32)
         keys = (members >> np.uint64(32)).astype(np.uint32)
-        for at in range(0, len(keys), 256):  # small enough for a processor's own cache
-            np.minimum(low, (factor * keys[at:at + 256] + shift).min(axis=1), out=low)
+        for at in range(0, len(keys), 256):
+            now = self.held[:, :len(keys[at:at + 256])]
+            np.multiply(self.factor, keys[at:at + 256], out=now)
+            np.add(now, self.shift, out=now)
+            np.minimum(low, now.min(axis=1), out=low)
         return low
 
+
+def _lists(values: np.ndarray) -> pa.Array:
+    """The rows of a matrix of 64-bit values as lists."""
+    ends = np.arange(0, values.size + 1, values.shape[1], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.ascontiguousarray(values).view(np.int64).ravel())
+
+
+def _banded(n: int, bands: int):
+    """Per document: set size, set fingerprint and band buckets."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        minima = _Minima(bands * BAND_ROWS)
+        band = columns.mix(np.arange(bands, dtype=np.uint64))
+        places = columns.mix(np.arange(BAND_ROWS, dtype=np.uint64)) | np.uint64(1)
         for part, sets in _sets(batches, n):
-            low = np.zeros((len(sets), count), np.uint32)
-            prints = np.zeros((len(sets), 2), np.uint64)
-            for i, members in enumerate(sets):
-                if len(members):
-                    low[i] = minima(members)
-                    prints[i] = members.sum(), columns.mix(members).sum()
-            sizes = np.array([len(s) for s in sets], np.int64)
-            wide = low[:, :bands * BAND_ROWS].astype(np.uint64).reshape(len(sets), bands, BAND_ROWS)
-            places = columns.mix(np.arange(BAND_ROWS, dtype=np.uint64)) | np.uint64(1)
-            buckets = columns.mix((wide * places).sum(axis=2) ^ band)
-            mixed = columns.mix(low[:, :SIGNED_MINIMA].astype(np.uint64))
-            bits = np.hstack([(mixed >> np.uint64(k)).astype(np.uint8) & 1 for k in (0, 1)])
-            packed = np.packbits(bits, axis=1).view(np.int64)
-            lists = [pa.ListArray.from_arrays(
-                np.arange(0, x.size + 1, x.shape[1], dtype=np.int32), x.view(np.int64).ravel())
-                for x in (buckets, packed)]
+            low = np.stack([minima(members) for members in sets]).astype(np.uint64)
+            buckets = columns.mix((low.reshape(len(sets), bands, BAND_ROWS) * places).sum(axis=2) ^ band)
+            prints = np.array([(s.sum(), columns.mix(s).sum()) for s in sets], np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [part.column("id"), pa.array(sizes), pa.array(prints[:, 0].view(np.int64)),
-                 pa.array(np.ascontiguousarray(prints[:, 1]).view(np.int64)), *lists],
-                ["id", "n_shingles", "print_a", "print_b", "buckets", "signature"])
+                [part.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(prints[:, 0].copy()),
+                 pa.array(prints[:, 1].copy()), _lists(buckets)], ["id", "n_shingles", "print_a", "print_b", "buckets"])
 
     return run
 
 
-def _shingle_sets(n: int):
+def _signed(n: int):
+    """Per document: the full set, and a signature of two bits for each of its minima."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        minima = _Minima(SIGNED_MINIMA)
         for part, sets in _sets(batches, n):
+            mixed = columns.mix(np.stack([minima(members) for members in sets]).astype(np.uint64))
+            bits = np.hstack([(mixed >> np.uint64(k)).astype(np.uint8) & 1 for k in (0, 1)])
             ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
             members = np.concatenate([*sets, np.empty(0, np.uint64)]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [part.column("id"), pa.ListArray.from_arrays(ends, members)], ["id", "members"])
+                [part.column("id"), pa.ListArray.from_arrays(ends, members), _lists(np.packbits(bits, axis=1).view(np.uint64))],
+                ["id", "members", "signature"])
 
     return run
 
@@ -169,25 +177,22 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     bands = band_count(percent / 100)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     signed = scratch.store(texts.mapInArrow(
-        _signatures(words, bands), "id long, n_shingles long, print_a long, print_b long, "
-        "buckets array<long>, signature array<long>"), "signatures")
+        _banded(words, bands), "id long, n_shingles long, print_a long, print_b long, buckets array<long>"), "signed")
 
     # Documents with equal sets form one class; its smallest id stands for it.
     filled = signed.where("n_shingles > 0 and id is not null")
     classes = filled.groupBy("print_a", "print_b", "n_shingles").agg(F.min("id").alias("first_id"))
     classes = scratch.store(classes, "classes")
     heads = filled.join(classes.select(F.col("first_id").alias("id")), "id", "left_semi")
-    spread = heads.select("id", "signature", F.explode("buckets").alias("bucket"))
-    shared = (heads.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count()
-              .where("count > 1").select("bucket"))
+    spread = heads.select("id", F.explode("buckets").alias("bucket"))
+    shared = spread.groupBy("bucket").count().where("count > 1").select("bucket")
+    together = scratch.store(spread.join(shared, "bucket").distinct(), "together")
+    sets = scratch.store(texts.join(together.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+                         .mapInArrow(_signed(words), "id long, members array<long>, signature array<long>"), "sets")
     members = scratch.store(
-        spread.join(shared, "bucket").dropDuplicates(["bucket", "id"])
-        .select("bucket", "id", "signature", F.col("id").alias("component"),
-                F.lit(False).alias("tested")), "members-0")
+        together.join(sets.select("id", "signature"), "id")
+        .select("bucket", "id", "signature", F.col("id").alias("component"), F.lit(False).alias("tested")), "members-0")
 
-    candidates = members.select("id").distinct()
-    sets = scratch.store(texts.join(candidates, "id", "left_semi").dropDuplicates(["id"])
-                         .mapInArrow(_shingle_sets(words), "id long, members array<long>"), "sets")
     bits = most_differences(percent / 100)
     joined = members.select(F.col("id").alias("node"), "component").limit(0)
     pivots, step = 1, 0
