@@ -130,6 +130,16 @@ def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     return mix(total)
 
 
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each distinct key, in key order, and which distinct key each entry has."""
+    order = np.argsort(keys)
+    ranked = keys[order]
+    fresh = np.append(True, ranked[1:] != ranked[:-1])[:len(keys)]
+    which = np.empty(len(keys), np.int64)
+    which[order] = np.cumsum(fresh) - 1
+    return order[fresh], which
+
+
 def per_row(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """How many flags are set between consecutive offsets."""
     sums = np.zeros(len(flags) + 1, np.int64)

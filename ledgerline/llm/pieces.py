@@ -33,10 +33,11 @@ _TEST_BITS = 20
 
 
 class Vocabulary(NamedTuple):
-    """Pieces by hash, a quick test for hashes, ids and log weights; the ids of the byte pieces; all pieces' bytes."""
+    """Pieces by hash, quick tests for them and for their beginnings, ids and log weights; the ids of the byte pieces; all pieces' bytes."""
 
     keys: np.ndarray
     likely: np.ndarray
+    begun: np.ndarray
     ids: np.ndarray
     weights: np.ndarray
     byte_ids: np.ndarray
@@ -74,7 +75,12 @@ def vocabulary_at(path: str) -> Vocabulary:
         weights = -SHARPNESS * np.log(ranks - ranks.min() + 10)
         likely = np.zeros(1 << _TEST_BITS, bool)
         likely[keys >> np.uint64(64 - _TEST_BITS)] = True
-        _loaded[path] = Vocabulary(keys[order], likely, np.array(plain, np.int32)[order], weights[order], byte_ids,
+        begun = np.zeros(1 << _TEST_BITS, bool)
+        hasher = columns.SpanHasher(data)
+        for n in range(1, int((ends - starts).max())):
+            longer = starts[ends - starts > n]
+            begun[hasher(longer, longer + n) >> np.uint64(64 - _TEST_BITS)] = True
+        _loaded[path] = Vocabulary(keys[order], likely, begun, np.array(plain, np.int32)[order], weights[order], byte_ids,
                                    content, int((ends - starts).max()))
     return _loaded[path]
 
@@ -95,7 +101,8 @@ def _edges(vocabulary: Vocabulary, data: np.ndarray, start: np.ndarray, length:
         if not len(first):
             break
         keys = hasher(place[first], place[first] + n)
-        hit = np.flatnonzero(vocabulary.likely[keys >> np.uint64(64 - _TEST_BITS)])
+        short = (keys >> np.uint64(64 - _TEST_BITS)).astype(np.int64)
+        hit = np.flatnonzero(vocabulary.likely[short])
         at = np.minimum(np.searchsorted(vocabulary.keys, keys[hit]), len(vocabulary.keys) - 1)
         true = vocabulary.keys[at] == keys[hit]
         hit, at = hit[true], at[true]
@@ -104,6 +111,8 @@ def _edges(vocabulary: Vocabulary, data: np.ndarray, start: np.ndarray, length:
         single = begin[size[hit] == n]
         covered[single] += 1
         covered[single + n] -= 1
+        going = vocabulary.begun[short]
+        first, size = first[going], size[going]
     spelled = np.flatnonzero(np.cumsum(covered[:-1]) == 0)
     found.append((spelled + 1, np.ones(len(spelled), np.int64), vocabulary.byte_ids[data[place[spelled]]],
                   np.full(len(spelled), vocabulary.weights.min())))
@@ -120,7 +129,8 @@ def _forward(end: np.ndarray, n: np.ndarray, weights: np.ndarray, length: np.nda
     stops = np.cumsum(length)
     starts = stops - length
     within = end - np.repeat(starts, length)[end - 1]
-    order = np.argsort(within, kind="stable")
+    # Short integers are sorted in linear time.
+    order = np.argsort(within.astype(np.uint16) if length.max() < 1 << 16 else within, kind="stable")
     bounds = np.searchsorted(within[order], np.arange(1, length.max(initial=0) + 2))
     total = np.full(int(length.sum()) + 1, -np.inf)
     # The place before a unit's first byte is the last place of the unit before it, so units keep their own zero.
@@ -150,7 +160,7 @@ def sample(vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray,
     start = np.flatnonzero(begins[:-1])
     length = np.diff(np.append(start, len(data)))
     keys = columns.SpanHasher(data)(start, start + length)
-    _, first, which = np.unique(keys, return_index=True, return_inverse=True)
+    first, which = columns.distinct(keys)
     size = length[first]
     end, n, ids, weights = _edges(vocabulary, data, start[first], size)
     value = _forward(end, n, weights, size)
@@ -193,8 +203,7 @@ def sample(vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray,
 def _encode(model: str, seed: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = vocabulary_at(model)
-        # Longer runs of text repeat more of their units.
-        for part, data, offsets in columns.text_slices(batches, most=4 * columns.SLICE_BYTES):
+        for part, data, offsets in columns.text_slices(batches):
             keys = np.asarray(part.column("key")).astype(np.int64).view(np.uint64)
             ids, bounds = sample(vocabulary, data, offsets, columns.mix(keys ^ np.uint64(seed)))
             yield pa.RecordBatch.from_arrays(

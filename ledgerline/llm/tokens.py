@@ -68,7 +68,8 @@ class ColumnTokenizer:
         end = np.append(start[1:], len(data))
         row = np.searchsorted(offsets, start, "right") - 1
         keys = columns.SpanHasher(data)(start, end)
-        distinct, first, which = np.unique(keys, return_index=True, return_inverse=True)
+        first, which = columns.distinct(keys)
+        distinct = keys[first]
         at = np.searchsorted(self._keys, distinct)
         known = np.zeros(len(distinct), bool)
         inside = at < len(self._keys)
