@@ -163,5 +163,6 @@ def remove_repeated_blocks(docs: DataFrame) -> DataFrame:
         "text": F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(kept),
         "n_removed_lines": F.coalesce(F.size("removed"), F.lit(0)),
         "n_lines": F.when(F.col("row.text").isNull(), 0).otherwise(F.size(split))}
-    others = [F.col(f"row.`{c}`") for c in docs.columns if c not in changed]
-    return joined.select(*others, *[value.alias(name) for name, value in changed.items()])
+    # In a column of their own, the new values can't be mistaken for the table's.
+    new = joined.select("row", F.struct(*[value.alias(name) for name, value in changed.items()]).alias("new"))
+    return new.select(*[F.col(f"row.`{c}`") for c in docs.columns if c not in changed], "new.*")
