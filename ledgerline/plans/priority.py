@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators.relational import (
     agg_priority_count,
     filter_late_lines,
+    filter_order_dates,
     filter_orders_in_range,
     late_order_keys,
     semi_join_late_orders,
@@ -27,15 +28,18 @@ PRIORITY_ORDER_COLUMNS = ["o_orderkey", "o_orderdate", "o_orderpriority"]
 LATE_LINE_COLUMNS = ["l_orderkey", "l_commitdate", "l_receiptdate"]
 
 
-def late_priority_counts_of(orders: DataFrame, lines: DataFrame, start: dt.date | str,
-                            end: dt.date | str) -> DataFrame:
-    """``(o_orderpriority, order_count)`` for orders in ``[start, end)`` with a late line."""
-    kept = filter_orders_in_range(orders.select(*PRIORITY_ORDER_COLUMNS), start, end)
+def late_priority_counts_of(orders: DataFrame, lines: DataFrame, start: dt.date | str | None,
+                            end: dt.date | str | None) -> DataFrame:
+    """``(o_orderpriority, order_count)`` for orders in ``[start, end)`` with a late line.
+
+    A bound that is None is open.
+    """
+    kept = filter_order_dates(orders.select(*PRIORITY_ORDER_COLUMNS), start, end)
     return agg_priority_count(semi_join_late_orders(kept, lines))
 
 
-def late_priority_counts(spark: SparkSession, root: str, start: dt.date | str = QUARTER_START,
-                         end: dt.date | str = QUARTER_END) -> DataFrame:
+def late_priority_counts(spark: SparkSession, root: str, start: dt.date | str | None = QUARTER_START,
+                         end: dt.date | str | None = QUARTER_END) -> DataFrame:
     """Late orders per priority for one date range."""
     return late_priority_counts_of(inputs.orders(spark, root, PRIORITY_ORDER_COLUMNS),
                                    inputs.lines(spark, root, LATE_LINE_COLUMNS), start, end)

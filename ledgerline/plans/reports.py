@@ -198,8 +198,7 @@ def run_reports(spark: SparkSession, root: str, out_root: str,
             data_rows = numbered.total()
         elif entry["report_name"] == "late_priority":
             counts = priority.late_priority_counts(
-                spark, root, entry["order_date_from"] or priority.QUARTER_START,
-                entry["order_date_before"] or priority.QUARTER_END)
+                spark, root, entry["order_date_from"], entry["order_date_before"])
             lines = priority_lines_of(counts)
             size = write_priority_txt(lines, target)
             data_rows = lines.total()
@@ -214,6 +213,7 @@ def run_reports(spark: SparkSession, root: str, out_root: str,
 
 def report_revenue_csv(spark: SparkSession, root: str) -> DataFrame:
     """Publish the all-dates revenue CSV; return its rows with their file position."""
+    require_report_inputs(spark, root)
     numbered = revenue.numbered_revenue(spark, root)
     write_revenue_csv(numbered, storage.join(output_root(spark), CSV_KEY))
     return numbered.df.select(*REVENUE_COLUMNS, "row_no")
@@ -221,6 +221,7 @@ def report_revenue_csv(spark: SparkSession, root: str) -> DataFrame:
 
 def report_priority_txt(spark: SparkSession, root: str) -> DataFrame:
     """Publish the late-priority text report; return its lines."""
+    require_report_inputs(spark, root)
     lines = priority_lines_of(priority.late_priority_counts(spark, root))
     write_priority_txt(lines, storage.join(output_root(spark), TXT_KEY))
     return priority_report_lines(lines)

@@ -56,7 +56,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool
             .option("multiLine", "true")
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
-            .option("nullValue", "").option("emptyValue", "")
+            # An unquoted empty field is null by itself; naming it here would make "" null too.
+            .option("nullValue", "\u0001").option("emptyValue", "")
             .option("dateFormat", "yyyy-MM-dd")
             .option("mode", "FAILFAST")
             .csv(path))

@@ -276,6 +276,10 @@ def _fragment_writer(folder: str, pages_per_file: int, layout: Layout, cells: li
 # --- volume assembly (executor side) ------------------------------------------------------
 
 
+# Offsets in a document's table of objects have ten digits.
+MOST_BYTES = 9_999_999_999
+
+
 def _assemble_volume(target: str, fragments: list[tuple[int, int, str, str, int]],
                      staging: str | None, layout: Layout) -> int:
     """Write one document from ``(first_page, pages, path, offsets_path, bytes)``."""
@@ -308,6 +312,8 @@ def _assemble_volume(target: str, fragments: list[tuple[int, int, str, str, int]
         position += len(pages_obj)
         size = _FIRST_PAGE_OBJ + 2 * pages_total
         xref_offset = position
+        if xref_offset > MOST_BYTES:
+            raise ValueError(f"a document of {xref_offset} bytes can't be one file; write volumes instead")
         yield f"xref\n0 {size}\n0000000000 65535 f \n".encode()
         fixed = {**head_offsets, _PAGES: pages_offset}
         yield "".join(f"{fixed[n]:010d} 00000 n \n" for n in range(1, _FIRST_PAGE_OBJ)).encode()

@@ -51,3 +51,24 @@ def test_query_matches_reference_sql(spark, scale, query, sql):
 def test_full_pages_match(spark, scale, query, sql):
     root = scale_dir(scale)
     assert_same_rows(query(spark, root), duck_for(root), sql, allow_empty=True)
+
+
+def test_open_date_bounds_keep_all_orders(spark):
+    """Every late order counts when neither bound of the date range is given."""
+    from ledgerline.plans.priority import late_priority_counts_of
+    orders = spark.sql("select 1L as o_orderkey, date'1992-01-05' as o_orderdate, '1-URGENT' as o_orderpriority "
+                       "union all select 2L, date'1998-01-05', '1-URGENT'")
+    lines = spark.sql("select o_orderkey as l_orderkey, date'1998-02-01' as l_commitdate, date'1998-02-02' as l_receiptdate "
+                      "from values (1L), (2L) as t(o_orderkey)")
+    (row,) = late_priority_counts_of(orders, lines, None, None).collect()
+    assert row.order_count == 2
+
+
+def test_csv_keeps_empty_strings_apart_from_nulls(spark, tmp_path):
+    """A quoted empty field reads back as an empty string, an unquoted one as null."""
+    from ledgerline.sinks.csv import csv_line, read_csv
+    rows = [("", None), (None, 1), ("a;b", 2)]
+    table = spark.createDataFrame(rows, "name string, n int")
+    table.select(csv_line(table, table.columns)).coalesce(1).write.text(str(tmp_path / "out"))
+    got = [tuple(r) for r in read_csv(spark, str(tmp_path / "out"), table.schema, header=False).collect()]
+    assert sorted(got, key=repr) == sorted(rows, key=repr)
