@@ -12,7 +12,8 @@ Everything is built from native variant functions, so decoding runs in the
 JVM next to the scan.  ``parse_json`` alone stops at the end of the first value
 and ignores trailing text, so the body is wrapped as ``[<body>,"<end mark>"]``:
 trailing text then breaks the array, and a body that closes the array early
-leaves the end mark out.
+leaves the end mark out.  The mark is the body's own SHA-256, which no body can
+contain.
 """
 
 from __future__ import annotations
@@ -20,11 +21,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Marker appended after the body; a decodable body yields exactly
-# [value, END_MARK].
-END_MARK = "ledgerline:end-of-request-body:5b1e9d"
-
-
 def _field(fields: Column, name: str) -> Column:
     matching = F.map_filter(fields, lambda k, v: F.lower(k) == F.lit(name))
     return F.try_element_at(F.map_values(matching), F.lit(1))
@@ -42,13 +38,14 @@ def with_decoded_request(df: DataFrame, body: str = "body") -> DataFrame:
     apart and parses each body once instead of once per use.
     """
     b = F.col(body)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), b, F.lit(f',"{END_MARK}"]')))
+    end_mark = F.sha2(b.cast("binary"), 256)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), b, F.lit(',"'), end_mark, F.lit('"]')))
     staged = df.withColumn("_items", F.try_variant_get(wrapped, "$", "array<variant>"))
     staged = staged.select(
         "*",
         F.try_element_at(F.col("_items"), F.lit(1)).alias("_value"),
         ((F.size("_items") == 2) & (F.try_variant_get(
-            F.try_element_at(F.col("_items"), F.lit(2)), "$", "string") == F.lit(END_MARK))
+            F.try_element_at(F.col("_items"), F.lit(2)), "$", "string") == end_mark)
          ).alias("_shape_ok")).drop("_items")
     staged = staged.select(
         "*",

@@ -71,9 +71,9 @@ def numbered_revenue_of(per_order: DataFrame) -> numbering.Numbered:
     return numbering.number_rows(per_order, revenue_sort_keys())
 
 
-def revenue_csv_lines(numbered: DataFrame) -> DataFrame:
+def revenue_csv_lines(numbered: DataFrame, columns: list[str] = REVENUE_COLUMNS) -> DataFrame:
     """``(row_no, line)``: the CSV line of each numbered revenue row."""
-    return numbered.select("row_no", csv.csv_line(numbered, REVENUE_COLUMNS).alias("line"))
+    return numbered.select("row_no", csv.csv_line(numbered, columns).alias("line"))
 
 
 def document_rows(numbered: DataFrame) -> DataFrame:
@@ -88,18 +88,20 @@ def document_rows(numbered: DataFrame) -> DataFrame:
 # --- writers of the four artifacts ------------------------------------------------------
 
 
-def write_revenue_csv(numbered: numbering.Numbered, target: str) -> int:
+def write_revenue_csv(numbered: numbering.Numbered, target: str,
+                      columns: list[str] = REVENUE_COLUMNS) -> int:
     """The revenue CSV object: header, then one line per row in row order."""
-    return text.write_object(revenue_csv_lines(numbered.df), target,
-                             header=csv.csv_header(REVENUE_COLUMNS))
+    return text.write_object(revenue_csv_lines(numbered.df, columns), target,
+                             header=csv.csv_header(columns))
 
 
-def write_revenue_xlsx(numbered: numbering.Numbered, target: str) -> int:
+def write_revenue_xlsx(numbered: numbering.Numbered, target: str,
+                       columns: list[str] = REVENUE_COLUMNS) -> int:
     """The revenue workbook; fails rather than cut rows above the sheet limit."""
     spark = numbered.df.sparkSession
     staging = scratch_dir(spark, "workbook")
     try:
-        return xlsx.write_single_workbook(numbered.df, REVENUE_COLUMNS, target,
+        return xlsx.write_single_workbook(numbered.df, columns, target,
                                           numbered.total(), staging=staging)
     finally:
         storage.remove_run_folder(staging)
@@ -184,13 +186,18 @@ def run_reports(spark: SparkSession, root: str, out_root: str,
         kind, key = entry["report_type"], entry["output_key"]
         target = storage.join(out_root, key)
         if entry["report_name"] == "order_revenue":
-            segment = entry["market_segment"]
+            segment, columns = entry["market_segment"], entry["columns"]
+            if segment is None:
+                raise ValueError(f"the catalog names no market segment for report {kind!r}")
+            if kind == "pdf" and columns != DOCUMENT_COLUMNS:
+                raise ValueError(f"the document shows {DOCUMENT_COLUMNS}, not {columns}")
             if segment not in shared:
                 shared[segment] = checkpointed(revenue.order_revenue(spark, root, segment))
             rows = _revenue_variant(shared[segment], entry["order_date_from"],
                                     entry["order_date_before"])
             numbered = numbered_revenue_of(rows)
-            writer = {"csv": write_revenue_csv, "xlsx": write_revenue_xlsx,
+            writer = {"csv": lambda n, t: write_revenue_csv(n, t, columns),
+                      "xlsx": lambda n, t: write_revenue_xlsx(n, t, columns),
                       "pdf": lambda n, t: write_revenue_pdf(n, t, layout)}.get(kind)
             if writer is None:
                 raise ValueError(f"no writer for revenue report type {kind!r}")
@@ -208,6 +215,22 @@ def run_reports(spark: SparkSession, root: str, out_root: str,
     return artifacts
 
 
+def revenue_changes(spark: SparkSession, before: str, after: str) -> DataFrame:
+    """Orders whose revenue or position differs between two published revenue CSV objects.
+
+    An order that only one of them holds has nulls on the other side.
+    """
+    sides = []
+    for path, name in ((before, "before"), (after, "after")):
+        rows = csv.with_file_positions(csv.read_csv(spark, path, REVENUE_CSV_SCHEMA))
+        sides.append(rows.select("order_id", F.col("revenue").alias(f"revenue_{name}"),
+                                 F.col("row_no").alias(f"row_no_{name}")))
+    same = (F.col("revenue_before").eqNullSafe(F.col("revenue_after"))
+            & F.col("row_no_before").eqNullSafe(F.col("row_no_after")))
+    return sides[0].join(sides[1], "order_id", "full").where(~same).select(
+        "order_id", "revenue_before", "revenue_after", "row_no_before", "row_no_after")
+
+
 # --- queries over the tables under ``root`` -----------------------------------------------
 
 

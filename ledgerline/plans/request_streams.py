@@ -10,13 +10,14 @@ production the same jobs run on a queue folder with a processing-time trigger
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.plans import inputs
 from ledgerline.session import output_root, scratch_dir
 from ledgerline.sinks import storage
-from ledgerline.sources.schemas import REPORT_REQUESTS
+from ledgerline.sources.schemas import ORDER_LINES, REPORT_REQUESTS
 from ledgerline.sources.tables import table_path
-from ledgerline.streaming import serve, source, state, stats
+from ledgerline.streaming import order_revenue, routing, serve, source, state, stats
 
 REQUEST_SCHEMA = "request_id bigint, body string, enqueued_at timestamp, content_type string"
 
@@ -89,6 +90,34 @@ def serve_report_requests(spark: SparkSession, root: str) -> DataFrame:
     return serve.read_outcomes(spark, outcomes)
 
 
+def repair_rejected_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Serve the queue, keep what was turned away, and enqueue again what can be repaired.
+
+    A type that is wrong only in case or padding is repaired.  Repaired
+    requests keep their ids, so they go to a queue folder of their own: in the
+    first one they would count as redelivered.
+    """
+    outcomes, checkpoint = _folders(spark, "repair-requests")
+    rejects, queue = f"{outcomes}-rejects", f"{outcomes}-repaired"
+    serve.serve_until_caught_up(spark, table_path(root, "report_requests"), root,
+                                output_root(spark), outcomes, checkpoint, reject_table=rejects)
+    found = routing.repair(serve.read_rejects(spark, rejects), inputs.catalog(spark, root))
+    (found.where("repaired_body is not null")
+     .select("request_id", F.col("repaired_body").alias("body"),
+             F.current_timestamp().alias("enqueued_at"),
+             F.lit("application/json").alias("content_type"))
+     .write.mode("append").parquet(queue))
+    return found
+
+
+def maintain_order_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per order, kept current in a stored table as order lines arrive."""
+    table, checkpoint = _folders(spark, "order-revenue")
+    lines = source.table_stream(spark, table_path(root, "order_lines"), ORDER_LINES)
+    state.run_available(order_revenue.maintain(lines, table, checkpoint))
+    return order_revenue.current(spark, table)
+
+
 # --- reference SQL (DuckDB dialect) for testing the queries above ---------------------------
 
 READ_REQUEST_STREAM_SQL = "SELECT request_id, body, enqueued_at, content_type FROM report_requests"
@@ -96,3 +125,9 @@ READ_REQUEST_STREAM_SQL = "SELECT request_id, body, enqueued_at, content_type FR
 DEDUPE_REDELIVERED_REQUESTS_SQL = """
     SELECT DISTINCT request_id, body, enqueued_at, content_type FROM report_requests
 """
+
+MAINTAIN_ORDER_REVENUE_SQL = """
+    SELECT l_orderkey AS order_id, count(*) AS line_count,
+           CAST(sum(l_extendedprice * (1 - l_discount)) AS DECIMAL(38, 4)) AS revenue
+    FROM order_lines GROUP BY l_orderkey
+"""

@@ -39,8 +39,14 @@ def route_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reject_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Stored requests that do not route, with ``malformed`` or ``invalid_type``."""
-    return routing.rejected(classified_requests(spark, root))
+    """Store the requests that do not route in a table of their own, with the reason.
+
+    The reason is ``malformed`` or ``invalid_type``; the returned rows are read from the table.
+    """
+    folder = scratch_dir(spark, "rejected-requests")
+    rejects = routing.rejected(classified_requests(spark, root))
+    rejects.write.parquet(folder)
+    return spark.read.schema(rejects.schema).parquet(folder)
 
 
 def requeue_requests(requests: DataFrame, catalog: DataFrame, folder: str) -> None:

@@ -24,6 +24,13 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Files of a reliable checkpoint go once nothing refers to its rows any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Order keys of one segment or quarter still prune the scan of the lines
+    # when the orders table is large; a filter of 64 million bits takes 8 MB.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1TB",
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumItems": "8000000",
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumBits": "67108864",
     # Request streams keep one deduplication key per request; RocksDB keeps
     # that state on local disk instead of the executor heap.
     "spark.sql.streaming.stateStore.providerClass":
@@ -52,9 +59,22 @@ def build_session(master: str | None = None, app_name: str = "ledgerline",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    share_store_settings(spark)
     return spark
 
 
+def share_store_settings(spark: SparkSession) -> None:
+    """Let Python code on the driver and on workers reach the session's object store."""
+    from ledgerline.sinks.storage import STORE_SETTINGS
+
+    stored = spark.sparkContext._jsc.hadoopConfiguration()
+    for setting, variable in STORE_SETTINGS.items():
+        value = stored.get(setting)
+        if value:
+            os.environ[variable] = value
+            spark.sparkContext.environment[variable] = value
+
+
 def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
     """Make this package importable by Python workers, once per application.
 
@@ -69,6 +89,7 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
 
     from ledgerline.sinks import storage
 
+    share_store_settings(spark)
     sc = spark.sparkContext
     flag = f"spark.ledgerline.shipped.{sc.applicationId}"
     if spark.conf.get(flag, "false") == "true":

@@ -21,11 +21,12 @@ streams are compressed with Flate.
 
 from __future__ import annotations
 
+import itertools
 import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,7 @@ from ledgerline.session import ship_package
 from ledgerline.sinks import storage
 
 FILE_DIGITS = 6
+PAGES_PER_BATCH = 500  # pages whose cells a reading task returns at a time
 PAGE_WIDTH = 595.28
 PAGE_HEIGHT = 841.89
 
@@ -63,9 +65,6 @@ class Layout:
     footer_size: float = 10.0
     footer_y: float = 818.0
     footer_gray: float = 120 / 255
-    rows_first_page: int = 26
-    rows_later_pages: int = 30
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     def subtitle_ys(self) -> list[float]:
         ys, y, size = [], self.title_y, self.title_size
@@ -447,7 +446,7 @@ def text_items(content: bytes) -> list[tuple[float, float, float, float, str]]:
     return items
 
 
-def read_pages(data: bytes) -> list[bytes]:
+def read_pages(data: bytes) -> Iterator[bytes]:
     """Content streams of every page in page-tree order, via the xref table."""
     start = int(data[data.rindex(b"startxref") + 9:].split()[0])
     lines = data[start:].split(b"\n")
@@ -467,16 +466,15 @@ def read_pages(data: bytes) -> list[bytes]:
     root = int(re.search(rb"/Root (\d+) 0 R", trailer).group(1))
     pages_ref = int(re.search(rb"/Pages (\d+) 0 R", _object_at(data, offsets[root])).group(1))
     kids = re.search(rb"/Kids \[([^\]]*)\]", _object_at(data, offsets[pages_ref])).group(1)
-    streams = []
     for ref in re.findall(rb"(\d+) 0 R", kids):
         page = _object_at(data, offsets[int(ref)])
         content_ref = int(re.search(rb"/Contents (\d+) 0 R", page).group(1))
-        obj = data[offsets[content_ref]:]
-        length = int(re.search(rb"/Length (\d+)", obj[:200]).group(1))
-        body_start = obj.index(b"stream\n") + len(b"stream\n")
-        raw = obj[body_start:body_start + length]
-        streams.append(zlib.decompress(raw) if b"/FlateDecode" in obj[:body_start] else raw)
-    return streams
+        start = offsets[content_ref]
+        body_start = data.index(b"stream\n", start) + len(b"stream\n")
+        head = data[start:body_start]
+        length = int(re.search(rb"/Length (\d+)", head).group(1))
+        raw = data[body_start:body_start + length]
+        yield zlib.decompress(raw) if b"/FlateDecode" in head else raw
 
 
 def table_cells(content: bytes, layout: Layout = DEFAULT_LAYOUT) -> list[tuple[str, ...]]:
@@ -501,18 +499,13 @@ def _reader(layout: Layout):
         for batch in batches:
             for volume_no, path in zip(batch.column("volume_no").to_pylist(),
                                        batch.column("path").to_pylist()):
-                data = storage.read_bytes(path)
-                out: list[list] = [[] for _ in range(3 + len(layout.headings))]
-                for page_index, content in enumerate(read_pages(data), start=1):
-                    for line_no, cells in enumerate(table_cells(content, layout), start=1):
-                        out[0].append(volume_no)
-                        out[1].append(page_index)
-                        out[2].append(line_no)
-                        for i, text in enumerate(cells):
-                            out[3 + i].append(text)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, type=schema.field(i).type) for i, c in enumerate(out)],
-                    schema=schema)
+                pages = enumerate(read_pages(storage.read_bytes(path)), start=1)
+                while some := list(itertools.islice(pages, PAGES_PER_BATCH)):
+                    rows = [(volume_no, page, line, *cells) for page, content in some
+                            for line, cells in enumerate(table_cells(content, layout), start=1)]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([r[i] for r in rows], type=f.type)
+                         for i, f in enumerate(schema)], schema=schema)
 
     return read
 

@@ -5,6 +5,10 @@ through ``pyarrow.fs``, which speaks to local disks, HDFS and object stores.
 Writes are staged: bytes go to a temporary name that is moved onto the final
 name only when complete, so a reader never sees a partial object and a retried
 task simply replaces its own output.
+
+Spark's ``s3a://`` paths are opened with the session's own object-store settings,
+which ``session.share_store_settings`` puts into the environment of the Python
+workers.
 """
 
 from __future__ import annotations
@@ -17,21 +21,45 @@ from pyarrow import fs as pafs
 
 COPY_CHUNK = 8 << 20
 
+# Hadoop's object-store settings and the environment variables that carry them to workers.
+STORE_SETTINGS = {
+    "fs.s3a.access.key": "AWS_ACCESS_KEY_ID",
+    "fs.s3a.secret.key": "AWS_SECRET_ACCESS_KEY",
+    "fs.s3a.session.token": "AWS_SESSION_TOKEN",
+    "fs.s3a.endpoint": "AWS_ENDPOINT_URL",
+    "fs.s3a.endpoint.region": "AWS_REGION",
+    "fs.s3a.connection.ssl.enabled": "LEDGERLINE_STORE_TLS",
+}
+
 
 def resolve(uri: str) -> tuple[pafs.FileSystem, str]:
     """Filesystem and path for a URI or a local path."""
-    if "://" in uri:
+    scheme, found, rest = uri.partition("://")
+    if found and scheme in ("s3a", "s3n", "s3"):
+        return _object_store(), rest
+    if found:
         return pafs.FileSystem.from_uri(uri)
     return pafs.LocalFileSystem(), os.path.abspath(uri)
 
 
-def join(base: str, *parts: str) -> str:
-    return "/".join([base.rstrip("/"), *[p.strip("/") for p in parts]])
+def _object_store() -> pafs.FileSystem:
+    """The object store of the session's settings; keys not set there come from the host."""
+    options = {}
+    if os.environ.get("AWS_ACCESS_KEY_ID"):
+        options = {"access_key": os.environ["AWS_ACCESS_KEY_ID"],
+                   "secret_key": os.environ.get("AWS_SECRET_ACCESS_KEY"),
+                   "session_token": os.environ.get("AWS_SESSION_TOKEN")}
+    endpoint = os.environ.get("AWS_ENDPOINT_URL")
+    if endpoint:
+        scheme, found, host = endpoint.rpartition("://")
+        tls = os.environ.get("LEDGERLINE_STORE_TLS", "true").lower() != "false"
+        options |= {"endpoint_override": host.rstrip("/"),
+                    "scheme": scheme if found else "https" if tls else "http"}
+    return pafs.S3FileSystem(region=os.environ.get("AWS_REGION") or "us-east-1", **options)
 
 
-def make_dirs(uri: str) -> None:
-    fs, path = resolve(uri)
-    fs.create_dir(path, recursive=True)
+def join(base: str, *parts: str) -> str:
+    return "/".join([base.rstrip("/"), *[p.strip("/") for p in parts]])
 
 
 def size_of(uri: str) -> int | None:
@@ -69,11 +97,25 @@ def _temporary_name(final_uri: str, staging: str | None) -> str:
 
 
 def promote(tmp_uri: str, final_uri: str) -> None:
-    """Move a finished temporary object onto its final name, replacing it."""
-    fs, tmp = resolve(tmp_uri)
-    _, final = resolve(final_uri)
-    fs.create_dir(final.rsplit("/", 1)[0], recursive=True)
-    fs.move(tmp, final)
+    """Move a finished temporary object onto its final name, replacing it.
+
+    When the two lie on different file systems or disks, the object is first
+    copied to a temporary name beside the final one.
+    """
+    source, tmp = resolve(tmp_uri)
+    target, final = resolve(final_uri)
+    target.create_dir(final.rsplit("/", 1)[0], recursive=True)
+    if source == target:
+        try:
+            source.move(tmp, final)
+            return
+        except OSError as error:
+            if "cross-device" not in str(error).lower():
+                raise
+    _, beside = resolve(_temporary_name(final_uri, None))
+    pafs.copy_files(tmp, beside, source_filesystem=source, destination_filesystem=target)
+    target.move(beside, final)
+    source.delete_file(tmp)
 
 
 def write_chunks(final_uri: str, chunks: Iterable[bytes], staging: str | None = None) -> int:

@@ -70,12 +70,29 @@ REPORT_CATALOG = T.StructType([
     T.StructField("columns", T.ArrayType(T.StringType())),
 ])
 
+REQUEST_DELIVERIES = T.StructType([
+    T.StructField("delivery_no", T.LongType()),
+    T.StructField("request_id", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("delivered_at", T.TimestampType()),
+])
+
+REPORT_RUNS = T.StructType([
+    T.StructField("run_id", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("report_type", T.StringType()),
+    T.StructField("started_at", T.TimestampType()),
+    T.StructField("published_at", T.TimestampType()),
+])
+
 TABLES: dict[str, T.StructType] = {
     "buyers": BUYERS,
     "purchase_orders": PURCHASE_ORDERS,
     "order_lines": ORDER_LINES,
     "report_requests": REPORT_REQUESTS,
     "report_catalog": REPORT_CATALOG,
+    "request_deliveries": REQUEST_DELIVERIES,
+    "report_runs": REPORT_RUNS,
 }
 
 # Columns the four reports read, with the type each must have, in the order

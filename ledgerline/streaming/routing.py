@@ -9,7 +9,9 @@ and shuffles both sides otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import string
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.requests import encode_request, with_decoded_request
@@ -61,3 +63,26 @@ def canonical(decoded: DataFrame) -> DataFrame:
     """``(request_id, body)`` with the canonical JSON body of decodable rows."""
     return (decoded.filter(~F.col("malformed"))
             .select("request_id", encode_request("data_id", "type").alias("body")))
+
+
+def _folded(report_type: Column) -> Column:
+    """The type without white space around it and with A-Z as a-z; other letters stay."""
+    bare = F.regexp_replace(report_type, r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", "")
+    return F.translate(bare, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def repair(rejects: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add ``repaired_body`` to rejects whose type differs from one report's only in case or padding.
+
+    It is the canonical body naming that report, and null where the type fits
+    no report, or more than one, or the body does not decode.
+    """
+    reports = (catalog.groupBy(_folded(F.col("report_type")).alias("_folded"))
+               .agg(F.min("report_type").alias("_meant"),
+                    F.count_distinct("report_type").alias("_fitting"))
+               .where("_fitting = 1"))
+    decoded = decode(rejects).withColumn("_key", F.when(F.col("reason") == INVALID_TYPE,
+                                                        _folded(F.col("type"))))
+    joined = decoded.join(reports, F.col("_key") == F.col("_folded"), "left")
+    return joined.select("request_id", "reason", "body", F.when(
+        F.col("_meant").isNotNull(), encode_request("data_id", "_meant")).alias("repaired_body"))

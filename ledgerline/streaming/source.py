@@ -19,7 +19,9 @@ import posixpath
 
 from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
+from ledgerline.session import share_store_settings
 from ledgerline.sinks import storage
 from ledgerline.sources.schemas import REPORT_REQUESTS
 from ledgerline.sources.tables import table_path
@@ -30,7 +32,14 @@ DEFAULT_MAX_FILES_PER_TRIGGER = 64
 def request_stream(spark: SparkSession, location: str,
                    max_files_per_trigger: int = DEFAULT_MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Streaming frame of requests from a queue folder or a single Parquet file."""
-    reader = (spark.readStream.schema(REPORT_REQUESTS)
+    return table_stream(spark, location, REPORT_REQUESTS, max_files_per_trigger)
+
+
+def table_stream(spark: SparkSession, location: str, schema: T.StructType,
+                 max_files_per_trigger: int = DEFAULT_MAX_FILES_PER_TRIGGER) -> DataFrame:
+    """Streaming frame of a growing table: a folder of parts or a single Parquet file."""
+    share_store_settings(spark)
+    reader = (spark.readStream.schema(schema)
               .option("maxFilesPerTrigger", max_files_per_trigger))
     fs, path = storage.resolve(location)
     if fs.get_file_info(path).type == pafs.FileType.File:

@@ -11,12 +11,9 @@ are equal.  Batch times come from ``current_timestamp()``, which a stream
 fixes per micro-batch and restores when a batch is replayed.
 
 Copies can arrive long after the original (the stored queue holds copies
-delivered days later than rows enqueued after them), so by default no
-watermark is set and no row is ever dropped as late; the state then holds one
-small entry per distinct request, kept in the RocksDB state store the session
-selects.  A caller who can bound lateness passes ``lateness``: ``enqueued_at``
-(identical in every copy) joins the key and state is evicted once the
-watermark passes, at the price of dropping rows later than that bound.
+delivered days later than rows enqueued after them), so no watermark is set and
+no row is ever dropped as late; the state holds one entry per distinct request,
+kept in the RocksDB state store the session selects.
 
 Results are written per micro-batch to ``<table>/batch_id=<n>``.  A
 micro-batch replayed after a crash rewrites its own folder, so the table never
@@ -37,23 +34,18 @@ ROW = "_row"
 FIRST_SEEN = "_first_seen"
 LAST_SEEN = "_last_seen"
 DELIVERIES = "deliveries"
+ROWS_PER_FILE = 1_000_000
 
 
-def request_ledger(stream: DataFrame, columns: list[str],
-                   lateness: str | None = None) -> DataFrame:
+def request_ledger(stream: DataFrame, columns: list[str]) -> DataFrame:
     """Streaming ``(request_id, _row<columns>, deliveries, _first_seen, _last_seen)``.
 
     Run it in update mode.  ``columns`` come from one copy of the request;
     copies are identical, and taking the largest struct keeps them together.
     """
-    keys = ["request_id"]
-    if lateness is not None:
-        stream = stream.withWatermark("enqueued_at", lateness)
-        keys.append("enqueued_at")
-    kept = [c for c in columns if c not in keys]
     seen = stream.withColumn("_seen", F.current_timestamp())
-    return seen.groupBy(*keys).agg(
-        F.max(F.struct(*kept)).alias(ROW),
+    return seen.groupBy("request_id").agg(
+        F.max(F.struct(*columns)).alias(ROW),
         F.count(F.lit(1)).alias(DELIVERIES),
         F.min("_seen").alias(FIRST_SEEN),
         F.max("_seen").alias(LAST_SEEN))
@@ -61,9 +53,8 @@ def request_ledger(stream: DataFrame, columns: list[str],
 
 def first_deliveries(ledger_batch: DataFrame) -> DataFrame:
     """Requests of one ledger micro-batch that were not seen in an earlier batch."""
-    keys = [c for c in ledger_batch.columns if c not in (ROW, DELIVERIES, FIRST_SEEN, LAST_SEEN)]
     return (ledger_batch.filter(F.col(FIRST_SEEN) == F.col(LAST_SEEN))
-            .select(*keys, f"{ROW}.*"))
+            .select("request_id", f"{ROW}.*"))
 
 
 def start_ledger(ledger: DataFrame, handle: Callable[[DataFrame, int], None],
@@ -81,8 +72,16 @@ def batch_folder(table: str, batch_id: int) -> str:
 
 
 def write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch's rows, replacing that batch's earlier output."""
-    rows.write.mode("overwrite").parquet(batch_folder(table, batch_id))
+    """Write one micro-batch's rows, replacing that batch's earlier output.
+
+    The number of files follows the number of rows, not that of state partitions.
+    """
+    held = rows.persist()
+    try:
+        files = max(1, -(-held.count() // ROWS_PER_FILE))
+        held.coalesce(files).write.mode("overwrite").parquet(batch_folder(table, batch_id))
+    finally:
+        held.unpersist()
 
 
 def versioned_sink(table: str) -> Callable[[DataFrame, int], None]:

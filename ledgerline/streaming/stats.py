@@ -5,8 +5,8 @@
   outcome (state: one row per outcome).  Requests are counted from the first
   deliveries the request ledger reports in each micro-batch.
 * hourly windows: distinct requests per whole UTC hour of ``enqueued_at`` and
-  outcome, also counted from first deliveries.  Without a lateness bound a
-  row counts in its own hour however late it is delivered.
+  outcome, also counted from first deliveries.  A row counts in its own hour
+  however late it is delivered.
 
 Every count combines rows map-side before its shuffle, so a hot outcome, hour
 or request costs one row per task.  Deliveries run in update mode into a
@@ -44,10 +44,10 @@ def start_delivery_counts(classified: DataFrame, table: str, checkpoint: str,
 
 
 def start_request_counts(classified: DataFrame, keys: list[Column | str], table: str,
-                         checkpoint: str, lateness: str | None = None,
+                         checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
     """Distinct requests per ``keys``, written as one increment table per micro-batch."""
-    ledger = state.request_ledger(classified, ["outcome", "enqueued_at"], lateness)
+    ledger = state.request_ledger(classified, ["outcome", "enqueued_at"])
 
     def handle(ledger_batch: DataFrame, batch_id: int) -> None:
         firsts = state.first_deliveries(ledger_batch)

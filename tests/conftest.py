@@ -13,7 +13,7 @@ import pytest
 from ledgerline.session import build_session
 
 PROJECT_TABLES = ["buyers", "purchase_orders", "order_lines", "report_requests",
-                  "report_catalog"]
+                  "report_catalog", "request_deliveries", "report_runs"]
 
 
 def data_dir() -> str:

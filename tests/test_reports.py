@@ -100,7 +100,7 @@ def test_revenue_document_round_trip(spark, out_root, scale):
     assert_same_rows(df, duck_for(root), reports.REPORT_REVENUE_PDF_SQL)
     data = storage.read_bytes(os.path.join(out_root, "pdf/3.pdf"))
     assert data.startswith(b"%PDF-1.4") and data.rstrip().endswith(b"%%EOF")
-    pages = pdf.read_pages(data)
+    pages = list(pdf.read_pages(data))
     for page_no, content in enumerate(pages, start=1):
         texts = [item[4] for item in pdf.text_items(content)]
         assert texts.count("Order Id") == 1 and texts.count("Revenue") == 1
@@ -115,7 +115,7 @@ def test_empty_document_has_one_page_with_headings(spark):
     target = os.path.join(scratch, "empty.pdf")
     pdf.write_documents(empty, ["order_id", "order_date", "revenue"], target,
                         os.path.join(scratch, "work"), None, total_pages=0)
-    pages = pdf.read_pages(storage.read_bytes(target))
+    pages = list(pdf.read_pages(storage.read_bytes(target)))
     assert len(pages) == 1
     texts = [item[4] for item in pdf.text_items(pages[0])]
     assert "[REPORT NAME]" in texts and "Order Date" in texts

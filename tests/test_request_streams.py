@@ -221,7 +221,7 @@ def test_hot_request_counts_once_across_batches(spark):
     assert got == want
 
 
-def test_window_counts_with_a_lateness_bound(spark):
+def test_window_counts_include_late_rows(spark):
     from ledgerline.plans import inputs
     from ledgerline.streaming import stats
 
@@ -233,10 +233,10 @@ def test_window_counts_with_a_lateness_bound(spark):
             minute=0, second=0, microsecond=0, tzinfo=None)
         ids[(hour, _outcome(row, types))].add(row["request_id"])
     want = sorted(((h, o, len(v)) for (h, o), v in ids.items()), key=repr)
-    run = _fresh("window-lateness")
+    run = _fresh("window-counts")
     table, checkpoint = os.path.join(run, "counts"), os.path.join(run, "ckpt")
     classified = serve.classify(source.request_stream(
         spark, os.path.join(root, "report_requests.parquet")), inputs.catalog(spark, root))
     state.run_available(stats.start_request_counts(
-        classified, [stats.window_start(), "outcome"], table, checkpoint, lateness="60 days"))
+        classified, [stats.window_start(), "outcome"], table, checkpoint))
     assert spark_rows(stats.current_window_counts(spark, table)) == want
