@@ -2,11 +2,10 @@
 
 ``row_number()`` over an unpartitioned window moves every row into one task.
 Instead the rows are range-partitioned on the sort keys and sorted within each
-partition, so partition ``p`` holds a contiguous run of positions.  Each row
-records its partition and its place inside it, and the result is written as a
-reliable checkpoint: both the row count per partition and the numbering then
-read the same partitions, even after a lost executor recomputes part of the
-plan.  The per-partition counts (one row per partition, a bound fixed by the
+partition, so partition ``p`` holds a contiguous run of positions.  The sorted
+rows are written as a reliable checkpoint: both the row count per partition and
+the numbering then read the same partitions, even after a lost executor
+recomputes part of the plan.  The per-partition counts (one row per partition, a bound fixed by the
 partition count) are turned into running offsets and broadcast back.
 
 The output stays range-partitioned and sorted, which the ordered writers use:
@@ -40,20 +39,23 @@ class Numbered:
         return int(row["n"] or 0)
 
 
-def number_rows(df: DataFrame, order: list[Column], row_col: str = "row_no",
-                partitions: int | None = None) -> Numbered:
-    """Number ``df`` 1..N in ``order``; ``order`` must be a total order.
+def ordered(df: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
+    """``df`` sorted across its partitions, as a reliable checkpoint that ``number_ordered`` takes.
 
     ``partitions`` defaults to ``spark.sql.shuffle.partitions``.
     """
-    spark = df.sparkSession
     if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    tagged = (df.repartitionByRange(partitions, *order)
-              .sortWithinPartitions(*order)
-              .withColumn("_part", F.spark_partition_id())
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return checkpointed(df.repartitionByRange(partitions, *order).sortWithinPartitions(*order))
+
+
+def number_ordered(rows: DataFrame, row_col: str = "row_no") -> Numbered:
+    """Number the rows of an ``ordered`` frame, or those that a filter leaves of it, from 1.
+
+    Several filters of one ordered frame can be numbered without another sort.
+    """
+    tagged = (rows.withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()))
-    tagged = checkpointed(tagged)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(running), F.lit(0)))
@@ -62,3 +64,9 @@ def number_rows(df: DataFrame, order: list[Column], row_col: str = "row_no",
                 .withColumn(row_col, (F.col("_offset") + local_pos + 1).cast("long"))
                 .drop("_pos", "_offset"))
     return Numbered(numbered, counts)
+
+
+def number_rows(df: DataFrame, order: list[Column], row_col: str = "row_no",
+                partitions: int | None = None) -> Numbered:
+    """Number ``df`` 1..N in ``order``; ``order`` must be a total order."""
+    return number_ordered(ordered(df, order, partitions), row_col)

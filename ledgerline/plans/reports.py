@@ -30,7 +30,7 @@ from ledgerline.functions.display import format_line
 from ledgerline.operators import numbering, pagination
 from ledgerline.operators.relational import priority_sort_keys, revenue_sort_keys
 from ledgerline.plans import inputs, priority, revenue
-from ledgerline.session import checkpointed, output_root, scratch_dir
+from ledgerline.session import output_root, scratch_dir
 from ledgerline.sinks import csv, pdf, storage, text, xlsx
 from ledgerline.sources.schemas import PURCHASE_ORDERS
 from ledgerline.sources.tables import require_report_inputs
@@ -169,9 +169,9 @@ def run_reports(spark: SparkSession, root: str, out_root: str,
                 shared: dict[str, DataFrame] | None = None) -> list[Artifact]:
     """Produce the catalog's reports (or only ``report_types``) under ``out_root``.
 
-    Revenue variants of one segment share one per-order result: the join and
-    aggregation run once, are written as a reliable checkpoint, and each
-    variant is a date filter on it.  Pass the same ``shared`` dict to several
+    Revenue variants of one segment share one per-order result: join, sum and
+    sort run once, are written as a reliable checkpoint, and each variant is a
+    date filter on it with row numbers of its own.  Pass the same ``shared`` dict to several
     calls to share that result between them too.  Each report runs once per
     call.
     """
@@ -192,10 +192,11 @@ def run_reports(spark: SparkSession, root: str, out_root: str,
             if kind == "pdf" and columns != DOCUMENT_COLUMNS:
                 raise ValueError(f"the document shows {DOCUMENT_COLUMNS}, not {columns}")
             if segment not in shared:
-                shared[segment] = checkpointed(revenue.order_revenue(spark, root, segment))
+                shared[segment] = numbering.ordered(revenue.order_revenue(spark, root, segment),
+                                                    revenue_sort_keys())
             rows = _revenue_variant(shared[segment], entry["order_date_from"],
                                     entry["order_date_before"])
-            numbered = numbered_revenue_of(rows)
+            numbered = numbering.number_ordered(rows)
             writer = {"csv": lambda n, t: write_revenue_csv(n, t, columns),
                       "xlsx": lambda n, t: write_revenue_xlsx(n, t, columns),
                       "pdf": lambda n, t: write_revenue_pdf(n, t, layout)}.get(kind)
