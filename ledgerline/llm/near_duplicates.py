@@ -141,20 +141,33 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(F.expr(f"100 * shared >= {percent} * (total - shared)")).select("a", "b"))
 
 
-def _pivot_pairs(members: DataFrame, pivots: int, salt: int, bits: int) -> DataFrame:
-    """Pairs of a pivot and a member of another component of its bucket, with near signatures.
+def _choose_pivots(members: DataFrame, pivots: int, salt: int) -> DataFrame:
+    """Ids with the buckets in which each is a pivot ``now``.
 
     A bucket gets at most ``pivots`` pivots, one for each slot that its members
     are dealt to, among the members that have not been one.
     """
-    chosen = (members.where("not tested")
-              .groupBy("bucket", F.expr(f"pmod(xxhash64(id, {salt}), {pivots})").alias("slot"))
-              .agg(F.min(F.struct("id", "component", "signature")).alias("p"))
-              .select("bucket", "p.*").toDF("bucket", "a", "component_a", "signature_a"))
+    return (members.select("id", F.explode(F.array_except("buckets", "tested")).alias("bucket"))
+            .groupBy("bucket", F.expr(f"pmod(xxhash64(id, {salt}), {pivots})").alias("slot"))
+            .agg(F.min("id").alias("id"))
+            .groupBy("id").agg(F.collect_list("bucket").alias("now")))
+
+
+def _pivot_pairs(members: DataFrame, chosen: DataFrame, bits: int) -> DataFrame:
+    """Pairs of a pivot and a member of another component of its bucket, with near signatures.
+
+    Two documents may share many buckets; they are paired in the smallest one only.
+    """
+    pivots = (chosen.join(members, "id")
+              .select(F.explode("now").alias("bucket"), F.col("id").alias("a"), F.col("component").alias("component_a"),
+                      F.col("signature").alias("signature_a"), "now"))
+    spread = members.select(F.explode("buckets").alias("bucket"), "id", "component", "signature", "buckets")
     half = SIGNED_MINIMA // 64
     differing = " + ".join(f"bit_count((signature[{i}] ^ signature_a[{i}]) | "
                            f"(signature[{i + half}] ^ signature_a[{i + half}]))" for i in range(half))
-    return (members.join(chosen, "bucket").where(f"component <> component_a and {differing} <= {bits}")
+    return (spread.join(pivots, "bucket")
+            .where(f"component <> component_a and {differing} <= {bits} "
+                   "and bucket = array_min(array_intersect(now, buckets))")
             .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct())
 
 
@@ -189,19 +202,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     together = scratch.store(spread.join(shared, "bucket").distinct(), "together")
     sets = scratch.store(texts.join(together.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
                          .mapInArrow(_signed(words), "id long, members array<long>, signature array<long>"), "sets")
+    none = F.expr("cast(array() as array<bigint>)")
     members = scratch.store(
-        together.join(sets.select("id", "signature"), "id")
-        .select("bucket", "id", "signature", F.col("id").alias("component"), F.lit(False).alias("tested")), "members-0")
+        together.groupBy("id").agg(F.collect_list("bucket").alias("buckets")).join(sets.select("id", "signature"), "id")
+        .select("id", "signature", F.col("id").alias("component"), "buckets", none.alias("tested")), "members-0")
 
     bits = most_differences(percent / 100)
     joined = members.select(F.col("id").alias("node"), "component").limit(0)
     pivots, step = 1, 0
     while not members.isEmpty():
-        pairs = _pivot_pairs(members, pivots, step, bits)
-        found = scratch.store(_confirmed(pairs, sets, percent), f"links-{step}")
+        chosen = scratch.store(_choose_pivots(members, pivots, step), f"pivots-{step}")
+        found = scratch.store(_confirmed(_pivot_pairs(members, chosen, bits), sets, percent), f"links-{step}")
         if not found.isEmpty():
             joined = connected_components(found.union(joined), scratch, f"components-{step}")
-        members = scratch.store(_untested(members, joined, pivots, step), f"members-{step + 1}")
+        members = scratch.store(_untested(members, chosen, joined), f"members-{step + 1}")
         scratch.drop(f"members-{step}")
         pivots, step = pivots * MORE_PIVOTS, step + 1
 
@@ -214,18 +228,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
         (F.col("id").isNull() | (F.col("id") == group)).alias("kept"))
 
 
-def _untested(members: DataFrame, joined: DataFrame, pivots: int, salt: int) -> DataFrame:
-    """Members of buckets in which two components still have untested pairs."""
-    slot = F.expr(f"pmod(xxhash64(id, {salt}), {pivots})")
-    chosen = (members.where("not tested").groupBy("bucket", slot.alias("slot"))
-              .agg(F.min("id").alias("id")).select("bucket", "id", F.lit(True).alias("now")))
-    marked = (members.join(chosen, ["bucket", "id"], "left")
-              .join(joined.toDF("id", "joined"), "id", "left")
-              .select("bucket", "id", "signature", F.coalesce("joined", "id").alias("component"),
-                      (F.col("tested") | F.coalesce("now", F.lit(False))).alias("tested")))
+def _untested(members: DataFrame, chosen: DataFrame, joined: DataFrame) -> DataFrame:
+    """Members with those of their buckets in which two components still have untested pairs."""
+    marked = (members.join(chosen, "id", "left").join(joined.toDF("id", "joined"), "id", "left")
+              .select("id", "signature", F.coalesce("joined", "id").alias("component"), "buckets",
+                      F.when(F.col("now").isNull(), F.col("tested")).otherwise(F.concat("tested", "now")).alias("tested")))
+    spread = marked.select("id", "component", "tested", F.explode("buckets").alias("bucket"))
     # Two members of which neither was a pivot are untested; one alone has met all pivots.
-    open_buckets = (marked.groupBy("bucket")
+    open_buckets = (spread.groupBy("bucket")
                     .agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                         F.count(F.when(~F.col("tested"), 1)).alias("left"))
+                         F.count_if(~F.array_contains("tested", F.col("bucket"))).alias("left"))
                     .where("low < high and left > 1").select("bucket"))
-    return marked.join(open_buckets, "bucket", "left_semi")
+    still = (spread.select("id", "bucket").join(open_buckets, "bucket", "left_semi")
+             .groupBy("id").agg(F.collect_list("bucket").alias("buckets")))
+    return marked.drop("buckets").join(still, "id")
