@@ -62,16 +62,9 @@ def _classified(spark: SparkSession, root: str) -> DataFrame:
 
 def request_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
     """Deliveries and distinct requests per routing outcome."""
-    deliveries, deliveries_checkpoint = _folders(spark, "outcome-deliveries")
-    requests, requests_checkpoint = _folders(spark, "outcome-requests")
-    queries = [
-        stats.start_delivery_counts(_classified(spark, root), deliveries, deliveries_checkpoint),
-        stats.start_request_counts(_classified(spark, root), ["outcome"], requests,
-                                   requests_checkpoint),
-    ]
-    for query in queries:
-        state.run_available(query)
-    return stats.current_outcome_counts(spark, deliveries, requests)
+    table, checkpoint = _folders(spark, "outcome-counts")
+    state.run_available(stats.start_outcome_counts(_classified(spark, root), table, checkpoint))
+    return stats.current_outcome_counts(spark, table)
 
 
 def requests_per_window(spark: SparkSession, root: str) -> DataFrame:

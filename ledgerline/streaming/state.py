@@ -84,26 +84,6 @@ def write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
         held.unpersist()
 
 
-def versioned_sink(table: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function that writes each batch's rows to its own folder."""
-
-    def sink(rows: DataFrame, batch_id: int) -> None:
-        write_batch(rows, table, batch_id)
-
-    return sink
-
-
-def latest_by_key(spark: SparkSession, table: str, keys: list[str], values: list[str],
-                  schema: str) -> DataFrame:
-    """Current value of every key of an update-mode table: the row of its last batch."""
-    if not storage.exists(table):
-        return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(table)
-    latest = rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
-
-
 def summed_by_key(spark: SparkSession, table: str, keys: list[str], value: str,
                   schema: str) -> DataFrame:
     """Totals of a table of per-batch increments: ``value`` summed over batches per key."""

@@ -1,17 +1,15 @@
 """Running statistics over the request stream.
 
 * outcome counts: deliveries (every stored row, copies included) and distinct
-  requests per routing outcome.  Deliveries are a plain streaming count per
-  outcome (state: one row per outcome).  Requests are counted from the first
-  deliveries the request ledger reports in each micro-batch.
+  requests per routing outcome.
 * hourly windows: distinct requests per whole UTC hour of ``enqueued_at`` and
-  outcome, also counted from first deliveries.  A row counts in its own hour
-  however late it is delivered.
+  outcome.  A row counts in its own hour however late it is delivered.
 
-Every count combines rows map-side before its shuffle, so a hot outcome, hour
-or request costs one row per task.  Deliveries run in update mode into a
-per-batch table whose latest row per outcome is current; request counts are
-written as per-batch increments and summed when read.
+Both follow the request ledger, so the queue is read and decoded once and every
+figure stands at the same micro-batch.  Each batch adds its newly seen requests
+as sums per outcome or window.  Copies are kept apart: a request that was
+delivered more than once adds a row with its deliveries so far, of which the
+latest counts.
 """
 
 from __future__ import annotations
@@ -20,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerline.sinks import storage
 from ledgerline.streaming import state
 
 OUTCOME_COUNT_SCHEMA = "outcome string, deliveries bigint, requests bigint"
@@ -32,15 +31,21 @@ def window_start() -> Column:
     return F.window("enqueued_at", WINDOW).start.alias("window_start")
 
 
-def start_delivery_counts(classified: DataFrame, table: str, checkpoint: str,
-                          trigger: dict | None = None) -> StreamingQuery:
-    """Streaming deliveries per outcome, in update mode, into a per-batch table."""
-    counts = classified.groupBy("outcome").agg(F.count(F.lit(1)).alias("deliveries"))
-    return (counts.writeStream.outputMode("update")
-            .foreachBatch(state.versioned_sink(table))
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True}))
-            .start())
+def start_outcome_counts(classified: DataFrame, table: str, checkpoint: str,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Deliveries and distinct requests per outcome, for ``current_outcome_counts``."""
+    ledger = state.request_ledger(classified, ["outcome"])
+
+    def handle(ledger_batch: DataFrame, batch_id: int) -> None:
+        repeated = F.col(state.DELIVERIES) > 1
+        first = F.col(state.FIRST_SEEN) == F.col(state.LAST_SEEN)
+        counts = (ledger_batch
+                  .groupBy(f"{state.ROW}.outcome", F.when(repeated, F.col("request_id")).alias("request_id"))
+                  .agg(F.count_if(first).alias("requests"),
+                       F.max(F.when(repeated, F.col(state.DELIVERIES))).alias(state.DELIVERIES)))
+        state.write_batch(counts, table, batch_id)
+
+    return state.start_ledger(ledger, handle, checkpoint, trigger)
 
 
 def start_request_counts(classified: DataFrame, keys: list[Column | str], table: str,
@@ -57,15 +62,17 @@ def start_request_counts(classified: DataFrame, keys: list[Column | str], table:
     return state.start_ledger(ledger, handle, checkpoint, trigger)
 
 
-def current_outcome_counts(spark: SparkSession, deliveries_table: str,
-                           requests_table: str) -> DataFrame:
-    deliveries = state.latest_by_key(spark, deliveries_table, ["outcome"], ["deliveries"],
-                                     "outcome string, deliveries bigint")
-    requests = state.summed_by_key(spark, requests_table, ["outcome"], "requests",
-                                   "outcome string, requests bigint")
-    joined = deliveries.join(requests, "outcome", "left")
-    return joined.select("outcome", "deliveries",
-                         F.coalesce(F.col("requests"), F.lit(0).cast("bigint")).alias("requests"))
+def current_outcome_counts(spark: SparkSession, table: str) -> DataFrame:
+    """``outcome``, ``deliveries`` and ``requests`` as of the last complete micro-batch."""
+    if not storage.exists(table):
+        return spark.createDataFrame([], OUTCOME_COUNT_SCHEMA)
+    # Deliveries only grow, so the largest figure of a request is its latest.
+    requests = (spark.read.parquet(table).groupBy("outcome", "request_id")
+                .agg(F.sum("requests").alias("requests"),
+                     F.coalesce(F.max(state.DELIVERIES) - 1, F.lit(0)).alias("copies")))
+    return (requests.groupBy("outcome")
+            .agg(F.sum(F.col("requests") + F.col("copies")).alias("deliveries"),
+                 F.sum("requests").alias("requests")))
 
 
 def current_window_counts(spark: SparkSession, table: str) -> DataFrame:

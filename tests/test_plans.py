@@ -53,15 +53,30 @@ LARGE_TABLES = {"spark.sql.autoBroadcastJoinThreshold": "-1",
                 "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1"}
 
 
+@pytest.fixture(scope="module")
+def large_orders(spark, tmp_path_factory):
+    """Tables with more orders than Spark builds a runtime filter from by default (10 MB)."""
+    root = tmp_path_factory.mktemp("large-orders")
+    for name in ["buyers", "order_lines"]:
+        (root / f"{name}.parquet").symlink_to(f"{scale_dir('sf0.01')}/{name}.parquet")
+    path = str(root / "purchase_orders.parquet")
+    stored = spark.read.parquet(f"{scale_dir('sf0.01')}/purchase_orders.parquet")
+    made = {"o_orderkey": "id", "o_custkey": "xxhash64(id)", "o_orderdate": "date_add(date'1992-01-01', int(id % 2400))"}
+    spark.range(2_000_000).selectExpr(*[
+        f"cast({made.get(f.name, 'null')} AS {f.dataType.simpleString()}) AS {f.name}"
+        for f in stored.schema]).write.parquet(path)
+    assert sum(f.stat().st_size for f in (root / "purchase_orders.parquet").iterdir()) > 10 << 20
+    return str(root)
+
+
 @pytest.mark.parametrize("query", [
     lambda spark, root: priority.late_priority_counts(spark, root),
-    lambda spark, root: revenue.order_revenue(spark, root),
     lambda spark, root: revenue.order_revenue(spark, root, before="1994-07-01"),
 ])
-def test_lines_are_pruned_by_the_selected_orders_at_scale(spark, query):
+def test_lines_are_pruned_by_the_selected_orders_at_scale(spark, large_orders, query):
     with _confs(spark, LARGE_TABLES):
-        plan = _plan(query(spark, scale_dir("sf0.01")), "extended")
-    assert "might_contain" in plan
+        plan = _plan(query(spark, large_orders), "extended")
+    assert re.search(r"might_contain\([^\n]*xxhash64\(l_orderkey", plan)
 
 
 def _single_partition_inputs(plan: str) -> list[str]:

@@ -11,10 +11,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from conftest import assert_same_rows, duck_for, scale_dir, spark_rows
-from ledgerline.plans import request_streams
+from ledgerline.plans import inputs, request_streams
 from ledgerline.sinks import storage
 from ledgerline.sources.schemas import REPORT_REQUESTS
-from ledgerline.streaming import serve, source, state
+from ledgerline.streaming import serve, source, state, stats
 from test_requests import python_decode
 
 SCALES = ["sf0.001", "odd"]
@@ -222,9 +222,6 @@ def test_hot_request_counts_once_across_batches(spark):
 
 
 def test_window_counts_include_late_rows(spark):
-    from ledgerline.plans import inputs
-    from ledgerline.streaming import stats
-
     root = scale_dir("sf0.001")
     types = _catalog_types(root)
     ids = defaultdict(set)
@@ -240,3 +237,25 @@ def test_window_counts_include_late_rows(spark):
     state.run_available(stats.start_request_counts(
         classified, [stats.window_start(), "outcome"], table, checkpoint))
     assert spark_rows(stats.current_window_counts(spark, table)) == want
+
+
+def test_outcome_counts_agree_after_every_delivery(spark):
+    """Copies of one request arrive within a micro-batch and in later ones."""
+    run = _fresh("growing-queue")
+    queue, table = os.path.join(run, "queue"), os.path.join(run, "counts")
+    catalog = inputs.catalog(spark, scale_dir("sf0.001"))
+    csv, unknown = '{"data_id": 1, "type": "csv"}', '{"data_id": 1, "type": "none"}'
+    pieces = [([(1, csv), (1, csv), (2, csv), (3, unknown)], {"csv": (3, 2), "invalid_type": (1, 1)}),
+              ([(2, csv), (2, csv), (4, csv)], {"csv": (6, 3), "invalid_type": (1, 1)}),
+              ([(1, csv), (3, unknown)], {"csv": (7, 3), "invalid_type": (2, 1)})]
+    for rows, want in pieces:
+        (spark.createDataFrame(rows, "request_id long, body string")
+         .selectExpr("request_id", "body", "timestamp'2024-01-01' AS enqueued_at",
+                     "'application/json' AS content_type")
+         .coalesce(1).write.mode("append").parquet(queue))
+        state.run_available(stats.start_outcome_counts(
+            serve.classify(source.request_stream(spark, queue), catalog), table,
+            os.path.join(run, "checkpoint")))
+        got = {r.outcome: (r.deliveries, r.requests)
+               for r in stats.current_outcome_counts(spark, table).collect()}
+        assert got == want
