@@ -18,7 +18,7 @@ from ledgerline.llm.near_duplicates import near_duplicates
 from ledgerline.llm.neighbours import nearest_vectors
 from ledgerline.llm.ngram_model import score_documents
 from ledgerline.llm.packing import pack, token_pieces
-from ledgerline.llm.personal_data import find_personal_data, redact
+from ledgerline.llm.personal_data import find_personal_data, fit_judge, redact
 from ledgerline.llm.pieces import decode_pieces, sample_pieces
 from ledgerline.llm.quality import judge_quality
 
@@ -152,6 +152,20 @@ def test_personal_data_is_replaced(spark):
     assert got == {1: "é [EMAIL], 10.0.0.256 [IP], [CARD] [PHONE].", 2: None, 3: ""}
 
 
+def test_loosely_written_personal_data_is_replaced(spark):
+    # Made-up addresses and numbers; cards are a published test number.
+    rows = [(i, f"{' '.join(words(i, 9))} {strict} {' '.join(words(i + 1, 9))} {1000003 * i} on 2024-05-{i % 28 + 1:02d}")
+            for i in range(400) for strict in [(f"user{i}@mail.example.com", f"+1 (555) 010-{i:04d}",
+                                                "4111 1111 1111 1111", f"10.0.1.{i % 256}")[i % 4]]]
+    loose = {900: "ring (555) 010-1234 now", 901: "to name (at) host (dot) com please", 902: "or 555-010-1234.",
+             903: "(555) 010-1234 10.0.0.1", 904: "since 2023-11-30 only", 905: "part 7654321 fits"}
+    table = spark.createDataFrame([*rows, *loose.items()], "doc_id long, text string")
+    found = find_personal_data(table, fit_judge(table)).where("doc_id >= 900")
+    assert dict(found.select("doc_id", redact().alias("text")).collect()) == {
+        900: "ring [PHONE] now", 901: "to [EMAIL] please", 902: "or [PHONE].", 903: "[PHONE] [IP]",
+        904: loose[904], 905: loose[905]}
+
+
 def test_quality_keeps_prose_and_drops_marks(spark, docs):
     good = [(i, " ".join(words(i, 80)), "a") for i in range(100, 200)]
     poor = [(i, " ".join(w + "###" for w in words(i, 80)), "a") for i in range(200, 300)]
