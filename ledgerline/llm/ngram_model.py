@@ -1,10 +1,10 @@
-"""Document probabilities under a word-bigram model kept in a log-frequency Bloom filter.
+"""Document probabilities under a word-bigram model kept in log-frequency Bloom filters.
 
-The filter stores, for each bigram, one key per step of its count on a log scale.
+A filter stores, for each bigram, one key per step of its count on a log scale.
 A lookup probes the steps in turn until one is missing, which gives the count to
-within a factor.  The filter has a fixed largest size and goes to every worker.
-Counts of single words are exact: workers ask for the words of their own share
-of the documents, so no one holds the vocabulary.
+within a factor.  Each part of the hash range has a filter of its own, as large as
+its bigrams need.  Counts of single words are exact.  Workers ask the parts for the
+words and bigrams of their own share of the documents, so no one holds them all.
 
 Words and bigrams travel as sorted arrays of 64-bit hashes, one array for each
 pair of a sending and a receiving partition.
@@ -17,14 +17,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm import columns
 from ledgerline.llm.scratch import Scratch
 
-# Largest filter and bits per key; a key is missed never and found wrongly once in 2**PROBES.
-FILTER_BYTES = 256 << 20
+# Probes and bits per key; a key is missed never and found wrongly once in 2**PROBES.
 PROBES = 8
 KEY_BITS = 12
 # The end of a text is a token too, and the context of the first word.
@@ -109,13 +109,14 @@ def _numbers(table: pa.Table, column: str, kind: type) -> np.ndarray:
 
 
 def _gather(key: tuple, table: pa.Table) -> pa.Table:
+    """A part's totals with its words and their counts, or with the filter of its bigrams."""
     keys, counts = _merge(_numbers(table, "keys", np.uint64), _numbers(table, "counts", np.int64))
-    level = np.bincount(np.minimum(_level(counts), 63), minlength=64)
+    single = key[0].as_py() == 0
     return pa.table({
         "kind": pa.array([key[0].as_py()], pa.int32()), "part": pa.array([key[1].as_py()], pa.int32()),
-        "keys": [keys.tobytes()], "counts": [counts.tobytes()], "types": [len(keys)],
-        "tokens": [int(counts.sum())], "levels": [level.tolist()],
-        "repeated": [int(counts[counts > 2].sum())]})
+        "keys": [keys.tobytes() if single else b""], "counts": [counts.tobytes() if single else b""],
+        "filter": [b"" if single else _fill(keys, counts)], "types": [len(keys)], "tokens": [int(counts.sum())],
+        "repeated": [int(counts[counts > 1].sum())]})
 
 
 def _level(counts: np.ndarray) -> np.ndarray:
@@ -130,84 +131,65 @@ def _bit_places(keys: np.ndarray, step: int, bits: int) -> np.ndarray:
     return ((a + np.arange(PROBES, dtype=np.uint64)[:, None] * b) >> np.uint64(3)) % np.uint64(bits)
 
 
-class Filter(NamedTuple):
-    """One bit array per part of the hash range; counts below ``2**lowest`` are not in it."""
-
-    parts: list[bytes]
-    bits: int
-    lowest: int
-
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """Stored counts to within a factor of two, 0 for keys not found."""
-        steps = np.zeros(len(keys), np.int64)
-        order = np.argsort(keys)
-        at = _split(keys[order], len(self.parts))
-        for part, packed in enumerate(self.parts):
-            found = order[at[part]:at[part + 1]]
-            content, step = np.frombuffer(packed, np.uint8), 1
-            while len(found):
-                places = _bit_places(keys[found], step, self.bits)
-                hit = ((content[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8)) & 1).all(axis=0)
-                found = found[hit]
-                steps[found] = step
-                step += 1
-        # The middle of a step's range, on the log scale.
-        return np.where(steps > 0, 1.4 * 2.0 ** (steps + self.lowest - 1), 0.0)
-
-
-def _fill(bits: int, lowest: int):
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                keys, counts = np.frombuffer(row["keys"], np.uint64), np.frombuffer(row["counts"], np.int64)
-                steps, content = _level(counts) - lowest + 1, np.zeros(bits, bool)
-                for step in range(1, steps.max(initial=0) + 1):
-                    content[_bit_places(keys[steps >= step], step, bits).ravel()] = True
-                yield pa.RecordBatch.from_pydict(
-                    {"part": pa.array([row["part"]], pa.int32()),
-                     "bits": [np.packbits(content, bitorder="little").tobytes()]})
-
-    return run
+def _fill(keys: np.ndarray, counts: np.ndarray) -> bytes:
+    """The filter that holds each key once per step of its count."""
+    steps = _level(counts) + 1
+    content = np.zeros(-(-(int(steps.sum()) * KEY_BITS + 64) // 8) * 8, bool)
+    for step in range(1, steps.max(initial=0) + 1):
+        content[_bit_places(keys[steps >= step], step, len(content)).ravel()] = True
+    return np.packbits(content, bitorder="little").tobytes()
 
 
-def _build_filter(bigrams: DataFrame, parts: int, levels: np.ndarray) -> Filter:
-    """The filter for all bigrams from the least count, two or more, whose keys fit its largest size."""
-    keys_from = np.cumsum(levels[::-1])[::-1]  # bigrams at or above each level
-    sizes = np.cumsum(keys_from[::-1])[::-1]  # and their keys
-    lowest = max(1, int(np.argmax(sizes * KEY_BITS <= FILTER_BYTES * 8)))
-    # Parts hold nearly equal shares of the hashes; a little room evens them out.
-    bits = -(-int(sizes[lowest] * KEY_BITS * 1.05 / parts + 1024) // 8) * 8
-    rows = bigrams.select("part", "keys", "counts").mapInArrow(_fill(bits, lowest), "part int, bits binary")
-    found = {part: bytes(content) for part, content in rows.collect()}
-    return Filter([found.get(part, bytes(bits // 8)) for part in range(parts)], bits, lowest)
+def _steps(content: bytes, keys: np.ndarray) -> np.ndarray:
+    """How many steps of each key a filter holds, 0 for keys not found."""
+    steps, found, step = np.zeros(len(keys), np.uint8), np.arange(len(keys)), 1
+    bits = np.frombuffer(content, np.uint8)
+    while len(found) and len(bits):
+        places = _bit_places(keys[found], step, len(bits) * 8)
+        found = found[((bits[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8)) & 1).all(axis=0)]
+        steps[found] = step
+        step += 1
+    return steps
 
 
 def _requests(parts: int):
     def run(key: tuple, table: pa.Table) -> pa.Table:
-        found = [np.empty(0, np.uint64)]
+        """The distinct words (kind 0) and bigrams (kind 1) of a share, by part."""
+        found: tuple[list[np.ndarray], ...] = ([np.empty(0, np.uint64)], [np.empty(0, np.uint64)])
         for _, data, offsets in columns.text_slices(table.to_batches()):
-            found.append(np.unique(_tokens(data, offsets)[0]))
-        keys = np.unique(np.concatenate(found))
-        at = _split(keys, parts)
-        used = [part for part in range(parts) if at[part + 1] > at[part]]
-        return pa.table({"share": pa.array([key[0].as_py()] * len(used), pa.int32()), "part": pa.array(used, pa.int32()),
-                         "keys": pa.array([keys[at[p]:at[p + 1]].tobytes() for p in used], pa.binary())})
+            tokens, begin = _tokens(data, offsets)
+            found[0].append(np.unique(tokens))
+            found[1].append(np.unique(_bigrams(tokens, begin)[1]))
+        rows = []
+        for kind in (0, 1):
+            keys = np.unique(np.concatenate(found[kind]))
+            at = _split(keys, parts)
+            rows += [(kind, p, keys[at[p]:at[p + 1]].tobytes()) for p in range(parts) if at[p + 1] > at[p]]
+        kinds, used, wanted = zip(*rows, strict=True) if rows else ((), (), ())
+        return pa.table({"share": pa.array([key[0].as_py()] * len(rows), pa.int32()), "kind": pa.array(kinds, pa.int32()),
+                         "part": pa.array(used, pa.int32()), "keys": pa.array(wanted, pa.binary())})
 
     return run
 
 
 def _answers(key: tuple, asked: pa.Table, known: pa.Table) -> pa.Table:
+    """Words found with their counts; for bigrams, the steps of all that were asked for, in their order."""
     keys, counts = _numbers(known, "keys", np.uint64), _numbers(known, "counts", np.int64)
+    content = b"".join(known.column("filter").to_pylist())
     found_keys, found_counts = [], []
-    for wanted in asked.column("keys").to_pylist():
+    for kind, wanted in zip(asked.column("kind").to_pylist(), asked.column("keys").to_pylist(), strict=True):
         wanted = np.frombuffer(wanted, np.uint64)
+        if kind == 1:
+            found_keys.append(b"")
+            found_counts.append(_steps(content, wanted).tobytes())
+            continue
         at = np.searchsorted(keys, wanted)
         at[at == len(keys)] = 0
         hit = keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool)
         found_keys.append(wanted[hit].tobytes())
         found_counts.append(counts[at[hit]].tobytes())
-    return pa.table({"share": asked.column("share"), "keys": pa.array(found_keys, pa.binary()),
-                     "counts": pa.array(found_counts, pa.binary())})
+    return pa.table({"share": asked.column("share"), "kind": asked.column("kind"), "part": asked.column("part"),
+                     "keys": pa.array(found_keys, pa.binary()), "counts": pa.array(found_counts, pa.binary())})
 
 
 class Totals(NamedTuple):
@@ -218,23 +200,28 @@ class Totals(NamedTuple):
     weight: float
 
 
-def _score(totals: Totals, held_filter):
+def _score(totals: Totals):
     def run(key: tuple, docs: pa.Table, known: pa.Table) -> pa.Table:
-        keys, counts = _merge(_numbers(known, "keys", np.uint64), _numbers(known, "counts", np.int64))
+        single_words = known.filter(pc.equal(known.column("kind"), 0))
+        keys, counts = _merge(_numbers(single_words, "keys", np.uint64), _numbers(single_words, "counts", np.int64))
         keys, counts = np.append(keys, np.uint64(2**64 - 1)), np.append(counts, 0)
-        bigram_filter: Filter = held_filter.value
-        results = []
-        for part, data, offsets in columns.text_slices(docs.to_batches()):
-            tokens, begin = _tokens(data, offsets)
+        slices = [(part, *_tokens(data, offsets)) for part, data, offsets in columns.text_slices(docs.to_batches())]
+        # Parts follow one another in the order of the sorted bigrams that were asked for.
+        steps = _numbers(known.filter(pc.equal(known.column("kind"), 1)).sort_by("part"), "counts", np.uint8)
+        which = np.unique(np.concatenate([_bigrams(tokens, begin)[1] for _, tokens, begin in slices]),
+                          return_inverse=True)[1]
+        steps, done, results = steps[which], 0, []
+        for part, tokens, begin in slices:
             at = np.searchsorted(keys, tokens)
             count = np.where(keys[at] == tokens, counts[at], 0)
             single = (count + 0.5) / (totals.tokens + 0.5 * (totals.types + 1))
-            before, both = _bigrams(tokens, begin)
             previous = np.append(0, count[:-1])
             ends = begin[1:] - 1
             previous[begin[:-1]] = count[ends]  # the context of a first word is an end
-            distinct, which = np.unique(both, return_inverse=True)
-            pair = np.minimum(bigram_filter.counts(distinct)[which], np.minimum(previous, count))
+            step = steps[done:done + len(tokens)].astype(float)
+            done += len(tokens)
+            # One is exact; other counts are taken from the middle of their step, on the log scale.
+            pair = np.minimum(np.where(step > 1, 1.4 * 2.0 ** (step - 1), step), np.minimum(previous, count))
             mixed = totals.weight * pair / np.maximum(previous, 1) + (1 - totals.weight) * single
             sums = [np.add.reduceat(x, begin[:-1]) for x in (np.log10(single), np.log10(mixed), count > 0)]
             rows = part.num_rows
@@ -267,24 +254,21 @@ def score_documents(docs: DataFrame) -> DataFrame:
         texts.where("not held_out").select("text")
         .mapInArrow(_count(parts), "kind int, part int, keys binary, counts binary")
         .groupBy("kind", "part").applyInArrow(
-            _gather, "kind int, part int, keys binary, counts binary, types long, tokens long, "
-                     "levels array<long>, repeated long"), "counts")
+            _gather, "kind int, part int, keys binary, counts binary, filter binary, types long, tokens long, "
+                     "repeated long"), "counts")
     figures = {0: [0, 0, 0], 1: [0, 0, 0]}
-    levels = np.zeros(64, np.int64)
-    for row in counted.select("kind", "types", "tokens", "repeated", "levels").collect():
+    for row in counted.select("kind", "types", "tokens", "repeated").collect():
         figures[row.kind] = [a + b for a, b in zip(figures[row.kind], row[1:4], strict=True)]
-        levels += np.array(row.levels) * row.kind
-    # By Good and Turing, a next bigram is one met twice or more as often as bigrams met
-    # three times or more make up the training text.
+    # By Good and Turing, a next bigram is one met before as often as bigrams met twice or
+    # more make up the training text.
     weight = figures[1][2] / max(figures[1][1], 1)
     totals = Totals(figures[0][1], figures[0][0], weight)
-    held_filter = spark.sparkContext.broadcast(_build_filter(counted.where("kind = 1"), parts, levels))
 
     shared = texts.withColumn("share", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int")).repartition(parts, "share")
-    asked = shared.groupBy("share").applyInArrow(_requests(parts), "share int, part int, keys binary")
-    known = counted.where("kind = 0").select("part", "keys", "counts")
-    answers = (asked.groupBy("part").cogroup(known.groupBy("part"))
-               .applyInArrow(_answers, "share int, keys binary, counts binary"))
+    asked = shared.groupBy("share").applyInArrow(_requests(parts), "share int, kind int, part int, keys binary")
+    known = counted.select("kind", "part", "keys", "counts", "filter")
+    answers = (asked.groupBy("kind", "part").cogroup(known.groupBy("kind", "part"))
+               .applyInArrow(_answers, "share int, kind int, part int, keys binary, counts binary"))
     return (shared.groupBy("share").cogroup(answers.groupBy("share")).applyInArrow(
-        _score(totals, held_filter), "doc_id long, held_out boolean, n_tokens long, n_known long, "
+        _score(totals), "doc_id long, held_out boolean, n_tokens long, n_known long, "
         "train_tokens long, base_score double, score double"))

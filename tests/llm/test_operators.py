@@ -91,6 +91,15 @@ def test_base_scores_equal_plain_counting(docs):
         assert row.base_score == pytest.approx(score) and row.score < 0
 
 
+def test_bigrams_seen_once_count(spark):
+    once = [f"w{i}" for i in range(60)]
+    rows = [(1, " ".join(once), False), (2, " ".join(words(2, 60)), False), (3, " ".join(words(2, 60)), False),
+            (4, " ".join(once), True), (5, " ".join(once[::-1]), True)]
+    got = {r.doc_id: r for r in score_documents(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()}
+    assert got[4].base_score == pytest.approx(got[5].base_score)
+    assert got[4].score > got[5].score + 30
+
+
 def test_sampled_pieces_decode_to_the_text(docs):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     first, other = (sample_pieces(docs, model, seed=s) for s in (0, 1))
