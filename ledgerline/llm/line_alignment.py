@@ -1,11 +1,12 @@
 """Removal of line blocks that an earlier document already has.
 
 Lines are too common to compare all documents that share one.  An anchor is a
-line together with the lines after it, as many as it takes to hold
-``ANCHOR_WORDS`` words, which makes it rare unless text was copied.  A document
-is compared only with the first document that has one of its anchors.  The pair
-is aligned by patience diff, and aligned blocks of enough words go from the
-later document.  The first document with a passage therefore always keeps it.
+line together with the lines after it, or before it, as many as it takes to hold
+``BLOCK_WORDS`` words.  Every line of a copied block is in an anchor inside the
+block, so a document is compared only with the first document that has each of its
+anchors.  Patience diff aligns the pair, and aligned blocks of enough words go from
+the later document.  So do shared anchors that stand in another order or repeat.
+The first document with a passage therefore always keeps it.
 """
 
 from __future__ import annotations
@@ -22,11 +23,27 @@ from pyspark.sql import functions as F
 from ledgerline.llm import columns
 from ledgerline.llm.scratch import Scratch
 
-ANCHOR_WORDS = 8
-# Words that an aligned block must have to be removed.
+# Words that a block must have to be removed.
 BLOCK_WORDS = 10
 
 
+def _anchors(hashes: np.ndarray, count: np.ndarray, row: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of the anchor from each line on, and whether the line has one."""
+    totals = np.concatenate([[0], np.cumsum(count)])
+    # The first line by which an anchor from each line has its words.
+    stop = np.searchsorted(totals, totals[:-1] + BLOCK_WORDS)
+    whole = (stop <= bounds[row + 1]) & (count > 0)
+    places = columns.mix(np.arange(BLOCK_WORDS, dtype=np.uint64)) | np.uint64(1)
+    anchors = np.zeros(len(row), np.uint64)
+    worded = np.flatnonzero(count > 0)
+    rank = np.searchsorted(worded, np.arange(len(row)))
+    for k in range(BLOCK_WORDS):  # lines without a word don't count
+        at = worded[np.minimum(rank + k, len(worded) - 1)] if len(worded) else rank
+        inside = whole & (rank + k < len(worded)) & (at < stop)
+        anchors[inside] += hashes[at[inside]] * places[k]
+    return columns.mix(anchors), whole
+
+
 def _lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per document: hash and word count of each line, and the hashes of its anchors."""
     for part, data, offsets in columns.text_slices(batches):
@@ -40,20 +57,11 @@ def _lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = columns.find_words(data, offsets)
         count = np.searchsorted(words.start, end) - np.searchsorted(words.start, start)
         bounds = np.searchsorted(row, np.arange(part.num_rows + 1))
-        totals = np.concatenate([[0], np.cumsum(count)])
-        # The first line by which an anchor from each line has its words.
-        stop = np.searchsorted(totals, totals[:-1] + ANCHOR_WORDS)
-        whole = (stop <= bounds[row + 1]) & (count > 0)
-        places = columns.mix(np.arange(ANCHOR_WORDS, dtype=np.uint64)) | np.uint64(1)
-        anchors = np.zeros(len(row), np.uint64)
-        worded = np.flatnonzero(count > 0)
-        rank = np.searchsorted(worded, np.arange(len(row)))
-        for k in range(ANCHOR_WORDS):  # lines without a word don't count
-            at = worded[np.minimum(rank + k, len(worded) - 1)] if len(worded) else rank
-            inside = whole & (rank + k < len(worded)) & (at < stop)
-            anchors[inside] += hashes[at[inside]] * places[k]
-        anchors = columns.mix(anchors)[whole]
-        ends = np.concatenate([[0], np.cumsum(whole)])[bounds]
+        after = _anchors(hashes, count, row, bounds)
+        before = _anchors(hashes[::-1], count[::-1], part.num_rows - 1 - row[::-1], len(row) - bounds[::-1])
+        whole = np.column_stack([after[1], before[1][::-1]])
+        anchors = np.column_stack([after[0], before[0][::-1]])[whole]
+        ends = np.concatenate([[0], np.cumsum(whole.sum(axis=1))])[bounds]
         as_lists = lambda values, at: pa.ListArray.from_arrays(at.astype(np.int32), values)
         yield pa.RecordBatch.from_arrays(
             [part.column("id"), as_lists(hashes.view(np.int64), bounds), as_lists(count.astype(np.int32), bounds),
@@ -107,7 +115,36 @@ def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return found[::-1]
 
 
-def common_blocks(earlier: list, later: list, words: list[int]) -> list[int]:
+def _windows(lines: list, words: list[int]) -> Iterator[tuple[tuple, int, int]]:
+    """The lines of each anchor, without those that have no word, and its first and last place."""
+    worded = [i for i, n in enumerate(words) if n]
+    stop = total = 0
+    for k, first in enumerate(worded):
+        while total < BLOCK_WORDS and stop < len(worded):
+            total += words[worded[stop]]
+            stop += 1
+        if total < BLOCK_WORDS:
+            return
+        yield tuple(lines[i] for i in worded[k:stop]), first, worded[stop - 1]
+        total -= words[first]
+
+
+def common_blocks(earlier: list, earlier_words: list[int], later: list, words: list[int]) -> list[int]:
+    """Lines of ``later`` in blocks with at least ``BLOCK_WORDS`` words that ``earlier`` has as well."""
+    found = set(_aligned_blocks(earlier, later, words))
+    known = {window for window, _, _ in _windows(earlier, earlier_words)}
+    for window, first, last in _windows(later, words):
+        if window in known:
+            found.update(range(first, last + 1))
+    # The same from the end, for lines with too few words after them in their block.
+    known = {window for window, _, _ in _windows(earlier[::-1], earlier_words[::-1])}
+    for window, first, last in _windows(later[::-1], words[::-1]):
+        if window in known:
+            found.update(range(len(later) - 1 - last, len(later) - first))
+    return sorted(found)
+
+
+def _aligned_blocks(earlier: list, later: list, words: list[int]) -> list[int]:
     """Lines of ``later`` in aligned blocks with at least ``BLOCK_WORDS`` words."""
     found: list[int] = []
     block: list[int] = []
@@ -124,7 +161,7 @@ def common_blocks(earlier: list, later: list, words: list[int]) -> list[int]:
 
 def _align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        lists = (batch.column(c).to_pylist() for c in ("earlier", "later", "words"))
+        lists = (batch.column(c).to_pylist() for c in ("earlier", "earlier_words", "later", "words"))
         found = [common_blocks(*row) for row in zip(*lists, strict=True)]
         yield pa.RecordBatch.from_arrays(
             [batch.column("id"), pa.array(found, pa.list_(pa.int32()))], ["id", "removed"])
@@ -137,8 +174,8 @@ def remove_repeated_blocks(docs: DataFrame) -> DataFrame:
     ``n_removed_lines`` and ``n_lines`` are added or replaced.  A document whose lines all
     went has an empty text.  Null texts stay null, and rows without an id stay as
     they are.  Rows that repeat an id count as one document and lose the same lines.
-    Blocks of under ``BLOCK_WORDS`` words stay, and so do blocks that stand in
-    another order than in the earlier document.
+    Blocks of under ``BLOCK_WORDS`` words stay.  The order of blocks doesn't matter,
+    nor do lines without a word between their lines.
     """
     scratch = Scratch(docs.sparkSession, "line-alignment")
     known = docs.where("doc_id is not null and text is not null").select(
@@ -150,9 +187,10 @@ def remove_repeated_blocks(docs: DataFrame) -> DataFrame:
              .where("first_id < last_id").select("anchor", "first_id"))
     pairs = anchors.join(first, "anchor").where("id <> first_id").select("id", "first_id").distinct()
     sides = lines.dropDuplicates(["id"])
-    aligned = (pairs.join(sides.select(F.col("id").alias("first_id"), F.col("lines").alias("earlier")), "first_id")
+    aligned = (pairs.join(sides.select(F.col("id").alias("first_id"), F.col("lines").alias("earlier"),
+                                       F.col("words").alias("earlier_words")), "first_id")
                .join(sides.select("id", F.col("lines").alias("later"), "words"), "id")
-               .select("id", "earlier", "later", "words").mapInArrow(_align, "id long, removed array<int>"))
+               .select("id", "earlier", "earlier_words", "later", "words").mapInArrow(_align, "id long, removed array<int>"))
     removed = (aligned.where("size(removed) > 0").groupBy("id")
                .agg(F.array_distinct(F.flatten(F.collect_list("removed"))).alias("removed")))
     removed = scratch.store(removed, "removed")

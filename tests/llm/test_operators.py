@@ -130,6 +130,16 @@ def test_repeated_blocks_go_from_the_later_document(spark):
     assert patience(list("abcd"), list("xbcy")) == [(1, 1), (2, 2)]
 
 
+def test_moved_and_doubled_blocks_go(spark):
+    a, b, c = ("\n".join(" ".join(words(10 * k + i, 6)) for i in range(3)) for k in range(3))
+    long, short = " ".join(words(90, 10)), " ".join(words(91, 3))
+    rows = [(1, f"{a}\n{b}\n{c}"), (2, f"{c}\nown\n{b}\n{a}"), (3, f"x\n{a}\ny\n{a}\nz"),
+            (4, long), (5, f"{long}\n{short}"), (6, f"{long}\n{short}\nlast")]
+    got = remove_repeated_blocks(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in got.collect()} == {
+        1: rows[0][1], 2: "own", 3: "x\ny\nz", 4: long, 5: short, 6: "last"}
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     vectors = np.random.default_rng(5).normal(size=(300, 16))
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16)]
