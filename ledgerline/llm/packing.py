@@ -186,18 +186,20 @@ def _epoch(capacity: int, epoch: int):
 def pack(pieces: DataFrame, keys: list[str], capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Assign every piece a ``sequence_id`` and its ``offset`` there.
 
-    ``pieces`` has a ``length`` of 1 to ``capacity`` and unique ``keys``; its
-    other columns are kept.  Pieces of a sequence lie one after another from 0.
+    ``pieces`` has a ``length`` of 1 to ``capacity``; all its columns are kept.
+    ``keys`` order the pieces of a block; they may repeat or be null.  Pieces of a sequence lie one after another from 0.
     Full pieces are sequences of their own.  An empty table gives an empty result.
     """
     spark = pieces.sparkSession
     scratch = Scratch(spark, "packing")
-    pieces = scratch.store(pieces, "pieces")
+    # Stored numbers tell pieces apart, also those of repeated rows and of documents without an id.
+    given = pieces.columns
+    pieces = scratch.store(pieces.withColumn("_number", F.monotonically_increasing_id()), "pieces")
     blocks = math.ceil(max(pieces.where(f"length < {capacity}").count(), 1) / BLOCK_PIECES)
     dealt = (pieces.where(f"length < {capacity}")
-             .select(*keys, "length", F.pmod(F.xxhash64(*keys), F.lit(blocks)).alias("block")))
-    slots = scratch.store(dealt.select(*keys, "length", "block", F.expr(
-        f"row_number() over (partition by block order by {', '.join(keys)}) - 1").alias("slot")), "slots")
+             .select(*keys, "_number", "length", F.pmod(F.xxhash64("_number"), F.lit(blocks)).alias("block")))
+    slots = scratch.store(dealt.select("_number", "length", "block", F.expr(
+        f"row_number() over (partition by block order by {', '.join([*keys, '_number'])}) - 1").alias("slot")), "slots")
     tasks = spark.sparkContext.defaultParallelism * 4
     state = (slots.groupBy("block").agg(F.expr(
         "transform(array_sort(collect_list(struct(slot, length))), x -> x.length)").alias("lengths"))
@@ -216,9 +218,10 @@ def pack(pieces: DataFrame, keys: list[str], capacity: int = SEQUENCE_TOKENS) ->
     best = solved.groupBy("block").agg(F.max_by("bins", F.struct("mark", "island")).alias("bins"))
     placed = (best.select("block", F.posexplode("bins").alias("slot", "bin"))
               .join(slots, ["block", "slot"])
-              .select(*keys, F.expr("shiftleft(block, 20) + bin").alias("sequence_id"), F.expr(
+              .select("_number", F.expr("shiftleft(block, 20) + bin").alias("sequence_id"), F.expr(
                   "sum(length) over (partition by block, bin order by slot) - length").alias("offset")))
     # Full pieces take numbers below zero, from the order in which they are stored.
     full = (pieces.where(f"length = {capacity}")
             .withColumns({"sequence_id": -1 - F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")}))
-    return pieces.where(f"length < {capacity}").join(placed, keys).select(full.columns).union(full)
+    result = [*given, "sequence_id", "offset"]
+    return pieces.where(f"length < {capacity}").join(placed, "_number").select(result).union(full.select(result))

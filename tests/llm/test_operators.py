@@ -79,6 +79,15 @@ def test_packing_loses_no_token(spark, docs):
         assert at <= 1024
 
 
+def test_packing_keeps_repeated_rows_and_null_ids(spark):
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    rows = [(1, "one two"), (1, "one two"), (1, "one two"), (None, "three"), (None, "four five"), (2, None)]
+    pieces = token_pieces(spark.createDataFrame(rows, "doc_id long, text string"), tokenizer)
+    packed = pack(pieces, ["doc_id", "piece"])
+    assert Counter(map(tuple, packed.select(pieces.columns).collect())) == Counter(map(tuple, pieces.collect()))
+    assert packed.select("sequence_id", "offset").distinct().count() == len(rows)
+
+
 def test_base_scores_equal_plain_counting(docs):
     got = score_documents(docs.withColumn("held_out", F.expr("doc_id % 5 = 0"))).collect()
     tokens = [(r.doc_id, [*(r.text or "").encode().lower().split(), None]) for r in docs.collect()]
