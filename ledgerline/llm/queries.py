@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import language
 from ledgerline.llm.line_alignment import remove_repeated_blocks
+from ledgerline.llm.manifest import leaf_digest, manifest
 from ledgerline.llm.near_duplicates import near_duplicates
 from ledgerline.llm.neighbours import nearest_vectors
 from ledgerline.llm.ngram_model import score_documents
@@ -16,6 +17,7 @@ from ledgerline.llm.packing import pack, token_pieces
 from ledgerline.llm.personal_data import KINDS, find_personal_data, fit_judge, span_list
 from ledgerline.llm.pieces import sample_pieces
 from ledgerline.llm.quality import judge_quality
+from ledgerline.llm.resampling import resample
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -78,3 +80,16 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
               for i, kind in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(span_list("base"), 256).alias("base_sha256"),
                         span_list("spans").alias("spans"))
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """A manifest of all documents, checked with a seventh of them off by one in ``n_chars``."""
+    docs = _table(spark, root, "documents")
+    changed = leaf_digest("doc_id", "source", "lang", F.col("n_chars") + 1, "text")
+    leaf = leaf_digest("doc_id", "source", "lang", "n_chars", "text")
+    return manifest(docs, leaf, F.when(F.expr("crc32(cast(doc_id as string)) % 7 = 0"), changed).otherwise(leaf))
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn to look like the benchmark texts."""
+    return resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
