@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm import columns
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.scratch import Scratch
+from ledgerline.llm.shingles import as_lists, fingerprints, shingle_sets
 
 BAND_ROWS = 7
 # Minima that give two bits each to a signature.
@@ -55,22 +56,6 @@ def most_differences(similarity: float, minima: int = SIGNED_MINIMA) -> int:
     return minima
 
 
-def _sets(batches: Iterable[pa.RecordBatch], n: int) -> Iterator[tuple[pa.RecordBatch, list]]:
-    """The sorted shingle hashes of each document."""
-    for part, data, offsets in columns.text_slices(batches):
-        words = columns.find_words(data, offsets)
-        hashes = columns.SpanHasher(data, columns.FOLDED)(words.start, words.end)
-        grams = columns.ngram_hashes(hashes, n)
-        bounds = np.searchsorted(words.row, np.arange(part.num_rows + 1))
-        sets = []
-        for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-            if b - a >= n:
-                sets.append(np.unique(grams[a:b - n + 1]))
-            else:
-                sets.append(columns.ngram_hashes(hashes[a:b], b - a) if b > a else grams[:0])
-        yield part, sets
-
-
 class _Minima:
     """Minima of universal hash functions over a set of shingles."""
 
@@ -104,10 +89,10 @@ def _banded(n: int, bands: int):
         minima = _Minima(bands * BAND_ROWS)
         band = columns.mix(np.arange(bands, dtype=np.uint64))
         places = columns.mix(np.arange(BAND_ROWS, dtype=np.uint64)) | np.uint64(1)
-        for part, sets in _sets(batches, n):
+        for part, sets in shingle_sets(batches, n):
             low = np.stack([minima(members) for members in sets]).astype(np.uint64)
             buckets = columns.mix((low.reshape(len(sets), bands, BAND_ROWS) * places).sum(axis=2) ^ band)
-            prints = np.array([(s.sum(), columns.mix(s).sum()) for s in sets], np.uint64).view(np.int64)
+            prints = fingerprints(sets)
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(prints[:, 0].copy()),
                  pa.array(prints[:, 1].copy()), _lists(buckets)], ["id", "n_shingles", "print_a", "print_b", "buckets"])
@@ -119,13 +104,11 @@ def _signed(n: int):
     """Per document: the full set, and a signature of two bits for each of its minima."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         minima = _Minima(SIGNED_MINIMA)
-        for part, sets in _sets(batches, n):
+        for part, sets in shingle_sets(batches, n):
             mixed = columns.mix(np.stack([minima(members) for members in sets]).astype(np.uint64))
             bits = np.hstack([(mixed >> np.uint64(k)).astype(np.uint8) & 1 for k in (0, 1)])
-            ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-            members = np.concatenate([*sets, np.empty(0, np.uint64)]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [part.column("id"), pa.ListArray.from_arrays(ends, members), _lists(np.packbits(bits, axis=1).view(np.uint64))],
+                [part.column("id"), as_lists(sets), _lists(np.packbits(bits, axis=1).view(np.uint64))],
                 ["id", "members", "signature"])
 
     return run

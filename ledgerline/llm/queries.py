@@ -18,6 +18,7 @@ from ledgerline.llm.personal_data import KINDS, find_personal_data, fit_judge, s
 from ledgerline.llm.pieces import sample_pieces
 from ledgerline.llm.quality import judge_quality
 from ledgerline.llm.resampling import resample
+from ledgerline.llm.token_groups import similar_documents
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -93,3 +94,8 @@ def document_manifest(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
     """A tenth of the documents, drawn to look like the benchmark texts."""
     return resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share 90 percent of their three-word shingles."""
+    return similar_documents(_table(spark, root, "documents"), words=3, percent=90)
