@@ -6,9 +6,9 @@ band share a bucket.  Pairs from a bucket are tested on their signatures first
 and then on the full sets.  Verified links are joined into components.
 
 A bucket may hold a large part of the corpus, so its members are never all
-paired.  They are compared with a few pivots, linked members are joined into
-components, and only members of different components are compared again, with
-more pivots each time, until no pair of different components is untested.
+paired.  Each is compared with one pivot, and linked members are joined into
+components.  Members that are still apart are compared only where they share one of
+their rarest shingles, as two similar sets do.
 """
 
 from __future__ import annotations
@@ -24,13 +24,11 @@ from pyspark.sql import functions as F
 from ledgerline.llm import columns
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.scratch import Scratch
-from ledgerline.llm.shingles import as_lists, fingerprints, shingle_sets
+from ledgerline.llm.shingles import as_lists, fingerprints, may_agree, rarest, shingle_sets
 
 BAND_ROWS = 7
 # Minima that give two bits each to a signature.
 SIGNED_MINIMA = 1024
-# Each comparison of a bucket uses this many times the pivots of the one before.
-MORE_PIVOTS = 64
 # Share of pairs exactly at the threshold that may meet in no band.
 MISSED = 1e-6
 # At most this share of pairs at the threshold fails the signature test.
@@ -124,34 +122,47 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(F.expr(f"100 * shared >= {percent} * (total - shared)")).select("a", "b"))
 
 
-def _choose_pivots(members: DataFrame, pivots: int, salt: int) -> DataFrame:
-    """Ids with the buckets in which each is a pivot ``now``.
+def _differing(a: str, b: str) -> str:
+    """In how many minima two signatures differ, as SQL."""
+    half = SIGNED_MINIMA // 64
+    return " + ".join(f"bit_count(({a}[{i}] ^ {b}[{i}]) | ({a}[{i + half}] ^ {b}[{i + half}]))" for i in range(half))
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs that are near-duplicates: near signatures first, then the full sets."""
+    left = sets.select(F.col("id").alias("a"), F.col("signature").alias("of_a"))
+    right = sets.select(F.col("id").alias("b"), F.col("signature").alias("of_b"))
+    near = (pairs.join(left, "a").join(right, "b")
+            .where(f"{_differing('of_a', 'of_b')} <= {most_differences(percent / 100)}").select("a", "b"))
+    return _confirmed(near, sets, percent)
 
-    A bucket gets at most ``pivots`` pivots, one for each slot that its members
-    are dealt to, among the members that have not been one.
-    """
-    return (members.select("id", F.explode(F.array_except("buckets", "tested")).alias("bucket"))
-            .groupBy("bucket", F.expr(f"pmod(xxhash64(id, {salt}), {pivots})").alias("slot"))
-            .agg(F.min("id").alias("id"))
-            .groupBy("id").agg(F.collect_list("bucket").alias("now")))
 
+def _pivot_pairs(together: DataFrame) -> DataFrame:
+    """Each document with the smallest one of every bucket that it is in."""
+    pivots = together.groupBy("bucket").agg(F.min("id").alias("a"))
+    return together.join(pivots, "bucket").where("a < id").select("a", F.col("id").alias("b")).distinct()
 
-def _pivot_pairs(members: DataFrame, chosen: DataFrame, bits: int) -> DataFrame:
-    """Pairs of a pivot and a member of another component of its bucket, with near signatures.
 
-    Two documents may share many buckets; they are paired in the smallest one only.
+def _rare_pairs(together: DataFrame, components: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """Pairs of unconnected documents whose bucket's pivot can't speak for them.
+
+    In a bucket of more than two documents, those without a common component may still be
+    near each other.  They meet only by their rarest shingles, of which similar sets share
+    one, and only from outside each shingle's largest component.
     """
-    pivots = (chosen.join(members, "id")
-              .select(F.explode("now").alias("bucket"), F.col("id").alias("a"), F.col("component").alias("component_a"),
-                      F.col("signature").alias("signature_a"), "now"))
-    spread = members.select(F.explode("buckets").alias("bucket"), "id", "component", "signature", "buckets")
-    half = SIGNED_MINIMA // 64
-    differing = " + ".join(f"bit_count((signature[{i}] ^ signature_a[{i}]) | "
-                           f"(signature[{i + half}] ^ signature_a[{i + half}]))" for i in range(half))
-    return (spread.join(pivots, "bucket")
-            .where(f"component <> component_a and {differing} <= {bits} "
-                   "and bucket = array_min(array_intersect(now, buckets))")
-            .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct())
+    labelled = together.join(components, "id")
+    undecided = (labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                                F.count("*").alias("size")).where("low < high and size > 2"))
+    ids = together.join(undecided.select("bucket"), "bucket", "left_semi").select("id").distinct()
+    held = sets.join(ids, "id", "left_semi").select("id", F.size("members").alias("n"), "members")
+    keys = scratch.store(rarest(held, percent).join(components, "id"), "rare")
+    largest = (keys.groupBy("token", "component").agg(F.count("*").alias("size"))
+               .groupBy("token").agg(F.max_by("component", F.struct("size", "component")).alias("largest"),
+                                     F.count("*").alias("n_components")).where("n_components > 1"))
+    outside = keys.join(largest, "token").where("component <> largest").select(keys.columns).alias("x")
+    return outside.join(keys.alias("y"), F.expr(
+        f"x.token = y.token and x.component <> y.component and {may_agree('x', 'y', percent)}")).select(
+        F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id",
@@ -185,22 +196,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     together = scratch.store(spread.join(shared, "bucket").distinct(), "together")
     sets = scratch.store(texts.join(together.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
                          .mapInArrow(_signed(words), "id long, members array<long>, signature array<long>"), "sets")
-    none = F.expr("cast(array() as array<bigint>)")
-    members = scratch.store(
-        together.groupBy("id").agg(F.collect_list("bucket").alias("buckets")).join(sets.select("id", "signature"), "id")
-        .select("id", "signature", F.col("id").alias("component"), "buckets", none.alias("tested")), "members-0")
-
-    bits = most_differences(percent / 100)
-    joined = members.select(F.col("id").alias("node"), "component").limit(0)
-    pivots, step = 1, 0
-    while not members.isEmpty():
-        chosen = scratch.store(_choose_pivots(members, pivots, step), f"pivots-{step}")
-        found = scratch.store(_confirmed(_pivot_pairs(members, chosen, bits), sets, percent), f"links-{step}")
-        if not found.isEmpty():
-            joined = connected_components(found.union(joined), scratch, f"components-{step}")
-        members = scratch.store(_untested(members, chosen, joined), f"members-{step + 1}")
-        scratch.drop(f"members-{step}")
-        pivots, step = pivots * MORE_PIVOTS, step + 1
+    links = scratch.store(_linked(_pivot_pairs(together), sets, percent), "links")
+    joined = connected_components(links, scratch, "first")
+    components = scratch.store(sets.select("id").join(joined.toDF("id", "joined"), "id", "left")
+                               .select("id", F.coalesce("joined", "id").alias("component")), "components")
+    more = scratch.store(_linked(_rare_pairs(together, components, sets, percent, scratch), sets, percent), "more-links")
+    joined = connected_components(more.union(joined), scratch, "last")
 
     result = signed.join(classes, ["print_a", "print_b", "n_shingles"], "left")
     result = result.join(joined, F.col("first_id") == F.col("node"), "left")
@@ -210,18 +211,3 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
         F.when(F.col("id").isNotNull(), group).alias("component_id"),
         (F.col("id").isNull() | (F.col("id") == group)).alias("kept"))
 
-
-def _untested(members: DataFrame, chosen: DataFrame, joined: DataFrame) -> DataFrame:
-    """Members with those of their buckets in which two components still have untested pairs."""
-    marked = (members.join(chosen, "id", "left").join(joined.toDF("id", "joined"), "id", "left")
-              .select("id", "signature", F.coalesce("joined", "id").alias("component"), "buckets",
-                      F.when(F.col("now").isNull(), F.col("tested")).otherwise(F.concat("tested", "now")).alias("tested")))
-    spread = marked.select("id", "component", "tested", F.explode("buckets").alias("bucket"))
-    # Two members of which neither was a pivot are untested; one alone has met all pivots.
-    open_buckets = (spread.groupBy("bucket")
-                    .agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                         F.count_if(~F.array_contains("tested", F.col("bucket"))).alias("left"))
-                    .where("low < high and left > 1").select("bucket"))
-    still = (spread.select("id", "bucket").join(open_buckets, "bucket", "left_semi")
-             .groupBy("id").agg(F.collect_list("bucket").alias("buckets")))
-    return marked.drop("buckets").join(still, "id")
