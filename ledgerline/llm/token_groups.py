@@ -29,8 +29,9 @@ from ledgerline.llm.scratch import Scratch
 GROUP_SHINGLES = 200_000
 # Documents that one task compares with a group.
 QUERIES = 2048
-# A document goes on only if this many of its lowest hashes occur elsewhere.
-SHARED = 8
+# A document goes on only if a share of its lowest hashes occurs elsewhere: one for so many shingles, and ALSO.
+SHARED_BY = 20
+ALSO = 4
 
 
 def _least(percent: int, n: int) -> int:
@@ -43,7 +44,7 @@ def _lowest(words: int, percent: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, sets in shingles.shingle_sets(batches, words):
             prints = shingles.fingerprints(sets)
-            low = [s[:len(s) - _least(percent, len(s)) + SHARED] for s in sets]
+            low = [s[:len(s) - _least(percent, len(s)) + len(s) // SHARED_BY + ALSO] for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(prints[:, 0].copy()),
                  pa.array(prints[:, 1].copy()), shingles.as_lists(low)], ["id", "n", "print_a", "print_b", "low"])
@@ -144,7 +145,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     spread = heads.select("id", "n", F.explode("low").alias("token"))
     common = spread.groupBy("token").agg(F.count("*").alias("held_by")).where("held_by > 1").select("token")
     near = scratch.store(spread.join(common, "token").groupBy("id", "n").agg(F.count("*").alias("shared"))
-                         .where(f"shared >= least({SHARED}, ceil({percent} * n / 100))").select("id"), "near")
+                         .where(f"shared >= least(n div {SHARED_BY} + {ALSO}, ceil({percent} * n / 100))").select("id"), "near")
     # Whichever side is small, texts are shuffled once: the plan is the same at every size.
     sets = scratch.store(texts.join(near.hint("merge"), "id").dropDuplicates(["id"])
                          .mapInArrow(_whole(words), "id long, n long, members array<long>"), "sets")
