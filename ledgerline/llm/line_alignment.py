@@ -58,7 +58,8 @@ def _lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = np.searchsorted(words.start, end) - np.searchsorted(words.start, start)
         bounds = np.searchsorted(row, np.arange(part.num_rows + 1))
         after = _anchors(hashes, count, row, bounds)
-        before = _anchors(hashes[::-1], count[::-1], part.num_rows - 1 - row[::-1], len(row) - bounds[::-1])
+        # Other hashes than those of forward anchors: the first document with one needn't have the other.
+        before = _anchors(~hashes[::-1], count[::-1], part.num_rows - 1 - row[::-1], len(row) - bounds[::-1])
         whole = np.column_stack([after[1], before[1][::-1]])
         anchors = np.column_stack([after[0], before[0][::-1]])[whole]
         ends = np.concatenate([[0], np.cumsum(whole.sum(axis=1))])[bounds]
@@ -167,6 +168,18 @@ def _align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [batch.column("id"), pa.array(found, pa.list_(pa.int32()))], ["id", "removed"])
 
 
+def _mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each document, how many lines go, and a flag for each line up to the last of them."""
+    for batch in batches:
+        flags = []
+        for found in batch.column("removed").to_pylist():
+            places = np.concatenate([np.asarray(lines) for lines in found])
+            flags.append(np.bincount(places) > 0)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id"), pa.array([int(f.sum()) for f in flags], pa.int32()), pa.array(flags, pa.list_(pa.bool_()))],
+            ["id", "count", "removed"])
+
+
 def remove_repeated_blocks(docs: DataFrame) -> DataFrame:
     """``docs`` without the line blocks that a document with a smaller ``doc_id`` has as well.
 
@@ -191,15 +204,16 @@ def remove_repeated_blocks(docs: DataFrame) -> DataFrame:
                                        F.col("words").alias("earlier_words")), "first_id")
                .join(sides.select("id", F.col("lines").alias("later"), "words"), "id")
                .select("id", "earlier", "earlier_words", "later", "words").mapInArrow(_align, "id long, removed array<int>"))
-    removed = (aligned.where("size(removed) > 0").groupBy("id")
-               .agg(F.array_distinct(F.flatten(F.collect_list("removed"))).alias("removed")))
-    removed = scratch.store(removed, "removed")
+    removed = (aligned.where("size(removed) > 0").groupBy("id").agg(F.collect_list("removed").alias("removed"))
+               .mapInArrow(_mark, "id long, count int, removed array<boolean>"))
+    # With a merge join at every size, each text is shuffled once and none is gathered in one place.
+    removed = scratch.store(removed, "removed").hint("merge")
     split = F.split("row.text", "\n", -1)
-    kept = F.array_join(F.filter(split, lambda line, i: ~F.array_contains("removed", i)), "\n")
+    kept = F.array_join(F.filter(split, lambda line, i: ~F.coalesce(F.get("removed", i), F.lit(False))), "\n")
     joined = docs.select(F.struct(*docs.columns).alias("row")).join(removed, F.col("row.doc_id") == F.col("id"), "left")
     changed = {
         "text": F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(kept),
-        "n_removed_lines": F.coalesce(F.size("removed"), F.lit(0)),
+        "n_removed_lines": F.coalesce("count", F.lit(0)),
         "n_lines": F.when(F.col("row.text").isNull(), 0).otherwise(F.size(split))}
     # In a column of their own, the new values can't be mistaken for the table's.
     new = joined.select("row", F.struct(*[value.alias(name) for name, value in changed.items()]).alias("new"))
