@@ -119,20 +119,38 @@ def _lexicon_counts(languages: list[str]):
 
 
 def _windows(languages: list[str]):
-    """A run of words from a place in each document that depends on its id."""
+    """Runs of ``FITTED_WORDS`` words: one from each longer document, or several shorter ones joined.
+
+    What is left of a language's short documents is repeated until it fills a run.
+    """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def row(y: int, entry: np.ndarray, buckets: np.ndarray, lettered: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict({
+                "language": pa.array([y]), "entry": [entry.tobytes()], "buckets": [buckets.tobytes()],
+                "lettered": [lettered.tobytes()]})
+
+        short: dict[int, np.ndarray] = {}
         for part, data, offsets in columns.text_slices(batches):
             words = columns.find_words(data, offsets)
             buckets, entry, lettered = _features(data, words)
             begin = np.searchsorted(words.row, np.arange(part.num_rows + 1))
             for i, language in enumerate(part.column("lang").to_pylist()):
-                a, b = int(begin[i]), int(begin[i + 1])
+                a, b, y = int(begin[i]), int(begin[i + 1]), languages.index(language)
                 if b - a >= FITTED_WORDS:
                     a += int(columns.mix(np.array([b - a], np.uint64))[0] % np.uint64(b - a - FITTED_WORDS + 1))
                     b = a + FITTED_WORDS
-                    yield pa.RecordBatch.from_pydict({
-                        "language": pa.array([languages.index(language)]), "entry": [entry[a:b].tobytes()],
-                        "buckets": [buckets[:, a:b].tobytes()], "lettered": [lettered[a:b].tobytes()]})
+                    yield row(y, entry[a:b], buckets[:, a:b], lettered[a:b])
+                elif b > a:
+                    held = np.vstack([entry[a:b], buckets[:, a:b], lettered[a:b]])
+                    held = np.hstack([short[y], held]) if y in short else held
+                    if held.shape[1] >= FITTED_WORDS:
+                        full, held = held[:, :FITTED_WORDS], held[:, FITTED_WORDS:]
+                        yield row(y, full[0], full[1:-1], full[-1].astype(bool))
+                    short[y] = held
+        for y, held in short.items():
+            if held.shape[1]:
+                full = np.resize(np.arange(held.shape[1]), FITTED_WORDS)
+                yield row(y, held[0, full], held[1:-1, full], held[-1, full].astype(bool))
 
     return run
 
@@ -149,6 +167,8 @@ def fit(training: DataFrame) -> Model:
     sizes = dict(training.groupBy("lang").count().orderBy("lang").collect())
     languages = list(sizes)
     count = len(languages)
+    if not count:
+        return Model([], np.zeros((1 << FEATURE_BITS, 0)), np.zeros((1 << FEATURE_BITS, 0)), 0.5, np.zeros((0, 0)))
     lexicon = np.full((1 << FEATURE_BITS, count), 0.5)
     rows = (training.select("text", "lang").mapInArrow(_lexicon_counts(languages), "language long, entry long, n long")
             .groupBy("language", "entry").agg(F.sum("n").alias("n")).toPandas())

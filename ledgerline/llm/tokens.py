@@ -17,7 +17,7 @@ from ledgerline.llm import columns
 # White space that is not a single ASCII byte; texts with it are encoded whole.
 _WIDE_SPACE = re.compile(rb"[\x1c-\x1f]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]"
                          rb"|\xe2\x81\x9f|\xe3\x80\x80")
-KNOWN_CHUNKS = 2_000_000
+KNOWN_CHUNKS = 1_000_000
 
 
 def spans_to_index(start: np.ndarray, length: np.ndarray) -> np.ndarray:

@@ -212,3 +212,18 @@ def test_empty_tables(spark):
     assert not score_documents(empty.withColumn("held_out", F.lit(False))).count()
     assert not pack(token_pieces(empty, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), ["doc_id", "piece"]).count()
     assert not language.label_languages(empty, language.fit(empty)).count()
+
+
+def test_blocks_in_swapped_order_and_their_exact_copies_go(spark):
+    x, y = " ".join(WORDS[:6]), " ".join(WORDS[6:12])
+    docs = spark.createDataFrame([(1, f"{y}\n{x}"), (2, f"{x}\n{y}"), (3, f"{x}\n{y}")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in remove_repeated_blocks(docs).collect()} == {1: f"{y}\n{x}", 2: f"{x}\n{y}", 3: ""}
+
+
+def test_languages_of_short_texts(spark):
+    def text(first: int, seed: int) -> str:
+        return " ".join(random.Random(seed).choices(WORDS[first:first + 32], k=10))
+    rows = [(i, text(32 * (i % 2), i), "ab"[i % 2]) for i in range(300)]
+    docs = spark.createDataFrame(rows, DOCS)
+    found = language.label_languages(docs, language.fit(docs.where("doc_id < 200"))).where("doc_id >= 200").collect()
+    assert all(r.lang_pred == "ab"[r.doc_id % 2] for r in found)
