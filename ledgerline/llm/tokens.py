@@ -7,6 +7,7 @@ the ids of its chunks in order.  Workers keep the ids of the chunks they have me
 
 from __future__ import annotations
 
+import os
 import re
 
 import numpy as np
@@ -18,6 +19,10 @@ from ledgerline.llm import columns
 _WIDE_SPACE = re.compile(rb"[\x1c-\x1f]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]"
                          rb"|\xe2\x81\x9f|\xe3\x80\x80")
 KNOWN_CHUNKS = 1_000_000
+# Chunks encoded at a time; each takes far more memory than its ids while it is worked on.
+ENCODED_CHUNKS = 10_000
+# Spark's tasks use every core already.
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 
 def spans_to_index(start: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -41,7 +46,8 @@ class ColumnTokenizer:
         self._ids = np.empty(0, np.uint32)
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [e.ids for i in range(0, len(texts), ENCODED_CHUNKS) for e in
+                self._tokenizer.encode_batch_fast(texts[i:i + ENCODED_CHUNKS], add_special_tokens=False)]
 
     def _learn(self, keys: np.ndarray, texts: list[str]) -> None:
         if len(self._keys) + len(keys) > KNOWN_CHUNKS:
