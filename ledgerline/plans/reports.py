@@ -20,7 +20,8 @@ folder so that no part of an earlier run can mix with its own.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from ledgerline.operators import numbering, pagination
 from ledgerline.operators.relational import priority_sort_keys, revenue_sort_keys
 from ledgerline.plans import inputs, priority, revenue
 from ledgerline.session import output_root, scratch_dir
-from ledgerline.sinks import csv, pdf, storage, text, xlsx
+from ledgerline.sinks import csv, pdf, storage, text, together, xlsx
 from ledgerline.sources.schemas import PURCHASE_ORDERS
 from ledgerline.sources.tables import require_report_inputs
 
@@ -216,6 +217,45 @@ def run_reports(spark: SparkSession, root: str, out_root: str,
     return artifacts
 
 
+def publish_together(spark: SparkSession, root: str, out_root: str) -> list[Artifact]:
+    """Publish all catalog reports under ``out_root``, or leave every earlier one as it is.
+
+    The reports are made in a folder of this run.  Only when all are complete do they
+    take their keys.
+    """
+    scratch = scratch_dir(spark, "reports-together")
+    try:
+        artifacts = run_reports(spark, root, scratch)
+        together.publish(together.stored_chunks(spark, [(a.output_key, a.path) for a in artifacts]), out_root)
+    finally:
+        storage.remove_run_folder(scratch)
+    return [replace(a, path=storage.join(out_root, a.output_key)) for a in artifacts]
+
+
+def published_totals(spark: SparkSession, out_root: str) -> DataFrame:
+    """Data rows and total revenue, or order count, of each report found under ``out_root``."""
+    figures = []
+    for key in (CSV_KEY, XLSX_KEY, PDF_KEY, TXT_KEY):
+        path = storage.join(out_root, key)
+        if not storage.exists(path):
+            continue
+        if key == CSV_KEY:
+            rows = csv.read_csv(spark, path, REVENUE_CSV_SCHEMA).select(F.col("revenue").alias("value"))
+        elif key == XLSX_KEY:
+            rows = xlsx.read_workbooks(spark, [(1, path)], [
+                ("order_id", "long"), ("revenue", "decimal"), ("order_date", "date")]).select(F.col("revenue").alias("value"))
+        elif key == PDF_KEY:
+            rows = read_document_cells(spark, [(1, path)], None).select(F.expr("nullif(revenue, '')").alias("value"))
+        else:
+            rows = spark.read.text(path).where(F.col("value") != PRIORITY_HEADER).select(
+                F.substring_index("value", " --- ", -1).alias("value"))
+        figures.append(rows.select(F.lit(key).alias("output_key"), F.col("value").cast("decimal(28,4)").alias("value")))
+    if not figures:
+        return spark.createDataFrame([], "output_key string, data_rows bigint, total decimal(38,4)")
+    return reduce(DataFrame.union, figures).groupBy("output_key").agg(
+        F.count("*").alias("data_rows"), F.sum("value").cast("decimal(38,4)").alias("total"))
+
+
 def revenue_changes(spark: SparkSession, before: str, after: str) -> DataFrame:
     """Orders whose revenue or position differs between two published revenue CSV objects.
 

@@ -89,8 +89,13 @@ def read_bytes(uri: str) -> bytes:
         return f.read()
 
 
+def unique_name(uri: str) -> str:
+    """A new name that ends like the object's own."""
+    return f".tmp-{uuid.uuid4().hex}-{uri.rstrip('/').rsplit('/', 1)[-1]}"
+
+
 def _temporary_name(final_uri: str, staging: str | None) -> str:
-    name = f".tmp-{uuid.uuid4().hex}-{final_uri.rstrip('/').rsplit('/', 1)[-1]}"
+    name = unique_name(final_uri)
     if staging:
         return join(staging, name)
     return join(final_uri.rsplit("/", 1)[0], name)
@@ -154,3 +159,10 @@ def remove_run_folder(uri: str) -> None:
     fs, path = resolve(uri)
     if fs.get_file_info(path).type == pafs.FileType.Directory:
         fs.delete_dir(path)
+
+
+def remove_object(uri: str) -> None:
+    """Delete an object that this run created, if it is there."""
+    fs, path = resolve(uri)
+    if fs.get_file_info(path).type == pafs.FileType.File:
+        fs.delete_file(path)
