@@ -29,7 +29,8 @@ from pyspark.sql import types as T
 
 from ledgerline.functions.display import format_line
 from ledgerline.operators import numbering, pagination
-from ledgerline.operators.relational import priority_sort_keys, revenue_sort_keys
+from ledgerline.operators.relational import (agg_priority_count, filter_order_dates, priority_sort_keys,
+                                             revenue_sort_keys)
 from ledgerline.plans import inputs, priority, revenue
 from ledgerline.session import output_root, scratch_dir
 from ledgerline.sinks import csv, pdf, storage, text, together, xlsx
@@ -167,20 +168,21 @@ def _revenue_variant(base: DataFrame, start: dt.date | None,
 def run_reports(spark: SparkSession, root: str, out_root: str,
                 report_types: list[str] | None = None,
                 layout: pdf.Layout = pdf.DEFAULT_LAYOUT,
-                shared: dict[str, DataFrame] | None = None) -> list[Artifact]:
+                shared: dict[str, DataFrame] | None = None, facts: DataFrame | None = None) -> list[Artifact]:
     """Produce the catalog's reports (or only ``report_types``) under ``out_root``.
 
     Revenue variants of one segment share one per-order result: join, sum and
     sort run once, are written as a reliable checkpoint, and each variant is a
     date filter on it with row numbers of its own.  Pass the same ``shared`` dict to several
     calls to share that result between them too.  Each report runs once per
-    call.
+    call.  With ``facts`` (see ``plans.facts``) only they and the catalog are read.
     """
     entries = [e for e in _catalog_rows(spark, root)
                if report_types is None or e["report_type"] in report_types]
     if not entries:
         return []
-    require_report_inputs(spark, root)
+    if facts is None:
+        require_report_inputs(spark, root)
     shared = {} if shared is None else shared
     artifacts = []
     for entry in sorted(entries, key=lambda e: e["report_type"]):
@@ -193,8 +195,9 @@ def run_reports(spark: SparkSession, root: str, out_root: str,
             if kind == "pdf" and columns != DOCUMENT_COLUMNS:
                 raise ValueError(f"the document shows {DOCUMENT_COLUMNS}, not {columns}")
             if segment not in shared:
-                shared[segment] = numbering.ordered(revenue.order_revenue(spark, root, segment),
-                                                    revenue_sort_keys())
+                per_order = revenue.order_revenue(spark, root, segment) if facts is None else facts.where(
+                    (F.col("market_segment") == segment) & (F.col("line_count") > 0)).select(*DOCUMENT_COLUMNS)
+                shared[segment] = numbering.ordered(per_order, revenue_sort_keys())
             rows = _revenue_variant(shared[segment], entry["order_date_from"],
                                     entry["order_date_before"])
             numbered = numbering.number_ordered(rows)
@@ -206,8 +209,10 @@ def run_reports(spark: SparkSession, root: str, out_root: str,
             size = writer(numbered, target)
             data_rows = numbered.total()
         elif entry["report_name"] == "late_priority":
-            counts = priority.late_priority_counts(
-                spark, root, entry["order_date_from"], entry["order_date_before"])
+            bounds = entry["order_date_from"], entry["order_date_before"]
+            counts = priority.late_priority_counts(spark, root, *bounds) if facts is None else agg_priority_count(
+                filter_order_dates(facts.where("late_lines > 0").withColumnsRenamed(
+                    {"order_date": "o_orderdate", "order_priority": "o_orderpriority"}), *bounds))
             lines = priority_lines_of(counts)
             size = write_priority_txt(lines, target)
             data_rows = lines.total()

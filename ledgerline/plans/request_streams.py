@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from ledgerline.plans import inputs
 from ledgerline.session import output_root, scratch_dir
 from ledgerline.sinks import storage
-from ledgerline.sources.schemas import ORDER_LINES, REPORT_REQUESTS
+from ledgerline.sources.schemas import ORDER_LINES, REPORT_REQUESTS, REQUEST_DELIVERIES
 from ledgerline.sources.tables import table_path
-from ledgerline.streaming import order_revenue, routing, serve, source, state, stats
+from ledgerline.streaming import order_revenue, routing, serve, source, state, stats, waits
 
 REQUEST_SCHEMA = "request_id bigint, body string, enqueued_at timestamp, content_type string"
 
@@ -111,6 +111,14 @@ def maintain_order_revenue(spark: SparkSession, root: str) -> DataFrame:
     return order_revenue.current(spark, table)
 
 
+def live_request_waits(spark: SparkSession, root: str) -> DataFrame:
+    """How long each request waited for its deliveries, and which ones were never delivered."""
+    table, checkpoint = _folders(spark, "request-waits")
+    deliveries = source.table_stream(spark, table_path(root, "request_deliveries"), REQUEST_DELIVERIES)
+    state.run_available(waits.follow(source.stored_request_stream(spark, root), deliveries, table, checkpoint))
+    return waits.current(spark.read.schema(waits.SCHEMA).parquet(table), inputs.requests(spark, root))
+
+
 # --- reference SQL (DuckDB dialect) for testing the queries above ---------------------------
 
 READ_REQUEST_STREAM_SQL = "SELECT request_id, body, enqueued_at, content_type FROM report_requests"
@@ -124,3 +132,15 @@ MAINTAIN_ORDER_REVENUE_SQL = """
            CAST(sum(l_extendedprice * (1 - l_discount)) AS DECIMAL(38, 4)) AS revenue
     FROM order_lines GROUP BY l_orderkey
 """
+
+LIVE_REQUEST_WAITS_SQL = """
+    SELECT request_id, delivery_no, enqueued_at, delivered_at, epoch_us(delivered_at - enqueued_at) / 1e6 AS wait_seconds
+    FROM (SELECT DISTINCT request_id, enqueued_at FROM report_requests) r
+    LEFT JOIN request_deliveries d USING (request_id)
+    WHERE delivered_at BETWEEN enqueued_at AND enqueued_at + INTERVAL 7 DAY
+    UNION ALL
+    SELECT DISTINCT request_id, CAST(NULL AS BIGINT), enqueued_at, CAST(NULL AS TIMESTAMP), CAST(NULL AS DOUBLE)
+    FROM report_requests r WHERE NOT EXISTS (
+        SELECT 1 FROM request_deliveries d WHERE d.request_id = r.request_id
+        AND d.delivered_at BETWEEN r.enqueued_at AND r.enqueued_at + INTERVAL 7 DAY)
+"""
