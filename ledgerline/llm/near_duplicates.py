@@ -35,9 +35,9 @@ MISSED = 1e-6
 MISJUDGED = 1e-6
 
 
-def band_count(similarity: float) -> int:
-    """Bands of ``BAND_ROWS`` minima that a pair at ``similarity`` needs to meet almost surely."""
-    return math.ceil(math.log(MISSED) / math.log1p(-similarity ** BAND_ROWS))
+def band_count(similarity: float, missed: float = MISSED) -> int:
+    """Bands of ``BAND_ROWS`` minima that a pair at ``similarity`` needs to meet but for a share ``missed``."""
+    return math.ceil(math.log(missed) / math.log1p(-similarity ** BAND_ROWS))
 
 
 def most_differences(similarity: float, minima: int = SIGNED_MINIMA) -> int:
@@ -81,7 +81,7 @@ def _lists(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(ends, np.ascontiguousarray(values).view(np.int64).ravel())
 
 
-def _banded(n: int, bands: int):
+def banded(n: int, bands: int):
     """Per document: set size, set fingerprint and band buckets."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         minima = _Minima(bands * BAND_ROWS)
@@ -184,7 +184,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     bands = band_count(percent / 100)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     signed = scratch.store(texts.mapInArrow(
-        _banded(words, bands), "id long, n_shingles long, print_a long, print_b long, buckets array<long>"), "signed")
+        banded(words, bands), "id long, n_shingles long, print_a long, print_b long, buckets array<long>"), "signed")
 
     # Documents with equal sets form one class; its smallest id stands for it.
     filled = signed.where("n_shingles > 0 and id is not null")

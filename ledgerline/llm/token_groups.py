@@ -1,4 +1,4 @@
-"""Exact similarity join of word-shingle sets over a token-group matrix.
+"""Similarity join of word-shingle sets over a token-group matrix.
 
 Similar documents are put into groups of bounded size, and the union of each group's
 shingles is stored.  The matrix tells which groups hold a rare shingle, so a document
@@ -13,7 +13,6 @@ only documents outside their shingle's largest component look at its other group
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -23,15 +22,15 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import shingles
 from ledgerline.llm.components import connected_components
+from ledgerline.llm.near_duplicates import band_count, banded
 from ledgerline.llm.scratch import Scratch
 
 # Shingles that a group of documents has in all, about; a longer document is a group of its own.
 GROUP_SHINGLES = 200_000
 # Documents that one task compares with a group.
 QUERIES = 2048
-# A document goes on only if a share of its lowest hashes occurs elsewhere: one for so many shingles, and ALSO.
-SHARED_BY = 20
-ALSO = 4
+# Share of pairs exactly at the limit that the first filter may lose.
+MISSED = 1e-9
 
 
 def _least(percent: int, n: int) -> int:
@@ -39,19 +38,6 @@ def _least(percent: int, n: int) -> int:
     return -(-percent * n // 100)
 
 
-def _lowest(words: int, percent: int):
-    """Per document: set size, fingerprint, and the lowest hashes of the set."""
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, sets in shingles.shingle_sets(batches, words):
-            prints = shingles.fingerprints(sets)
-            low = [s[:len(s) - _least(percent, len(s)) + len(s) // SHARED_BY + ALSO] for s in sets]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(prints[:, 0].copy()),
-                 pa.array(prints[:, 1].copy()), shingles.as_lists(low)], ["id", "n", "print_a", "print_b", "low"])
-
-    return run
-
-
 def _whole(words: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, sets in shingles.shingle_sets(batches, words):
@@ -127,7 +113,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     Returns ``doc_id``, ``n_shingles`` (its set of ``words``-word shingles) and
     ``component_id`` (the smallest id reachable over links).  Two documents are linked if
-    they share ``percent`` of their union or more; no link is missed.  Case of A-Z does not count.
+    they share ``percent`` of their union or more.  Links are confirmed on full sets; a share
+    ``MISSED`` of pairs exactly at the limit may be lost.  Case of A-Z does not count.
 
     Null texts and texts without words have an empty set and link with nothing.  Rows that
     repeat an id share its component.  Rows without an id have none and link with nothing.
@@ -135,17 +122,16 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     scratch = Scratch(docs.sparkSession, "token-groups")
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     known = scratch.store(texts.mapInArrow(
-        _lowest(words, percent), "id long, n long, print_a long, print_b long, low array<long>"), "lowest")
-    same = ["print_a", "print_b", "n"]
-    filled = known.where("n > 0 and id is not null")
+        banded(words, band_count(percent / 100, MISSED)),
+        "id long, n_shingles long, print_a long, print_b long, buckets array<long>"), "banded")
+    same = ["print_a", "print_b", "n_shingles"]
+    filled = known.where("n_shingles > 0 and id is not null")
     classes = scratch.store(filled.groupBy(same).agg(F.min("id").alias("first_id")), "classes")
-    # Different sets have a shingle that the other lacks, so small ones can't be similar.
-    heads = (filled.where(f"n >= {math.ceil(percent / max(100 - percent, 1))}")
-             .join(classes.select(F.col("first_id").alias("id")), "id", "left_semi").dropDuplicates(["id"]))
-    spread = heads.select("id", "n", F.explode("low").alias("token"))
-    common = spread.groupBy("token").agg(F.count("*").alias("held_by")).where("held_by > 1").select("token")
-    near = scratch.store(spread.join(common, "token").groupBy("id", "n").agg(F.count("*").alias("shared"))
-                         .where(f"shared >= least(n div {SHARED_BY} + {ALSO}, ceil({percent} * n / 100))").select("id"), "near")
+    # Most documents agree with no other in any band of minima, and have no similar one.
+    heads = filled.join(classes.select(F.col("first_id").alias("id")), "id", "left_semi")
+    spread = heads.select("id", F.explode("buckets").alias("bucket"))
+    shared = spread.groupBy("bucket").count().where("count > 1").select("bucket")
+    near = scratch.store(spread.join(shared, "bucket", "left_semi").select("id").distinct(), "near")
     # Whichever side is small, texts are shuffled once: the plan is the same at every size.
     sets = scratch.store(texts.join(near.hint("merge"), "id").dropDuplicates(["id"])
                          .mapInArrow(_whole(words), "id long, n long, members array<long>"), "sets")
@@ -180,5 +166,5 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     joined = connected_components(more.union(joined), scratch, "components-rest")
 
     found = known.join(classes, same, "left").join(joined, F.col("first_id") == F.col("node"), "left")
-    return found.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.when(
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", F.when(
         F.col("id").isNotNull(), F.coalesce("component", "first_id", "id")).alias("component_id"))
