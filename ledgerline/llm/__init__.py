@@ -11,8 +11,11 @@ Each module holds one operator that takes and returns DataFrames:
 * ``packing``: token sequences of fixed length with little unused room;
 * ``pieces``: sampled subword segmentations that decode to the same bytes;
 * ``chat``: conversations as training text with a loss mask;
-* ``neighbours``: nearest vectors by inner product.
+* ``neighbours``: nearest vectors by inner product;
+* ``manifest``: a Merkle tree over all rows, with a proof for each;
+* ``token_groups``: documents with similar word shingles, joined over groups;
+* ``resampling``: documents drawn to look like a target collection.
 
-``columns`` and ``scratch`` are shared helpers.  ``queries`` applies the
+``columns``, ``shingles``, ``components``, ``tokens`` and ``scratch`` are shared helpers.  ``queries`` applies the
 operators to the stored tables.
 """
