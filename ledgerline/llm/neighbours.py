@@ -1,17 +1,20 @@
 """Nearest vectors by inner product, found by cross-polytope hashing.
 
 A pseudo-rotation (signs and fast Hadamard transforms) turns a unit vector, and
-its largest coordinate, with sign, is its bucket.  Several rotations give several
-tables.  A query probes in each table the buckets of its largest coordinates and
-is compared exactly with the vectors found there.
-
-Vectors of other lengths get one more coordinate that makes all lengths equal,
-which keeps the order of inner products.
+its largest coordinate, with sign, is its nearest signed axis.  The axes of one or
+more rotations make up its bucket, so that buckets keep their size as the table
+grows.  Several such tables are made.  A query probes the likeliest buckets of each
+and is compared exactly with the vectors found there.
+
+Only directions are hashed.  Vectors of similar length form a band with tables of
+its own, so a few long vectors neither hide the others nor get lost among them.  A band
+of few vectors is a single bucket.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +25,18 @@ from ledgerline.llm import columns
 from ledgerline.llm.scratch import Scratch
 
 TABLES = 12
-PROBES = 24
-# Vectors that one task compares with queries at a time; larger buckets are split.
-BLOCK = 4096
+# Buckets probed in each table of FEW_BUCKETS; in larger ones the number grows with this power.
+PROBES, FEW_BUCKETS, GROWTH = 6, 128, 0.7
+# Vectors in a bucket, about.
+BUCKET_ROWS = 12
+# A band of so few vectors is one bucket.
+SMALL_BAND = 1024
+# Lengths in one band differ by this factor at most; length 1 is in the middle of its band.
+BAND = 1.25
+# Bucket members that one task holds at a time; larger buckets are split.
+GROUP_ROWS = 16384
+# At most so many buckets count as large, which bounds what all tasks must know.
+MOST_LARGE = 10_000
 
 
 def _hadamard(x: np.ndarray) -> np.ndarray:
@@ -48,29 +60,103 @@ def rotate(x: np.ndarray, table: int) -> np.ndarray:
     return x
 
 
+class Band(NamedTuple):
+    """The tables of one band: how many axes each rotation has in them, and the buckets to probe."""
+
+    tables: int
+    axes: tuple[int, ...]
+    probes: int
+
+
+def plan_band(rows: int, width: int) -> Band:
+    """Tables whose buckets hold about ``BUCKET_ROWS`` of ``rows`` vectors."""
+    if rows <= SMALL_BAND:
+        return Band(1, (), 1)
+    axes, buckets = [], 1
+    while rows / buckets >= 2 * BUCKET_ROWS:
+        most = 1 << max(width - 1, 0).bit_length()
+        axes.append(min(most, 1 << (max(int(rows / buckets / BUCKET_ROWS / 2), 1).bit_length() - 1)))
+        buckets *= 2 * axes[-1]
+    return Band(TABLES, tuple(axes), int(np.ceil(PROBES * max(buckets / FEW_BUCKETS, 1) ** GROWTH)))
+
+
+def _buckets(turned: list[np.ndarray], rows: int, probes: int) -> np.ndarray:
+    """The ``probes`` likeliest buckets of each row, likeliest first.
+
+    A bucket is the less likely the further its axes are behind the nearest ones.
+    """
+    code, behind = np.zeros((rows, 1), np.int64), np.zeros((rows, 1))
+    for x in turned:
+        signed = np.concatenate([x, -x], axis=1)
+        order = np.argsort(-signed, axis=1, kind="stable")[:, :probes]
+        value = np.take_along_axis(signed, order, axis=1)
+        behind = (behind[:, :, None] + ((value[:, :1] - value) ** 2)[:, None]).reshape(rows, -1)
+        code = (code[:, :, None] * signed.shape[1] + order[:, None]).reshape(rows, -1)
+        best = np.argsort(behind, axis=1, kind="stable")[:, :probes]
+        code, behind = np.take_along_axis(code, best, axis=1), np.take_along_axis(behind, best, axis=1)
+    return code
+
+
 def _vectors(batch: pa.RecordBatch) -> np.ndarray:
     return np.asarray(batch.column("vector").flatten(), float).reshape(batch.num_rows, -1)
 
 
-def _probe(longest: float, tables: int, probes: int, with_vector: bool):
-    """Buckets of each vector: the nearest signed axes of every table, nearest first."""
+def _hashed(batch: pa.RecordBatch, bands: dict[int, Band], asks: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows and their buckets, table by table; queries probe every band, members are in their own."""
+    x = _vectors(batch)
+    x = x / np.abs(x).max(axis=1, keepdims=True)
+    x /= np.sqrt((x ** 2).sum(axis=1, keepdims=True))
+    own = None if asks else batch.column("band").to_numpy()
+    for table in range(max(band.tables for band in bands.values())):
+        turned: list[np.ndarray] = []
+        for place, (name, band) in enumerate(sorted(bands.items())):
+            rows = np.arange(len(x)) if asks else np.flatnonzero(own == name)
+            if table >= band.tables or not len(rows):
+                continue
+            while len(turned) < len(band.axes):
+                turned.append(rotate(x, table * 64 + len(turned)))
+            code = _buckets([t[rows, :n] for t, n in zip(turned, band.axes, strict=False)], len(rows),
+                            band.probes if asks else 1)
+            yield np.repeat(rows, code.shape[1]), code.ravel() + ((place * TABLES + table) << 44)
+
+
+def _sizes(bands: dict[int, Band]):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            x = _vectors(batch)
-            # Queries have no need of the extra coordinate: theirs is 0.
-            rest = longest ** 2 - (x ** 2).sum(axis=1) if with_vector else np.zeros(len(x))
-            x = np.column_stack([x, np.sqrt(np.maximum(rest, 0))]) if longest else x
-            for table in range(tables):
-                turned = rotate(x, table)
-                axis = np.argsort(-np.abs(turned), axis=1, kind="stable")[:, :probes]
-                negative = np.take_along_axis(turned, axis, axis=1) < 0
-                bucket = (table * 2 * turned.shape[1] + 2 * axis + negative).astype(np.int32)
-                row = pa.array(np.repeat(np.arange(len(x)), bucket.shape[1]))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(row), batch.column("vector").take(row), pa.array(bucket.ravel())],
-                    ["id", "vector", "bucket"])
+            if batch.num_rows:
+                for _, bucket in _hashed(batch, bands, False):
+                    yield pa.RecordBatch.from_arrays([pa.array(bucket)], ["bucket"])
+
+    return run
+
+
+def _place(bands: dict[int, Band], large: dict[int, int], groups: int, asks: bool):
+    """Each vector once per group that it must go to, with its buckets there."""
+    names, blocks = np.array(sorted(large), np.int64), np.array([large[k] for k in sorted(large)], np.int64)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(k, 1024) for b in batches for k in range(0, b.num_rows, 1024)):
+            row, bucket = (np.concatenate(part) for part in zip(*_hashed(batch, bands, asks), strict=True))
+            count = np.ones(len(bucket), np.int64)
+            if len(names):
+                at = np.minimum(np.searchsorted(names, bucket), len(names) - 1)
+                count = np.where(names[at] == bucket, blocks[at], 1)
+            if asks:
+                first = np.repeat(np.cumsum(count) - count, count)
+                row, bucket = np.repeat(row, count), np.repeat(bucket, count)
+                block = np.arange(len(row)) - first
+            else:
+                ids = batch.column("id").to_numpy()[row].astype(np.uint64)
+                block = (columns.mix(ids) % count.astype(np.uint64)).astype(np.int64)
+            group = columns.mix(columns.mix(bucket.astype(np.uint64)) + block.astype(np.uint64)) % np.uint64(groups)
+            order = np.lexsort((bucket, group, row))
+            row, bucket, group = row[order], bucket[order], group[order].astype(np.int64)
+            fresh = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (group[1:] != group[:-1])))
+            lists = pa.ListArray.from_arrays(pa.array(np.append(fresh, len(row)), pa.int32()), pa.array(bucket))
+            source = pa.array(row[fresh])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(source), batch.column("vector").take(source), pa.array(group[fresh]), lists],
+                ["id", "vector", "group", "buckets"])
 
     return run
 
@@ -79,31 +165,58 @@ def _compare(count: int):
     def run(key: tuple, queries: pa.Table, members: pa.Table) -> pa.Table:
         found: list[tuple[np.ndarray, ...]] = []
         if queries.num_rows and members.num_rows:
-            ids = members.column("id").to_numpy()
-            order = np.argsort(ids, kind="stable")
-            ids, vectors = ids[order], _vectors(members.combine_chunks().to_batches()[0])[order]
-            for batch in queries.to_batches(max_chunksize=1024):
-                own = batch.column("id").to_numpy()
-                # einsum sums in one fixed order, so a pair scores alike in every bucket.
-                scores = np.einsum("ij,kj->ik", _vectors(batch), vectors)
-                scores[own[:, None] == ids] = -np.inf
-                best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-                value = np.take_along_axis(scores, best, axis=1)
-                hit = value > -np.inf
-                found.append((np.repeat(own, hit.sum(axis=1)), ids[best[hit]], value[hit]))
+            held = members.combine_chunks().to_batches()[0]
+            ids, vectors, lists = held.column("id").to_numpy(), _vectors(held), held.column("buckets")
+            bucket = lists.flatten().to_numpy()
+            member = np.repeat(np.arange(len(ids)), np.diff(lists.offsets.to_numpy()))
+            order = np.argsort(bucket, kind="stable")
+            bucket, member = bucket[order], member[order]
+            for batch in queries.to_batches():
+                asked, own, probed = _vectors(batch), batch.column("id").to_numpy(), batch.column("buckets")
+                wanted, ends = probed.flatten().to_numpy(), probed.offsets.to_numpy() - probed.offsets[0].as_py()
+                low, high = np.searchsorted(bucket, wanted), np.searchsorted(bucket, wanted, "right")
+                for k in range(len(own)):
+                    spans = [member[a:b] for a, b in zip(low[ends[k]:ends[k + 1]], high[ends[k]:ends[k + 1]], strict=True)
+                             if b > a]
+                    if not spans:
+                        continue
+                    near = np.unique(np.concatenate(spans))
+                    near = near[ids[near] != own[k]]
+                    # einsum sums in one fixed order, so a pair scores alike in every group.
+                    scores = np.einsum("j,kj->k", asked[k], vectors[near])
+                    best = np.lexsort((ids[near], -scores))[:count]
+                    found.append((np.full(len(best), own[k]), ids[near[best]], scores[best]))
         return pa.table({name: np.concatenate([np.empty(0, kind), *(f[k] for f in found)])
                          for k, (name, kind) in enumerate((("query_id", np.int64), ("id", np.int64), ("score", float)))})
 
     return run
 
 
-def nearest_vectors(vectors: DataFrame, is_query: str, count: int = 20, tables: int = TABLES, probes: int = PROBES,
-                    id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
+def _search(queries: DataFrame, members: DataFrame, bands: dict[int, Band], count: int) -> DataFrame:
+    """The ``count`` nearest members of each query among those in its buckets."""
+    sizes = members.mapInArrow(_sizes(bands), "bucket long").groupBy("bucket").count()
+    total = sizes.agg(F.sum("count")).first()[0] or 0
+    most = max(GROUP_ROWS // 4, total // MOST_LARGE)
+    large = {row.bucket: -(-row[1] // most) for row in sizes.where(F.col("count") > most).collect()}
+    groups = -(-total // GROUP_ROWS) or 1
+    schema = "id long, vector array<double>, group long, buckets array<long>"
+    asked = queries.mapInArrow(_place(bands, large, groups, True), schema)
+    placed = members.mapInArrow(_place(bands, large, groups, False), schema)
+    found = (asked.groupBy("group").cogroup(placed.groupBy("group"))
+             .applyInArrow(_compare(count), "query_id long, id long, score double"))
+    ranked = found.groupBy("query_id", "id").agg(F.max("score").alias("score")).withColumn("rank", F.expr(
+        "row_number() over (partition by query_id order by score desc, id)"))
+    return ranked.where(f"rank <= {count}")
+
+
+def nearest_vectors(vectors: DataFrame, is_query: str, count: int = 20, id_column: str = "vec_id",
+                    vector_column: str = "embedding") -> DataFrame:
     """For each query, the ``count`` nearest other vectors found, by inner product.
 
     ``is_query`` is a condition on the columns of ``vectors``.  Returns
     ``query_id``, ``rank`` (from 1), the id and the ``score``; ties go to the
-    smaller id.
+    smaller id.  A query whose buckets hold fewer than ``count`` vectors is compared
+    with all, so it gets fewer only if there are no more.
 
     Null vectors, zero vectors, those with null or non-finite components, and
     those of another than the most common length take no part, nor do rows
@@ -115,34 +228,26 @@ def nearest_vectors(vectors: DataFrame, is_query: str, count: int = 20, tables:
                             F.expr(is_query).alias("asks")).where(
         "id is not null and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) "
         "and exists(vector, x -> x <> 0)")
-    usable = scratch.store(usable.groupBy("id").agg(F.min("vector").alias("vector"), F.first("asks").alias("asks")),
-                           "vectors")
-    length = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x, F.sqrt)
-    size = usable.groupBy(F.size("vector").alias("n")).agg(
-        F.count("*").alias("rows"), F.min(length).alias("low"), F.max(length).alias("high")).orderBy(
-        F.desc("rows"), "n").first()
-    schema = f"query_id long, rank int, {id_column} long, score double"
+    largest = F.array_max(F.transform("vector", F.abs))
+    length = F.log(largest) + F.log(F.aggregate("vector", F.lit(0.0), lambda a, x: a + (x / largest) ** 2)) / 2
+    usable = usable.groupBy("id").agg(F.min("vector").alias("vector"), F.first("asks").alias("asks"))
+    usable = scratch.store(usable.withColumn("band", F.round(length / float(np.log(BAND))).cast("int")), "vectors")
+    size = usable.groupBy(F.size("vector").alias("n")).agg(F.count("*").alias("rows")).orderBy(F.desc("rows"), "n").first()
     if size is None:
-        return vectors.sparkSession.createDataFrame([], schema)
+        return vectors.sparkSession.createDataFrame([], f"query_id long, rank int, {id_column} long, score double")
     usable = usable.where(F.size("vector") == size.n)
-    longest = size.high if size.high - size.low > 1e-3 * size.high else 0.0
     # Of equal vectors only the first few ids can be among the nearest of any query.
-    spread = (usable.groupBy("vector", F.pmod("id", F.lit(64)).alias("lane")).agg(F.expr(
-        f"slice(array_sort(collect_list(id)), 1, {count + 1})").alias("ids")))
-    firsts = (spread.groupBy("vector").agg(F.expr(f"slice(array_sort(flatten(collect_list(ids))), 1, {count + 1})")
-                                           .alias("ids")).select(F.explode("ids").alias("id"), "vector"))
-    hashed = "id long, vector array<double>, bucket int"
-    members = firsts.mapInArrow(_probe(longest, tables, 1, True), hashed)
-    members = scratch.store(members, "members")
-    blocks = members.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    blocks = scratch.store(blocks, "blocks")
-    placed = (members.join(F.broadcast(blocks), "bucket")
-              .selectExpr("id", "vector", "bucket", "pmod(xxhash64(id), blocks) as block"))
-    asked = (usable.where("asks").select("id", "vector").mapInArrow(_probe(longest, tables, probes, False), hashed)
-             .join(F.broadcast(blocks.toDF("bucket", "count")), "bucket")
-             .selectExpr("id", "vector", "bucket", "explode(sequence(0L, count - 1L)) as block"))
-    found = (asked.groupBy("bucket", "block").cogroup(placed.groupBy("bucket", "block"))
-             .applyInArrow(_compare(count), "query_id long, id long, score double"))
-    ranked = found.distinct().withColumn("rank", F.expr(
-        "row_number() over (partition by query_id order by score desc, id)"))
-    return ranked.where(f"rank <= {count}").select("query_id", "rank", F.col("id").alias(id_column), "score")
+    spread = usable.groupBy("vector", "band", F.pmod("id", F.lit(64)).alias("lane")).agg(F.expr(
+        f"slice(array_sort(collect_list(id)), 1, {count + 1})").alias("ids"))
+    members = scratch.store(
+        spread.groupBy("vector", "band").agg(F.expr(f"slice(array_sort(flatten(collect_list(ids))), 1, {count + 1})")
+                                             .alias("ids")).select(F.explode("ids").alias("id"), "vector", "band"), "members")
+    bands = {row.band: plan_band(row[1], size.n) for row in members.groupBy("band").count().collect()}
+    queries = usable.where("asks").select("id", "vector")
+    found = scratch.store(_search(queries, members, bands, count), "found")
+    full = found.groupBy("query_id").count().where(F.col("count") >= min(count, size.rows - 1))
+    short = queries.join(full, queries["id"] == full["query_id"], "left_anti")
+    if size.rows > 1 and any(band.axes for band in bands.values()) and not short.isEmpty():
+        everything = _search(short, members, dict.fromkeys(bands, Band(1, (), 1)), count)
+        found = found.join(full, "query_id", "left_semi").unionByName(everything)
+    return found.select("query_id", "rank", F.col("id").alias(id_column), "score")
