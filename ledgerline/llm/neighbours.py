@@ -26,7 +26,7 @@ from ledgerline.llm.scratch import Scratch
 
 TABLES = 12
 # Buckets probed in each table of FEW_BUCKETS; in larger ones the number grows with this power.
-PROBES, FEW_BUCKETS, GROWTH = 6, 128, 0.7
+PROBES, FEW_BUCKETS, GROWTH = 8, 128, 0.7
 # Vectors in a bucket, about.
 BUCKET_ROWS = 12
 # A band of so few vectors is one bucket.

@@ -1,8 +1,9 @@
 """Document probabilities under a word-bigram model kept in log-frequency Bloom filters.
 
 A filter stores, for each bigram, one key per step of its count on a log scale.
-A lookup probes the steps in turn until one is missing, which gives the count to
-within a factor.  Each part of the hash range has a filter of its own, as large as
+A lookup probes the steps in turn until one is missing, and takes the least count of
+the last step found.  As no count is overstated, the probabilities after each word add
+up to at most one.  Each part of the hash range has a filter of its own, as large as
 its bigrams need.  Counts of single words are exact.  Workers ask the parts for the
 words and bigrams of their own share of the documents, so no one holds them all.
 
@@ -25,8 +26,8 @@ from ledgerline.llm import columns
 from ledgerline.llm.scratch import Scratch
 
 # Probes and bits per key; a key is missed never and found wrongly once in 2**PROBES.
-PROBES = 8
-KEY_BITS = 12
+PROBES = 14
+KEY_BITS = 21
 # The end of a text is a token too, and the context of the first word.
 END = np.uint64(0x5DEECE66D)
 # Distinct n-grams that a task gathers before it sends them on.
@@ -120,8 +121,14 @@ def _gather(key: tuple, table: pa.Table) -> pa.Table:
 
 
 def _level(counts: np.ndarray) -> np.ndarray:
-    """Counts on a log scale: 0 for 1, 1 for 2 and 3, 2 for 4 to 7, and so on."""
-    return np.frexp(counts.astype(float))[1] - 1
+    """The step of each count; steps begin at 1, 2, 3, 4, 6, 8, 12, 16 and so on."""
+    part, power = np.frexp(counts.astype(float))
+    return np.where(counts > 1, 2 * power - 2 + (part >= 0.75), 1)
+
+
+def _least(steps: np.ndarray) -> np.ndarray:
+    """The least count of each step, 0 for step 0."""
+    return np.where(steps > 1, (2 + steps % 2) * 2.0 ** (steps // 2 - 1), steps)
 
 
 def _bit_places(keys: np.ndarray, step: int, bits: int) -> np.ndarray:
@@ -133,7 +140,7 @@ def _bit_places(keys: np.ndarray, step: int, bits: int) -> np.ndarray:
 
 def _fill(keys: np.ndarray, counts: np.ndarray) -> bytes:
     """The filter that holds each key once per step of its count."""
-    steps = _level(counts) + 1
+    steps = _level(counts)
     content = np.zeros(-(-(int(steps.sum()) * KEY_BITS + 64) // 8) * 8, bool)
     for step in range(1, steps.max(initial=0) + 1):
         content[_bit_places(keys[steps >= step], step, len(content)).ravel()] = True
@@ -220,9 +227,10 @@ def _score(totals: Totals):
             previous[begin[:-1]] = count[ends]  # the context of a first word is an end
             step = steps[done:done + len(tokens)].astype(float)
             done += len(tokens)
-            # One is exact; other counts are taken from the middle of their step, on the log scale.
-            pair = np.minimum(np.where(step > 1, 1.4 * 2.0 ** (step - 1), step), np.minimum(previous, count))
-            mixed = totals.weight * pair / np.maximum(previous, 1) + (1 - totals.weight) * single
+            pair = np.minimum(_least(step), np.minimum(previous, count))
+            # After a word that training never met, single words are all there is to go by.
+            weight = np.where(previous > 0, totals.weight, 0.0)
+            mixed = weight * pair / np.maximum(previous, 1) + (1 - weight) * single
             sums = [np.add.reduceat(x, begin[:-1]) for x in (np.log10(single), np.log10(mixed), count > 0)]
             rows = part.num_rows
             results.append(pa.table({
@@ -260,8 +268,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     for row in counted.select("kind", "types", "tokens", "repeated").collect():
         figures[row.kind] = [a + b for a, b in zip(figures[row.kind], row[1:4], strict=True)]
     # By Good and Turing, a next bigram is one met before as often as bigrams met twice or
-    # more make up the training text.
-    weight = figures[1][2] / max(figures[1][1], 1)
+    # more make up the training text.  One more new bigram keeps that below certainty.
+    weight = figures[1][2] / (figures[1][1] + 1)
     totals = Totals(figures[0][1], figures[0][0], weight)
 
     shared = texts.withColumn("share", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int")).repartition(parts, "share")

@@ -32,9 +32,9 @@ POPULATION = 4
 GENERATIONS = 12
 
 
-def _cut(tokenizer: str, capacity: int, end_id: int):
+def _cut(tokenizer: str, capacity: int, end_id: int, literal: bool):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer_at(tokenizer)
+        encode = tokenizer_at(tokenizer, literal)
         for part, data, offsets in columns.text_slices(batches):
             ids, bounds = encode(data, offsets)
             ids = np.insert(ids, bounds[1:], end_id)
@@ -59,17 +59,18 @@ def _cut(tokenizer: str, capacity: int, end_id: int):
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS,
-                 end_id: int = END_ID) -> DataFrame:
+                 end_id: int = END_ID, literal: bool = True) -> DataFrame:
     """The token ids of every document and an end id, cut to pieces of at most ``capacity``.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (ids of the document before
     the piece), ``length`` and ``ids`` (little-endian unsigned 32-bit).  Only the
     first piece of a cut document may be shorter.  A null text is empty and gives
-    one piece that holds the end id.
+    one piece that holds the end id.  With ``literal``, special tokens' strings in a
+    text are ordinary text, so a document can't hold control tokens.
     """
     ship_package(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _cut(tokenizer, capacity, end_id),
+        _cut(tokenizer, capacity, end_id, literal),
         "doc_id long, piece int, start long, length long, ids binary")
 
 

@@ -38,7 +38,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    pieces = token_pieces(_table(spark, root, "documents"), tokenizer)
+    pieces = token_pieces(_table(spark, root, "documents"), tokenizer, literal=False)
     return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")),
                 ["doc_id", "piece"])
 

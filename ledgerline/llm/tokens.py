@@ -32,11 +32,15 @@ def spans_to_index(start: np.ndarray, length: np.ndarray) -> np.ndarray:
 
 
 class ColumnTokenizer:
-    """Encodes texts with a ``tokenizers`` file; special tokens' strings are ordinary text."""
+    """Encodes texts with a ``tokenizers`` file.
 
-    def __init__(self, path: str):
+    With ``literal``, the string of a special token in a text is ordinary text;
+    otherwise it becomes that token, as the tokenizer does by itself.
+    """
+
+    def __init__(self, path: str, literal: bool = True):
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = literal
         self._forget()
 
     def _forget(self) -> None:
@@ -107,11 +111,11 @@ class ColumnTokenizer:
         return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
 
 
-_loaded: dict[str, ColumnTokenizer] = {}
+_loaded: dict[tuple[str, bool], ColumnTokenizer] = {}
 
 
-def tokenizer_at(path: str) -> ColumnTokenizer:
+def tokenizer_at(path: str, literal: bool = True) -> ColumnTokenizer:
     """The tokenizer of a file, loaded once per worker."""
-    if path not in _loaded:
-        _loaded[path] = ColumnTokenizer(path)
-    return _loaded[path]
+    if (path, literal) not in _loaded:
+        _loaded[path, literal] = ColumnTokenizer(path, literal)
+    return _loaded[path, literal]

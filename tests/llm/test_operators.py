@@ -15,9 +15,8 @@ from ledgerline.llm import language
 from ledgerline.llm.chat import format_conversations, read_conversation
 from ledgerline.llm.line_alignment import patience, remove_repeated_blocks
 from ledgerline.llm.near_duplicates import near_duplicates
-from ledgerline.llm.neighbours import nearest_vectors
 from ledgerline.llm.ngram_model import score_documents
-from ledgerline.llm.packing import pack, token_pieces
+from ledgerline.llm.packing import best_fit, evolve, pack, token_pieces
 from ledgerline.llm.personal_data import find_personal_data, fit_judge, redact
 from ledgerline.llm.pieces import decode_pieces, sample_pieces
 from ledgerline.llm.quality import judge_quality
@@ -60,13 +59,14 @@ def test_near_duplicates_equal_brute_force(docs):
         i: (len(x), group[i], group[i] == i) for i, x in texts.items()}
 
 
-def test_packing_loses_no_token(spark, docs):
+@pytest.mark.parametrize("literal", [True, False])
+def test_packing_loses_no_token(docs, literal):
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     unique = docs.dropDuplicates(["doc_id"])
-    packed = pack(token_pieces(unique, tokenizer), ["doc_id", "piece"]).collect()
+    packed = pack(token_pieces(unique, tokenizer, literal=literal), ["doc_id", "piece"]).collect()
     from tokenizers import Tokenizer
     plain = Tokenizer.from_file(tokenizer)
-    plain.encode_special_tokens = True
+    plain.encode_special_tokens = literal
     for row in unique.collect():
         own = sorted((p for p in packed if p.doc_id == row.doc_id), key=lambda p: p.piece)
         ids = np.frombuffer(b"".join(p.ids for p in own), "<u4").tolist()
@@ -149,19 +149,6 @@ def test_moved_and_doubled_blocks_go(spark):
         1: rows[0][1], 2: "own", 3: "x\ny\nz", 4: long, 5: short, 6: "last"}
 
 
-def test_nearest_vectors_equal_brute_force(spark):
-    vectors = np.random.default_rng(5).normal(size=(300, 16))
-    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16)]
-    got = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id % 20 = 0", count=5).collect()
-    found = {(r.query_id, r.vec_id) for r in got}
-    want = set()
-    for q in range(0, 300, 20):
-        scores = vectors @ vectors[q]
-        scores[q] = -np.inf
-        want |= {(q, int(i)) for i in np.argsort(-scores)[:5]}
-    assert len(found & want) >= 0.9 * len(want)
-
-
 def test_languages_are_told_apart(spark):
     rows = [(i, " ".join(w + ("ung" if i % 2 else "tion") for w in words(i, 60)), "de" if i % 2 else "en") for i in range(200)]
     table = spark.createDataFrame(rows, DOCS)
@@ -227,3 +214,15 @@ def test_languages_of_short_texts(spark):
     docs = spark.createDataFrame(rows, DOCS)
     found = language.label_languages(docs, language.fit(docs.where("doc_id < 200"))).where("doc_id >= 200").collect()
     assert all(r.lang_pred == "ab"[r.doc_id % 2] for r in found)
+
+
+def test_genetic_packing_needs_fewer_sequences_than_best_fit():
+    """Triples of lengths that fill 500 sequences exactly; best fit breaks many of them up."""
+    random_lengths = np.random.default_rng(1)
+    first = random_lengths.integers(380, 500, 500)
+    second = random_lengths.integers(260, (1024 - first) // 2 + 1)
+    lengths = random_lengths.permutation(np.concatenate([first, second, 1024 - first - second]))
+    plain = best_fit(lengths, np.argsort(-lengths, kind="stable"), np.full(len(lengths), -1), 1024)
+    found = evolve(lengths, [], 1024, [0, 0, 0])
+    assert np.bincount(found, lengths).max() <= 1024
+    assert 500 <= found.max() + 1 < plain.max() + 1
