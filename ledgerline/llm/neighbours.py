@@ -13,6 +13,7 @@ of few vectors is a single bucket.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -101,8 +102,12 @@ def _vectors(batch: pa.RecordBatch) -> np.ndarray:
     return np.asarray(batch.column("vector").flatten(), float).reshape(batch.num_rows, -1)
 
 
-def _hashed(batch: pa.RecordBatch, bands: dict[int, Band], asks: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Rows and their buckets, table by table; queries probe every band, members are in their own."""
+def _hashed(batch: pa.RecordBatch, bands: dict[int, Band], asks: bool) -> Iterator[tuple[np.ndarray, ...]]:
+    """Rows, their buckets and the cells of these, table by table.
+
+    Queries probe every band, members are in their own.  Buckets with the same axis in the
+    first rotation make up a cell, so a query's many buckets lie in few cells.
+    """
     x = _vectors(batch)
     x = x / np.abs(x).max(axis=1, keepdims=True)
     x /= np.sqrt((x ** 2).sum(axis=1, keepdims=True))
@@ -117,40 +122,43 @@ def _hashed(batch: pa.RecordBatch, bands: dict[int, Band], asks: bool) -> Iterat
                 turned.append(rotate(x, table * 64 + len(turned)))
             code = _buckets([t[rows, :n] for t, n in zip(turned, band.axes, strict=False)], len(rows),
                             band.probes if asks else 1)
-            yield np.repeat(rows, code.shape[1]), code.ravel() + ((place * TABLES + table) << 44)
+            code, number = code.ravel(), place * TABLES + table
+            inner = math.prod(2 * n for n in band.axes[1:])
+            yield np.repeat(rows, len(code) // len(rows)), code + (number << 44), code // inner + (number << 44)
 
 
 def _sizes(bands: dict[int, Band]):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                for _, bucket in _hashed(batch, bands, False):
+                for _, bucket, _ in _hashed(batch, bands, False):
                     yield pa.RecordBatch.from_arrays([pa.array(bucket)], ["bucket"])
 
     return run
 
 
-def _place(bands: dict[int, Band], large: dict[int, int], groups: int, asks: bool):
+def _place(bands: dict[int, Band], large: dict[int, int], shares: int, asks: bool):
     """Each vector once per group that it must go to, with its buckets there."""
     names, blocks = np.array(sorted(large), np.int64), np.array([large[k] for k in sorted(large)], np.int64)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(k, 1024) for b in batches for k in range(0, b.num_rows, 1024)):
-            row, bucket = (np.concatenate(part) for part in zip(*_hashed(batch, bands, asks), strict=True))
+            row, bucket, cell = (np.concatenate(part) for part in zip(*_hashed(batch, bands, asks), strict=True))
             count = np.ones(len(bucket), np.int64)
             if len(names):
                 at = np.minimum(np.searchsorted(names, bucket), len(names) - 1)
                 count = np.where(names[at] == bucket, blocks[at], 1)
             if asks:
                 first = np.repeat(np.cumsum(count) - count, count)
-                row, bucket = np.repeat(row, count), np.repeat(bucket, count)
+                row, bucket, cell = np.repeat(row, count), np.repeat(bucket, count), np.repeat(cell, count)
                 block = np.arange(len(row)) - first
             else:
                 ids = batch.column("id").to_numpy()[row].astype(np.uint64)
                 block = (columns.mix(ids) % count.astype(np.uint64)).astype(np.int64)
-            group = columns.mix(columns.mix(bucket.astype(np.uint64)) + block.astype(np.uint64)) % np.uint64(groups)
+            share = columns.mix(columns.mix(bucket.astype(np.uint64)) + block.astype(np.uint64)) % np.uint64(shares)
+            group = columns.mix(columns.mix(cell.astype(np.uint64)) + share).astype(np.int64)
             order = np.lexsort((bucket, group, row))
-            row, bucket, group = row[order], bucket[order], group[order].astype(np.int64)
+            row, bucket, group = row[order], bucket[order], group[order]
             fresh = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (group[1:] != group[:-1])))
             lists = pa.ListArray.from_arrays(pa.array(np.append(fresh, len(row)), pa.int32()), pa.array(bucket))
             source = pa.array(row[fresh])
@@ -198,10 +206,11 @@ def _search(queries: DataFrame, members: DataFrame, bands: dict[int, Band], coun
     total = sizes.agg(F.sum("count")).first()[0] or 0
     most = max(GROUP_ROWS // 4, total // MOST_LARGE)
     large = {row.bucket: -(-row[1] // most) for row in sizes.where(F.col("count") > most).collect()}
-    groups = -(-total // GROUP_ROWS) or 1
+    cells = sum(band.tables * 2 * band.axes[0] if band.axes else 1 for band in bands.values())
+    shares = -(-total // (GROUP_ROWS * cells)) or 1
     schema = "id long, vector array<double>, group long, buckets array<long>"
-    asked = queries.mapInArrow(_place(bands, large, groups, True), schema)
-    placed = members.mapInArrow(_place(bands, large, groups, False), schema)
+    asked = queries.mapInArrow(_place(bands, large, shares, True), schema)
+    placed = members.mapInArrow(_place(bands, large, shares, False), schema)
     found = (asked.groupBy("group").cogroup(placed.groupBy("group"))
              .applyInArrow(_compare(count), "query_id long, id long, score double"))
     ranked = found.groupBy("query_id", "id").agg(F.max("score").alias("score")).withColumn("rank", F.expr(
