@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from ledgerline.plans import inputs
 from ledgerline.session import output_root, scratch_dir
 from ledgerline.sinks import storage
-from ledgerline.sources.schemas import ORDER_LINES, REPORT_REQUESTS, REQUEST_DELIVERIES
-from ledgerline.sources.tables import table_path
-from ledgerline.streaming import order_revenue, routing, serve, source, state, stats, waits
+from ledgerline.sources.schemas import ORDER_LINES, REPORT_REQUESTS, REPORT_RUNS, REQUEST_DELIVERIES
+from ledgerline.sources.tables import read_table, table_path
+from ledgerline.streaming import order_revenue, routing, serve, source, stalls, state, stats, waits
 
 REQUEST_SCHEMA = "request_id bigint, body string, enqueued_at timestamp, content_type string"
 
@@ -119,6 +119,20 @@ def live_request_waits(spark: SparkSession, root: str) -> DataFrame:
     return waits.current(spark.read.schema(waits.SCHEMA).parquet(table), inputs.requests(spark, root))
 
 
+def report_type_stalls(spark: SparkSession, root: str) -> DataFrame:
+    """Every time a report type had waiting requests but published nothing for six hours.
+
+    The stored tables end at their newest time, so unserved requests wait until then.
+    """
+    table, checkpoint = _folders(spark, "report-stalls")
+    runs = source.table_stream(spark, table_path(root, "report_runs"), REPORT_RUNS)
+    state.run_available(stalls.follow(routing.routed(_classified(spark, root)), runs, table, checkpoint))
+    times = (read_table(spark, root, "report_requests", ["enqueued_at"]).toDF("at")
+             .union(read_table(spark, root, "report_runs", ["published_at"])))
+    now = times.agg(F.unix_micros(F.max("at"))).first()[0] or 0
+    return stalls.current(spark.read.schema(stalls.SCHEMA).parquet(table), now)
+
+
 # --- reference SQL (DuckDB dialect) for testing the queries above ---------------------------
 
 READ_REQUEST_STREAM_SQL = "SELECT request_id, body, enqueued_at, content_type FROM report_requests"
@@ -144,3 +158,19 @@ LIVE_REQUEST_WAITS_SQL = """
         SELECT 1 FROM request_deliveries d WHERE d.request_id = r.request_id
         AND d.delivered_at BETWEEN r.enqueued_at AND r.enqueued_at + INTERVAL 7 DAY)
 """
+
+# ``routed_requests`` holds the id and report type of every request that names a report.
+REPORT_TYPE_STALLS_SQL = """
+    WITH routed AS (
+        SELECT DISTINCT request_id, enqueued_at, report_type
+        FROM report_requests JOIN routed_requests USING (request_id)),
+    served AS (
+        SELECT *, (SELECT min(published_at) FROM report_runs p
+                   WHERE p.report_type = r.report_type AND published_at >= enqueued_at) AS published_at
+        FROM routed r),
+    latest AS (SELECT greatest((SELECT max(enqueued_at) FROM report_requests),
+                               (SELECT max(published_at) FROM report_runs)) AS latest_at)
+    SELECT report_type, min(enqueued_at) AS waiting_since, published_at, count(*) AS requests
+    FROM served, latest GROUP BY report_type, published_at, latest_at
+    HAVING coalesce(published_at, latest_at) - min(enqueued_at) >= INTERVAL 6 HOUR
+"""
