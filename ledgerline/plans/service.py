@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.numbering import number_rows
+from ledgerline.operators.numbering import number_rows, ordered
 from ledgerline.plans import inputs
 from ledgerline.plans.requests import classified_requests
 from ledgerline.sources.tables import read_table
@@ -110,6 +110,44 @@ def queue_depth_by_hour(spark: SparkSession, root: str) -> DataFrame:
         F.when(F.col("waiting") > 0, F.col("oldest")).alias("oldest_enqueued_at"))
 
 
+def serve_in_turn(requests: DataFrame) -> DataFrame:
+    """When one worker starts and ends each request, if it takes them in order of arrival.
+
+    ``requests`` have ``request_id``, ``arrives`` and ``takes`` in microseconds.  A request ends
+    after all work since the last pause: at the largest value, over it and those before it, of
+    arrival less the work done earlier, plus the work up to its own end.  So running sums and
+    maxima give all times.  They run within sorted partitions; only one row of each is carried over.
+    """
+    rows = ordered(requests, [F.col("arrives"), F.col("request_id")]).withColumn("part", F.spark_partition_id())
+    so_far = Window.partitionBy("part").orderBy("arrives", "request_id").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("work", F.sum("takes").over(so_far))
+    rows = rows.withColumn("free", F.max(F.col("arrives") - F.col("work") + F.col("takes")).over(so_far))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (rows.groupBy("part").agg(F.sum("takes").alias("all_work"), F.max("free").alias("all_free"))
+             .withColumn("work_before", F.coalesce(F.sum("all_work").over(earlier), F.lit(0))))
+    parts = parts.select("part", "work_before", F.max(F.col("all_free") - F.col("work_before")).over(earlier).alias("free_before"))
+    ends = F.greatest(F.col("free") - F.col("work_before"), "free_before") + F.col("work_before") + F.col("work")
+    # One row per partition, a number that the session fixes.
+    return rows.join(F.broadcast(parts), "part").withColumn("ends", ends).withColumn("starts", ends - F.col("takes"))
+
+
+def simulate_single_worker(spark: SparkSession, root: str) -> DataFrame:
+    """When each request would be served if one worker made every report anew, one at a time.
+
+    A report takes as long as the median of its published runs.
+    """
+    runs = read_table(spark, root, "report_runs", ["run_id", "report_type", "started_at", "published_at"])
+    took = runs.where("published_at >= started_at").select(
+        "report_type", F.col("run_id").alias("request_id"),
+        (F.unix_micros("published_at") - F.unix_micros("started_at")).alias("took"))
+    requests = (routing.routed(classified_requests(spark, root)).groupBy("request_id")
+                .agg(F.min("report_type").alias("report_type"), F.unix_micros(F.min("enqueued_at")).alias("arrives"))
+                .join(exact_percentiles(took, "took", {"takes": 50}), "report_type", "left")
+                .withColumn("takes", F.coalesce("takes", F.lit(0))))
+    return serve_in_turn(requests).select("request_id", "report_type", F.timestamp_micros("starts").alias("starts_at"),
+                                          F.timestamp_micros("ends").alias("ends_at"))
+
+
 # --- reference SQL (DuckDB dialect) for testing the queries above ---------------------------
 
 QUEUE_DEPTH_BY_HOUR_SQL = """

@@ -73,14 +73,22 @@ def exists(uri: str) -> bool:
     return fs.get_file_info(path).type != pafs.FileType.NotFound
 
 
-def list_files(uri: str) -> list[str]:
-    """Files directly inside folder ``uri``, sorted by name."""
+def _listed(uri: str, kind: pafs.FileType) -> list[str]:
     fs, path = resolve(uri)
     if fs.get_file_info(path).type != pafs.FileType.Directory:
         return []
     infos = fs.get_file_info(pafs.FileSelector(path, recursive=False))
-    names = sorted(i.base_name for i in infos if i.type == pafs.FileType.File)
-    return [join(uri, n) for n in names]
+    return [join(uri, n) for n in sorted(i.base_name for i in infos if i.type == kind)]
+
+
+def list_files(uri: str) -> list[str]:
+    """Files directly inside folder ``uri``, sorted by name."""
+    return _listed(uri, pafs.FileType.File)
+
+
+def list_folders(uri: str) -> list[str]:
+    """Folders directly inside folder ``uri``, sorted by name."""
+    return _listed(uri, pafs.FileType.Directory)
 
 
 def read_bytes(uri: str) -> bytes:

@@ -1,74 +1,33 @@
 """A stored table of revenue per order that follows the stream of order lines.
 
-Each micro-batch sums its own lines per order and adds that result to the table
-as a new folder; no state is kept between batches, and old lines are never read
-again.  A small pointer file names the folders that make up the table and the
-last batch in it.  It is replaced in one step, so a reader sees a batch whole or
-not at all, and a batch replayed after a crash is known by its number and adds
-nothing.  After ``MERGED_AFTER`` batches the folders are summed into one.  Merged
-folders stay until the table's owner removes them, since readers may still use them.
-
-One stream writes a table at a time.
+Spark's state store keeps the sums, so old lines are never read again.  Each micro-batch
+writes the orders that it changed, with their new sums, to a folder of its own; the
+newest row of an order counts.  A batch replayed after a crash starts from the state
+before it and writes its folder anew, so it adds nothing twice.  Readers take a batch
+only when its folder is complete.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions.money import discounted_price
 from ledgerline.sinks import storage
+from ledgerline.streaming import state
 
 SCHEMA = "order_id bigint, line_count bigint, revenue decimal(38,4)"
-MERGED_AFTER = 24
-
-
-def _pointer(table: str) -> dict:
-    """The last batch in the table and the folders that hold its rows."""
-    path = storage.join(table, "current.json")
-    if not storage.exists(path):
-        return {"batch": -1, "folders": []}
-    return json.loads(storage.read_bytes(path))
-
-
-def _summed(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("order_id").agg(
-        F.sum("line_count").alias("line_count"),
-        F.sum("revenue").cast("decimal(38,4)").alias("revenue"))
-
-
-def _rows(spark: SparkSession, table: str, folders: list[str]) -> DataFrame:
-    paths = [storage.join(table, f) for f in folders]
-    return spark.read.schema(SCHEMA).parquet(*paths)
-
-
-def add_lines(lines: DataFrame, table: str, batch_id: int) -> None:
-    """Add one micro-batch of order lines to the table, unless it is already in it."""
-    pointer = _pointer(table)
-    if batch_id <= pointer["batch"]:
-        return
-    added = lines.groupBy(F.col("l_orderkey").alias("order_id")).agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.sum(discounted_price()).cast("decimal(38,4)").alias("revenue"))
-    folders = pointer["folders"]
-    if len(folders) >= MERGED_AFTER:
-        added = _summed(_rows(lines.sparkSession, table, folders).unionByName(added))
-        folders = []
-    folder = f"rows-{batch_id}-{uuid.uuid4().hex}"
-    added.write.parquet(storage.join(table, folder))
-    new = {"batch": batch_id, "folders": [*folders, folder]}
-    storage.write_chunks(storage.join(table, "current.json"), [json.dumps(new).encode()])
 
 
 def maintain(lines: DataFrame, table: str, checkpoint: str,
              trigger: dict | None = None) -> StreamingQuery:
-    """Start adding the streamed ``lines`` to ``table``; progress goes to ``checkpoint``."""
-    return (lines.select("l_orderkey", "l_extendedprice", "l_discount").writeStream
-            .foreachBatch(lambda batch, batch_id: add_lines(batch, table, batch_id))
+    """Start adding the streamed ``lines`` to ``table``; sums and progress go to ``checkpoint``."""
+    sums = lines.groupBy(F.col("l_orderkey").alias("order_id")).agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.sum(discounted_price()).cast("decimal(38,4)").alias("revenue"))
+    return (sums.writeStream.outputMode("update")
+            .foreachBatch(lambda changed, batch_id: state.write_batch(changed, table, batch_id))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
@@ -79,7 +38,9 @@ def current(spark: SparkSession, table: str) -> DataFrame:
     Repeated lines count each time.  A null discount adds nothing to the
     revenue, which is null if the order has no other lines.
     """
-    folders = _pointer(table)["folders"]
+    folders = [f for f in storage.list_folders(table) if storage.exists(storage.join(f, "_SUCCESS"))]
     if not folders:
         return spark.createDataFrame([], SCHEMA)
-    return _summed(_rows(spark, table, folders))
+    rows = spark.read.schema(f"{SCHEMA}, batch_id bigint").option("basePath", table).parquet(*folders)
+    newest = F.max_by(F.struct("line_count", "revenue"), "batch_id").alias("newest")
+    return rows.groupBy("order_id").agg(newest).select("order_id", "newest.*")

@@ -5,7 +5,6 @@ from __future__ import annotations
 import collections
 import datetime as dt
 import math
-import tempfile
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +12,9 @@ import pytest
 from conftest import assert_same_rows, duck_for, scale_dir, spark_rows
 from ledgerline.functions.requests import with_decoded_request
 from ledgerline.plans import inputs, request_streams, requests, service
-from ledgerline.streaming import order_revenue, routing
+from ledgerline.sources.schemas import ORDER_LINES
+from ledgerline.sources.tables import read_table
+from ledgerline.streaming import order_revenue, routing, source, state
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -83,18 +84,20 @@ def test_body_that_closes_the_wrapping_array_is_malformed(spark):
     assert [r["malformed"] for r in with_decoded_request(rows).collect()] == [True] * 3
 
 
-def test_maintained_revenue_ignores_replays_and_order(spark):
+def test_maintained_revenue_ignores_replays_and_order(spark, tmp_path):
     root = scale_dir("sf0.001")
-    lines = inputs.lines(spark, root)
-    table = tempfile.mkdtemp(prefix="order-revenue-")
-    pieces = lines.randomSplit([1.0] * 4, seed=3)
-    kept, order_revenue.MERGED_AFTER = order_revenue.MERGED_AFTER, 2
-    try:
-        for batch, piece in enumerate(pieces):
-            order_revenue.add_lines(piece, table, batch)
-            order_revenue.add_lines(piece, table, batch)
-    finally:
-        order_revenue.MERGED_AFTER = kept
+    queue, table, checkpoint = (str(tmp_path / name) for name in ("lines", "table", "checkpoint"))
+    for batch, piece in enumerate(read_table(spark, root, "order_lines").randomSplit([1.0] * 3, seed=3)):
+        piece.coalesce(2).write.mode("append").parquet(queue)
+        for crashed in (True, False):
+            lines = source.table_stream(spark, queue, ORDER_LINES)
+            state.run_available(order_revenue.maintain(lines, table, checkpoint))
+            # Forget that the batch was committed, as a crash would: the second run replays it.
+            done = tmp_path / "checkpoint" / "commits" / str(batch)
+            if crashed:
+                done.unlink()
+                (done.parent / f".{batch}.crc").unlink(missing_ok=True)
+    (tmp_path / "table" / "batch_id=9").mkdir()  # a batch that is still being written
     assert_same_rows(order_revenue.current(spark, table), duck_for(root),
                      request_streams.MAINTAIN_ORDER_REVENUE_SQL)
     assert spark_rows(request_streams.maintain_order_revenue(spark, root)) == spark_rows(
