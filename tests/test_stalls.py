@@ -26,6 +26,24 @@ def test_stalls_equal_sql(spark):
     assert_same_rows(request_streams.report_type_stalls(spark, root), con, request_streams.REPORT_TYPE_STALLS_SQL)
 
 
+def test_any_session_can_follow(spark, tmp_path):
+    """The session's own state store may be Spark's default one, which has no timers."""
+    default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    kept = spark.conf.get(stalls.STATE_STORE)
+    spark.createDataFrame([(1, "csv", at(0))], REQUESTS).write.parquet(str(tmp_path / "requests"))
+    spark.createDataFrame([(0, 0, "csv", START, at(7))], REPORT_RUNS).write.parquet(str(tmp_path / "runs"))
+    spark.conf.set(stalls.STATE_STORE, default)
+    try:
+        state.run_available(stalls.follow(
+            spark.readStream.schema(REQUESTS).parquet(str(tmp_path / "requests")),
+            source.table_stream(spark, str(tmp_path / "runs"), REPORT_RUNS), str(tmp_path / "stalls"), str(tmp_path / "checkpoint")))
+        assert spark.conf.get(stalls.STATE_STORE) == default
+    finally:
+        spark.conf.set(stalls.STATE_STORE, kept)
+    found = stalls.current(spark.read.schema(stalls.SCHEMA).parquet(str(tmp_path / "stalls")), 0)
+    assert [tuple(row) for row in found.collect()] == [("csv", at(0), at(7), 1)]
+
+
 def test_late_rows_and_a_restart_change_nothing(spark, tmp_path):
     folders = {name: str(tmp_path / name) for name in ("requests", "runs", "stalls", "checkpoint")}
 
