@@ -16,6 +16,15 @@ ROWS_PER_FILE = 2_000_000
 KEY_RANGES = 80
 
 
+def _value_by_part(number: Column, cuts: list[int], values: list[int]) -> Column:
+    """The value for the part that ``number`` lies in: the first up to the first cut, and so on, also for null."""
+    if not cuts:
+        return F.lit(values[0])
+    middle = len(cuts) // 2
+    return (F.when(number > cuts[middle], _value_by_part(number, cuts[middle + 1:], values[middle + 1:]))
+            .otherwise(_value_by_part(number, cuts[:middle], values[:middle + 1])))
+
+
 def curve_place(rows: DataFrame, columns: list[str]) -> Column:
     """Where a row lies on a Z-order curve through the parts of ``columns``."""
     shares = [i / 2 ** CURVE_BITS for i in range(1, 2 ** CURVE_BITS)]
@@ -23,10 +32,10 @@ def curve_place(rows: DataFrame, columns: list[str]) -> Column:
     cuts = rows.agg(*[F.percentile_approx(number, shares).alias(c) for c, number in numbers.items()]).first()
     place = F.lit(0)
     for k, (name, number) in enumerate(numbers.items()):
-        known = F.array(*[F.lit(cut) for cut in cuts[name] or []]).cast("array<bigint>")
-        part = F.size(F.filter(known, lambda cut, number=number: cut < number))
-        for bit in range(CURVE_BITS):
-            place = place + F.shiftleft(F.shiftright(part, bit).bitwiseAND(F.lit(1)), bit * len(columns) + k)
+        # The bits of each part's number, with room for those of the other columns.
+        spread = [sum((part >> bit & 1) << (bit * len(columns) + k) for bit in range(CURVE_BITS))
+                  for part in range(2 ** CURVE_BITS)]
+        place = place + _value_by_part(number, cuts[name] or [], spread)
     return place
 
 

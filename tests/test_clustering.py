@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from conftest import duck_for, scale_dir
+from pyspark.sql import functions as F
 
 from ledgerline.plans import clustering
 from ledgerline.sources.tables import read_table
@@ -29,3 +30,16 @@ def test_stored_rows_are_unchanged(spark, tmp_path):
     stored = clustering.store_clustered(lines, ["l_shipdate", "l_orderkey"], str(tmp_path / "lines"), "l_linenumber")
     assert stored.count() == lines.count()
     assert stored.exceptAll(lines).isEmpty()
+
+
+def test_files_follow_both_columns_and_are_alike_in_size(spark, tmp_path):
+    rows = spark.range(50_000).selectExpr("date_add(date'2020-01-01', int(id % 1000)) as day", "id div 10 as number",
+                                          "id % 3 as line")
+    stored = clustering.store_clustered(rows, ["day", "number"], str(tmp_path / "rows"), "line")
+    files = stored.groupBy(F.input_file_name()).agg(
+        F.count("*").alias("n"), (F.max(F.unix_date("day")) - F.min(F.unix_date("day"))).alias("days"),
+        (F.max("number") - F.min("number")).alias("numbers")).collect()
+    assert len(files) > 200
+    assert max(f.n for f in files) < 50_000 / 50
+    assert sum(f.days for f in files) / len(files) < 1000 / 4
+    assert sum(f.numbers for f in files) / len(files) < 5000 / 4
