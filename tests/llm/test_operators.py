@@ -181,6 +181,15 @@ def test_loosely_written_personal_data_is_replaced(spark):
         904: loose[904], 905: loose[905]}
 
 
+def test_every_document_teaches_personal_data(spark):
+    # Made-up numbers, only in documents of the upper half by hash.
+    table = spark.range(42_000).selectExpr("id as doc_id", """if(pmod(xxhash64(id), 1048576) >= 524288,
+        concat('ring +1 (555) 010-', lpad(id % 10000, 4, '0'), ' now'), concat('part ', 1000003 * id, ' fits')) as text""")
+    loose = spark.createDataFrame([(1, "ring (555) 010-1234 now"), (2, "part 7654321 fits")], "doc_id long, text string")
+    got = find_personal_data(loose, fit_judge(table)).select("doc_id", redact().alias("text"))
+    assert dict(got.collect()) == {1: "ring [PHONE] now", 2: "part 7654321 fits"}
+
+
 def test_quality_keeps_prose_and_drops_marks(spark, docs):
     good = [(i, " ".join(words(i, 80)), "a") for i in range(100, 200)]
     poor = [(i, " ".join(w + "###" for w in words(i, 80)), "a") for i in range(200, 300)]
