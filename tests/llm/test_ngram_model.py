@@ -6,8 +6,11 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from ledgerline.llm import ngram_model
 from ledgerline.llm.ngram_model import score_documents
 
 SCHEMA = "doc_id long, text string, held_out boolean"
@@ -54,3 +57,10 @@ def test_a_new_word_pair_is_never_impossible(spark):
     """Every pair of the training texts occurs twice, and the held-out text has a new one."""
     rows = [(1, "a b", False), (2, "a b", False), (3, "b a", True)]
     assert all(math.isfinite(r.score) for r in score_documents(spark.createDataFrame(rows, SCHEMA)).collect())
+
+
+def test_hashes_travel_in_fewer_bytes():
+    keys = np.unique(np.random.default_rng(1).integers(0, 2**64, 1_000_000, np.uint64))
+    sent = ngram_model._packed_keys(keys)
+    assert (ngram_model._unpacked_keys(sent) == keys).all()
+    assert len(pa.compress(sent, "lz4_raw")) < 0.8 * keys.nbytes
