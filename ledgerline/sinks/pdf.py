@@ -36,7 +36,7 @@ from ledgerline.session import ship_package
 from ledgerline.sinks import storage
 
 FILE_DIGITS = 6
-PAGES_PER_BATCH = 500  # pages whose cells a reading task returns at a time
+PAGES_PER_BATCH = 500  # pages, or their cells, that a reading task returns at a time
 PAGE_WIDTH = 595.28
 PAGE_HEIGHT = 841.89
 
@@ -446,8 +446,11 @@ def text_items(content: bytes) -> list[tuple[float, float, float, float, str]]:
     return items
 
 
-def read_pages(data: bytes) -> Iterator[bytes]:
-    """Content streams of every page in page-tree order, via the xref table."""
+def stored_pages(data: bytes) -> Iterator[tuple[bytes, bool]]:
+    """Every page's content stream as stored, in page-tree order, and whether it is compressed.
+
+    Pages are found via the cross-reference table, whose offsets are checked.
+    """
     start = int(data[data.rindex(b"startxref") + 9:].split()[0])
     lines = data[start:].split(b"\n")
     if lines[0].strip() != b"xref":
@@ -473,8 +476,16 @@ def read_pages(data: bytes) -> Iterator[bytes]:
         body_start = data.index(b"stream\n", start) + len(b"stream\n")
         head = data[start:body_start]
         length = int(re.search(rb"/Length (\d+)", head).group(1))
-        raw = data[body_start:body_start + length]
-        yield zlib.decompress(raw) if b"/FlateDecode" in head else raw
+        yield data[body_start:body_start + length], b"/FlateDecode" in head
+
+
+def _plain(content: bytes, compressed: bool) -> bytes:
+    return zlib.decompress(content) if compressed else content
+
+
+def read_pages(data: bytes) -> Iterator[bytes]:
+    """Content streams of every page in page-tree order, via the xref table."""
+    return itertools.starmap(_plain, stored_pages(data))
 
 
 def table_cells(content: bytes, layout: Layout = DEFAULT_LAYOUT) -> list[tuple[str, ...]]:
@@ -490,61 +501,82 @@ def table_cells(content: bytes, layout: Layout = DEFAULT_LAYOUT) -> list[tuple[s
             for _top, cells in sorted(rows.items())]
 
 
+def _take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for volume_no, path in zip(batch.column("volume_no").to_pylist(),
+                                   batch.column("path").to_pylist()):
+            pages = enumerate(stored_pages(storage.read_bytes(path)), start=1)
+            while some := list(itertools.islice(pages, PAGES_PER_BATCH)):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([volume_no] * len(some), pa.int32()),
+                     pa.array([page for page, _ in some], pa.int32()),
+                     pa.array([content for _, (content, _) in some], pa.binary()),
+                     pa.array([compressed for _, (_, compressed) in some])],
+                    names=["volume_no", "page_in_volume", "content", "compressed"])
+
+
+def _spread_pages(spark: SparkSession, files: list[tuple[int, str]]) -> DataFrame:
+    """The stored pages of each ``(volume_no, path)``, dealt to all cores.
+
+    One task per document finds its pages; it neither unpacks nor reads them.
+    """
+    ship_package(spark)
+    listing = spark.createDataFrame(files, "volume_no int, path string")
+    return (listing.repartition(max(1, len(files)), "volume_no")
+            .mapInArrow(_take_apart, "volume_no int, page_in_volume int, content binary, compressed boolean")
+            .repartition(spark.sparkContext.defaultParallelism, "volume_no", "page_in_volume"))
+
+
+def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, int, bytes]]]:
+    """``(volume_no, page_in_volume, content)`` of some pages at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, PAGES_PER_BATCH):
+            columns = [column.to_pylist() for column in batch.slice(start, PAGES_PER_BATCH).columns]
+            yield [(volume_no, page, _plain(content, compressed))
+                   for volume_no, page, content, compressed in zip(*columns)]
+
+
 def _reader(layout: Layout):
     schema = pa.schema([("volume_no", pa.int32()), ("page_in_volume", pa.int32()),
                         ("line_no", pa.int32())]
                        + [(f"c{i}", pa.string()) for i in range(len(layout.headings))])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for volume_no, path in zip(batch.column("volume_no").to_pylist(),
-                                       batch.column("path").to_pylist()):
-                pages = enumerate(read_pages(storage.read_bytes(path)), start=1)
-                while some := list(itertools.islice(pages, PAGES_PER_BATCH)):
-                    rows = [(volume_no, page, line, *cells) for page, content in some
-                            for line, cells in enumerate(table_cells(content, layout), start=1)]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([r[i] for r in rows], type=f.type)
-                         for i, f in enumerate(schema)], schema=schema)
+        for some in _contents(batches):
+            rows = [(volume_no, page, line, *cells) for volume_no, page, content in some
+                    for line, cells in enumerate(table_cells(content, layout), start=1)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([r[i] for r in rows], type=f.type)
+                 for i, f in enumerate(schema)], schema=schema)
 
     return read
 
 
 def read_documents(spark: SparkSession, files: list[tuple[int, str]],
                    layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
-    """Table cells of each ``(volume_no, path)``, one task per document.
+    """Table cells of each ``(volume_no, path)``, read in parallel within documents too.
 
     Output: ``volume_no``, ``page_in_volume``, ``line_no`` and ``c0..`` per
     column, read through the cross-reference table and page tree.
     """
-    ship_package(spark)
     ddl = ", ".join(["volume_no int", "page_in_volume int", "line_no int"]
                     + [f"c{i} string" for i in range(len(layout.headings))])
-    listing = spark.createDataFrame(files, "volume_no int, path string")
-    listing = listing.repartition(max(1, len(files)), "volume_no")
-    return listing.mapInArrow(_reader(layout), ddl)
+    return _spread_pages(spark, files).mapInArrow(_reader(layout), ddl)
 
 
 def layout_items(spark: SparkSession, files: list[tuple[int, str]]) -> DataFrame:
     """Every drawn text of each document: page, size, gray, position and text."""
-    ship_package(spark)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for volume_no, path in zip(batch.column("volume_no").to_pylist(),
-                                       batch.column("path").to_pylist()):
-                rows = []
-                for page_index, content in enumerate(read_pages(storage.read_bytes(path)), 1):
-                    rows += [(volume_no, page_index, *item) for item in text_items(content)]
-                names = ["volume_no", "page_in_volume", "font_size", "gray", "x", "top", "text"]
-                yield pa.RecordBatch.from_pydict(
-                    {n: [r[i] for r in rows] for i, n in enumerate(names)},
-                    schema=pa.schema([("volume_no", pa.int32()), ("page_in_volume", pa.int32()),
-                                      ("font_size", pa.float64()), ("gray", pa.float64()),
-                                      ("x", pa.float64()), ("top", pa.float64()),
-                                      ("text", pa.string())]))
-
-    listing = spark.createDataFrame(files, "volume_no int, path string")
-    listing = listing.repartition(max(1, len(files)), "volume_no")
-    return listing.mapInArrow(read, "volume_no int, page_in_volume int, font_size double, "
-                                    "gray double, x double, top double, text string")
+        for some in _contents(batches):
+            rows = [(volume_no, page, *item) for volume_no, page, content in some for item in text_items(content)]
+            names = ["volume_no", "page_in_volume", "font_size", "gray", "x", "top", "text"]
+            yield pa.RecordBatch.from_pydict(
+                {n: [r[i] for r in rows] for i, n in enumerate(names)},
+                schema=pa.schema([("volume_no", pa.int32()), ("page_in_volume", pa.int32()),
+                                  ("font_size", pa.float64()), ("gray", pa.float64()),
+                                  ("x", pa.float64()), ("top", pa.float64()),
+                                  ("text", pa.string())]))
+
+    return _spread_pages(spark, files).mapInArrow(read, "volume_no int, page_in_volume int, font_size double, "
+                                                        "gray double, x double, top double, text string")

@@ -108,6 +108,18 @@ def test_revenue_document_round_trip(spark, out_root, scale):
         assert texts[-1] == pdf.DEFAULT_LAYOUT.footer
 
 
+def test_many_tasks_read_one_document(spark):
+    scratch = tempfile.mkdtemp(prefix="ledgerline-pdf-")
+    rows = spark.range(600).selectExpr("int(1 + id div 3) as page_no", "int(1 + id % 3) as line_no", "string(id) as order_id",
+                                       "'1995-01-02' as order_date", "'7.5' as revenue")
+    target = os.path.join(scratch, "long.pdf")
+    pdf.write_documents(rows, ["order_id", "order_date", "revenue"], target, os.path.join(scratch, "work"), None)
+    back = pdf.read_documents(spark, [(1, target)])
+    assert {tuple(r) for r in back.drop("volume_no").collect()} == {tuple(r) for r in rows.collect()}
+    for read in (back, pdf.layout_items(spark, [(1, target)])):
+        assert read.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_empty_document_has_one_page_with_headings(spark):
     scratch = tempfile.mkdtemp(prefix="ledgerline-pdf-")
     empty = spark.createDataFrame([], "page_no int, line_no int, order_id string, "
