@@ -190,6 +190,15 @@ def test_every_document_teaches_personal_data(spark):
     assert dict(got.collect()) == {1: "ring [PHONE] now", 2: "part 7654321 fits"}
 
 
+def test_both_halves_of_the_documents_teach_personal_data(spark):
+    # Made-up addresses everywhere, and made-up numbers only in the half with odd hashes.
+    table = spark.range(4_000).selectExpr("id as doc_id", """concat('write to user', id, '@host', id % 7, '.example, part ',
+        1000003 * id, if(pmod(xxhash64(id, 1), 2) = 1, concat(' or ring +1 (555) 010-', lpad(id, 4, '0')), ''), ' now') as text""")
+    loose = spark.createDataFrame([(1, "or ring 555-010-1234 now"), (2, "part 7654321 now")], "doc_id long, text string")
+    got = find_personal_data(loose, fit_judge(table)).select("doc_id", redact().alias("text"))
+    assert dict(got.collect()) == {1: "or ring [PHONE] now", 2: "part 7654321 now"}
+
+
 def test_quality_keeps_prose_and_drops_marks(spark, docs):
     good = [(i, " ".join(words(i, 80)), "a") for i in range(100, 200)]
     poor = [(i, " ".join(w + "###" for w in words(i, 80)), "a") for i in range(200, 300)]
