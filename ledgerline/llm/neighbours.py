Seek a vector's largest component once, not once per component

Symptom: op1_nearest_embeddings spends much JVM time storing its cleaned vectors, a step that does little work.
Evidence: The length's expression held the search for the largest component inside its sum, so it ran once per component and cost grew with the square of the vector's width. In a run on 51,282 vectors that stage took 10 s of task time, 9 s of it JVM CPU.
Fix: The largest component gets a column of its own before the sum. Lengths and bands stay the same.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 396 -> 309 s, shuffle 1.01 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.21 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 310 -> 277 MB; at 6 GB of input CPU 4733 -> 2125 s, shuffle 13.80 -> 9.72 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.06 GB, longest task 42 -> 22 s, peak JVM execution memory of a task 516 -> 482 MB; with hot keys, at 0.6 GB of input CPU 387 -> 287 s, shuffle 0.82 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.17 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 273 -> 239 MB.

@@ -200,6 +200,16 @@ def _compare(count: int):
     return run
 
 
+def in_bands(vectors: DataFrame) -> DataFrame:
+    """Adds ``band``, the band of each vector's length.
+
+    The largest component has a column of its own: within the sum it would be sought once per component.
+    """
+    length = F.log("largest") + F.log(F.aggregate("vector", F.lit(0.0), lambda a, x: a + (x / F.col("largest")) ** 2)) / 2
+    return (vectors.withColumn("largest", F.array_max(F.transform("vector", F.abs)))
+            .withColumn("band", F.round(length / float(np.log(BAND))).cast("int")).drop("largest"))
+
+
 def _search(queries: DataFrame, members: DataFrame, bands: dict[int, Band], count: int) -> DataFrame:
     """The ``count`` nearest members of each query among those in its buckets."""
     sizes = members.mapInArrow(_sizes(bands), "bucket long").groupBy("bucket").count()
@@ -237,10 +247,8 @@ def nearest_vectors(vectors: DataFrame, is_query: str, count: int = 20, id_colum
                             F.expr(is_query).alias("asks")).where(
         "id is not null and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) "
         "and exists(vector, x -> x <> 0)")
-    largest = F.array_max(F.transform("vector", F.abs))
-    length = F.log(largest) + F.log(F.aggregate("vector", F.lit(0.0), lambda a, x: a + (x / largest) ** 2)) / 2
     usable = usable.groupBy("id").agg(F.min("vector").alias("vector"), F.first("asks").alias("asks"))
-    usable = scratch.store(usable.withColumn("band", F.round(length / float(np.log(BAND))).cast("int")), "vectors")
+    usable = scratch.store(in_bands(usable), "vectors")
     size = usable.groupBy(F.size("vector").alias("n")).agg(F.count("*").alias("rows")).orderBy(F.desc("rows"), "n").first()
     if size is None:
         return vectors.sparkSession.createDataFrame([], f"query_id long, rank int, {id_column} long, score double")

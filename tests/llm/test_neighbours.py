@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from ledgerline.llm.neighbours import nearest_vectors, plan_band
+from ledgerline.llm.neighbours import in_bands, nearest_vectors, plan_band
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -67,3 +67,12 @@ def test_the_share_of_probed_buckets_shrinks_with_the_table():
         shares.append(band.tables * band.probes / np.prod([2.0 * n for n in band.axes]))
     assert shares == sorted(shares, reverse=True)
     assert shares[0] < 1 and shares[-1] < shares[0] / 10
+
+
+def test_a_band_takes_one_search_for_the_largest_component(spark, tmp_path):
+    vectors = [[3.0, -4.0], [1e200, 1e200], [-1e-200, 0.0], [1.0, 0.0]]
+    spark.createDataFrame([(v,) for v in vectors], "vector array<double>").write.parquet(f"{tmp_path}/vectors")
+    found = in_bands(spark.read.parquet(f"{tmp_path}/vectors"))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("array_max") == 1
+    assert {tuple(r.vector): r.band for r in found.collect()} == {
+        tuple(v): round(np.log(np.hypot(*v)) / np.log(1.25)) for v in vectors}
