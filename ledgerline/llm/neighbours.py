Find the likeliest buckets without sorting all of them

Symptom: op1_nearest_embeddings spends much Python time on working out which bucket a vector lies in.
Evidence: Each vector's axes were sorted in full where only the nearest one was needed, and for queries all combinations of axes were sorted to keep the first few. In a run on 51,282 vectors, each of the two passes that count buckets took 9 to 10 s of task time.
Fix: A stored vector takes its nearest axis by a plain maximum. A query sorts only combinations that can be among those it probes. Rotations work on whole columns. The buckets are the same, also where axes are equally near.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 396 -> 309 s, shuffle 1.01 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.21 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 310 -> 277 MB; at 6 GB of input CPU 4733 -> 2125 s, shuffle 13.80 -> 9.72 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.06 GB, longest task 42 -> 22 s, peak JVM execution memory of a task 516 -> 482 MB; with hot keys, at 0.6 GB of input CPU 387 -> 287 s, shuffle 0.82 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.17 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 273 -> 239 MB.

@@ -41,12 +41,11 @@ MOST_LARGE = 10_000
 
 
 def _hadamard(x: np.ndarray) -> np.ndarray:
-    """The fast Walsh-Hadamard transform of each row."""
-    width, step = x.shape[1], 1
-    while step < width:
-        pairs = x.reshape(len(x), -1, 2, step)
-        x = np.concatenate([pairs[:, :, :1] + pairs[:, :, 1:], pairs[:, :, :1] - pairs[:, :, 1:]], axis=2)
-        x = x.reshape(len(x), width)
+    """The fast Walsh-Hadamard transform of each column."""
+    step = 1
+    while step < len(x):
+        pairs = x.reshape(-1, 2, step, x.shape[1])
+        x = np.concatenate([pairs[:, :1] + pairs[:, 1:], pairs[:, :1] - pairs[:, 1:]], axis=1).reshape(x.shape)
         step *= 2
     return x
 
@@ -54,11 +53,11 @@ def _hadamard(x: np.ndarray) -> np.ndarray:
 def rotate(x: np.ndarray, table: int) -> np.ndarray:
     """The pseudo-rotation of one table: three rounds of random signs and a transform."""
     width = 1 << max(x.shape[1] - 1, 0).bit_length()
-    x = np.pad(x, ((0, 0), (0, width - x.shape[1])))
+    x = np.pad(x, ((0, 0), (0, width - x.shape[1]))).T
     for k in range(3):
         seeds = columns.mix(np.arange(width, dtype=np.uint64) + np.uint64((table * 3 + k) << 32))
-        x = _hadamard(x * np.where(seeds & np.uint64(1), 1.0, -1.0)) / np.sqrt(width)
-    return x
+        x = _hadamard(x * np.where(seeds & np.uint64(1), 1.0, -1.0)[:, None]) / np.sqrt(width)
+    return np.ascontiguousarray(x.T)
 
 
 class Band(NamedTuple):
@@ -89,10 +88,13 @@ def _buckets(turned: list[np.ndarray], rows: int, probes: int) -> np.ndarray:
     code, behind = np.zeros((rows, 1), np.int64), np.zeros((rows, 1))
     for x in turned:
         signed = np.concatenate([x, -x], axis=1)
-        order = np.argsort(-signed, axis=1, kind="stable")[:, :probes]
+        order = (signed.argmax(axis=1)[:, None] if probes == 1 else
+                 np.argsort(-signed, axis=1, kind="stable")[:, :probes])
         value = np.take_along_axis(signed, order, axis=1)
-        behind = (behind[:, :, None] + ((value[:, :1] - value) ** 2)[:, None]).reshape(rows, -1)
-        code = (code[:, :, None] * signed.shape[1] + order[:, None]).reshape(rows, -1)
+        # Both lists have the likeliest first, so the i-th of one with the j-th of the other is the (i * j)-th at best.
+        i, j = np.nonzero(np.outer(np.arange(1, code.shape[1] + 1), np.arange(1, order.shape[1] + 1)) <= probes)
+        behind = behind[:, i] + ((value[:, :1] - value) ** 2)[:, j]
+        code = code[:, i] * signed.shape[1] + order[:, j]
         best = np.argsort(behind, axis=1, kind="stable")[:, :probes]
         code, behind = np.take_along_axis(code, best, axis=1), np.take_along_axis(behind, best, axis=1)
     return code

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from ledgerline.llm import neighbours
 from ledgerline.llm.neighbours import in_bands, nearest_vectors, plan_band
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -76,3 +77,23 @@ def test_a_band_takes_one_search_for_the_largest_component(spark, tmp_path):
     assert found._jdf.queryExecution().optimizedPlan().toString().count("array_max") == 1
     assert {tuple(r.vector): r.band for r in found.collect()} == {
         tuple(v): round(np.log(np.hypot(*v)) / np.log(1.25)) for v in vectors}
+
+
+@pytest.mark.parametrize("axes, probes", [((), 1), ((16,), 1), ((16, 8), 1), ((16, 8), 5), ((16, 8, 4), 40), ((4, 2), 99)])
+def test_likeliest_buckets_equal_a_sort_of_all(monkeypatch, axes, probes):
+    """Whole numbers give many ties, of which the first bucket counts as likelier."""
+    turned = [np.random.default_rng(k).integers(-3, 4, size=(60, n)).astype(float) for k, n in enumerate(axes)]
+    code, behind = np.zeros((60, 1), int), np.zeros((60, 1))
+    for x in turned:
+        signed = np.concatenate([x, -x], axis=1)
+        order = np.argsort(-signed, axis=1, kind="stable")
+        gaps = (signed.max(axis=1, keepdims=True) - np.take_along_axis(signed, order, axis=1)) ** 2
+        behind = (behind[:, :, None] + gaps[:, None]).reshape(60, -1)
+        code = (code[:, :, None] * signed.shape[1] + order[:, None]).reshape(60, -1)
+        best = np.argsort(behind, axis=1, kind="stable")
+        code, behind = np.take_along_axis(code, best, axis=1), np.take_along_axis(behind, best, axis=1)
+    sizes, sort = [], np.argsort
+    monkeypatch.setattr(np, "argsort", lambda a, **how: sizes.append(a.shape[1]) or sort(a, **how))
+    assert np.array_equal(neighbours._buckets(turned, 60, probes), code[:, :probes])
+    # Only buckets that can be among the likeliest are put in order, not all combinations of axes.
+    assert max(sizes, default=0) <= max(32, 4 * probes)
