Count the vectors of each bucket in one pass

Symptom: op1_nearest_embeddings reads and hashes all stored vectors twice before the search starts.
Evidence: One job added up the sizes of all buckets, the next listed the large ones, and each hashed every vector anew. In a run on 51,282 vectors both passes took 7 s of task time.
Fix: The total follows from the number of vectors in each length band, which is known by then, so only the list of large buckets needs a pass. It hashes 1,024 rows at a time, as the next step did already.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 396 -> 309 s, shuffle 1.01 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.21 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 310 -> 277 MB; at 6 GB of input CPU 4733 -> 2125 s, shuffle 13.80 -> 9.72 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.06 GB, longest task 42 -> 22 s, peak JVM execution memory of a task 516 -> 482 MB; with hot keys, at 0.6 GB of input CPU 387 -> 287 s, shuffle 0.82 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.17 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 273 -> 239 MB.

@@ -100,6 +100,11 @@ def _buckets(turned: list[np.ndarray], rows: int, probes: int) -> np.ndarray:
     return code
 
 
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of rows so short that their rotations stay in the processor's cache."""
+    return (batch.slice(k, 1024) for batch in batches for k in range(0, batch.num_rows, 1024))
+
+
 def _vectors(batch: pa.RecordBatch) -> np.ndarray:
     return np.asarray(batch.column("vector").flatten(), float).reshape(batch.num_rows, -1)
 
@@ -131,10 +136,9 @@ def _hashed(batch: pa.RecordBatch, bands: dict[int, Band], asks: bool) -> Iterat
 
 def _sizes(bands: dict[int, Band]):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                for _, bucket, _ in _hashed(batch, bands, False):
-                    yield pa.RecordBatch.from_arrays([pa.array(bucket)], ["bucket"])
+        for batch in _slices(batches):
+            for _, bucket, _ in _hashed(batch, bands, False):
+                yield pa.RecordBatch.from_arrays([pa.array(bucket)], ["bucket"])
 
     return run
 
@@ -144,7 +148,7 @@ def _place(bands: dict[int, Band], large: dict[int, int], shares: int, asks: boo
     names, blocks = np.array(sorted(large), np.int64), np.array([large[k] for k in sorted(large)], np.int64)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(k, 1024) for b in batches for k in range(0, b.num_rows, 1024)):
+        for batch in _slices(batches):
             row, bucket, cell = (np.concatenate(part) for part in zip(*_hashed(batch, bands, asks), strict=True))
             count = np.ones(len(bucket), np.int64)
             if len(names):
@@ -212,11 +216,14 @@ def in_bands(vectors: DataFrame) -> DataFrame:
             .withColumn("band", F.round(length / float(np.log(BAND))).cast("int")).drop("largest"))
 
 
-def _search(queries: DataFrame, members: DataFrame, bands: dict[int, Band], count: int) -> DataFrame:
-    """The ``count`` nearest members of each query among those in its buckets."""
-    sizes = members.mapInArrow(_sizes(bands), "bucket long").groupBy("bucket").count()
-    total = sizes.agg(F.sum("count")).first()[0] or 0
+def _search(queries: DataFrame, members: DataFrame, bands: dict[int, Band], rows: dict[int, int], count: int) -> DataFrame:
+    """The ``count`` nearest members of each query among those in its buckets.
+
+    ``rows`` has the number of members in each band.
+    """
+    total = sum(band.tables * rows[name] for name, band in bands.items())
     most = max(GROUP_ROWS // 4, total // MOST_LARGE)
+    sizes = members.mapInArrow(_sizes(bands), "bucket long").groupBy("bucket").count()
     large = {row.bucket: -(-row[1] // most) for row in sizes.where(F.col("count") > most).collect()}
     cells = sum(band.tables * 2 * band.axes[0] if band.axes else 1 for band in bands.values())
     shares = -(-total // (GROUP_ROWS * cells)) or 1
@@ -261,12 +268,13 @@ def nearest_vectors(vectors: DataFrame, is_query: str, count: int = 20, id_colum
     members = scratch.store(
         spread.groupBy("vector", "band").agg(F.expr(f"slice(array_sort(flatten(collect_list(ids))), 1, {count + 1})")
                                              .alias("ids")).select(F.explode("ids").alias("id"), "vector", "band"), "members")
-    bands = {row.band: plan_band(row[1], size.n) for row in members.groupBy("band").count().collect()}
+    rows = {row.band: row[1] for row in members.groupBy("band").count().collect()}
+    bands = {name: plan_band(n, size.n) for name, n in rows.items()}
     queries = usable.where("asks").select("id", "vector")
-    found = scratch.store(_search(queries, members, bands, count), "found")
+    found = scratch.store(_search(queries, members, bands, rows, count), "found")
     full = found.groupBy("query_id").count().where(F.col("count") >= min(count, size.rows - 1))
     short = queries.join(full, queries["id"] == full["query_id"], "left_anti")
     if size.rows > 1 and any(band.axes for band in bands.values()) and not short.isEmpty():
-        everything = _search(short, members, dict.fromkeys(bands, Band(1, (), 1)), count)
+        everything = _search(short, members, dict.fromkeys(bands, Band(1, (), 1)), rows, count)
         found = found.join(full, "query_id", "left_semi").unionByName(everything)
     return found.select("query_id", "rank", F.col("id").alias(id_column), "score")

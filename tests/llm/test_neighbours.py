@@ -97,3 +97,12 @@ def test_likeliest_buckets_equal_a_sort_of_all(monkeypatch, axes, probes):
     assert np.array_equal(neighbours._buckets(turned, 60, probes), code[:, :probes])
     # Only buckets that can be among the likeliest are put in order, not all combinations of axes.
     assert max(sizes, default=0) <= max(32, 4 * probes)
+
+
+def test_buckets_are_counted_in_one_pass(spark, monkeypatch):
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(5).normal(size=(1100, 8)))]
+    vectors = spark.createDataFrame(rows, SCHEMA)
+    gathered, collect = [], type(vectors).collect
+    monkeypatch.setattr(type(vectors), "collect", lambda df: gathered.append(df.columns) or collect(df))
+    nearest_vectors(vectors, "vec_id = 0")
+    assert gathered == [["n", "rows"], ["band", "count"], ["bucket", "count"]]
