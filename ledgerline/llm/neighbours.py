Drop pairs that cannot be among the nearest before the shuffle

Symptom: op1_nearest_embeddings writes far more pairs to the shuffle than it returns.
Evidence: Copies of a pair were merged over the whole cluster before pairs were ranked. In a run on 51,282 vectors, 10.9 million pairs (183 MB) were shuffled for 51,300 result rows, and the next stage spent 9 s of JVM CPU on reading and merging them.
Fix: Pairs are ranked first. Copies of a pair have the same score, so they share a dense rank, and each task keeps only the best of each query. Copies are removed after the shuffle.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 396 -> 309 s, shuffle 1.01 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.21 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 310 -> 277 MB; at 6 GB of input CPU 4733 -> 2125 s, shuffle 13.80 -> 9.72 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.06 GB, longest task 42 -> 22 s, peak JVM execution memory of a task 516 -> 482 MB; with hot keys, at 0.6 GB of input CPU 387 -> 287 s, shuffle 0.82 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.17 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 273 -> 239 MB.

@@ -216,6 +216,16 @@ def in_bands(vectors: DataFrame) -> DataFrame:
             .withColumn("band", F.round(length / float(np.log(BAND))).cast("int")).drop("largest"))
 
 
+def best_pairs(found: DataFrame, count: int) -> DataFrame:
+    """The ``count`` best pairs of each query, once each, with their rank.
+
+    A pair found in several groups has the same score in each, so its copies share a rank.  That lets
+    every task drop the pairs that can't be among the best before the shuffle.
+    """
+    ranked = found.withColumn("rank", F.expr("dense_rank() over (partition by query_id order by score desc, id)"))
+    return ranked.where(f"rank <= {count}").distinct()
+
+
 def _search(queries: DataFrame, members: DataFrame, bands: dict[int, Band], rows: dict[int, int], count: int) -> DataFrame:
     """The ``count`` nearest members of each query among those in its buckets.
 
@@ -232,9 +242,7 @@ def _search(queries: DataFrame, members: DataFrame, bands: dict[int, Band], rows
     placed = members.mapInArrow(_place(bands, large, shares, False), schema)
     found = (asked.groupBy("group").cogroup(placed.groupBy("group"))
              .applyInArrow(_compare(count), "query_id long, id long, score double"))
-    ranked = found.groupBy("query_id", "id").agg(F.max("score").alias("score")).withColumn("rank", F.expr(
-        "row_number() over (partition by query_id order by score desc, id)"))
-    return ranked.where(f"rank <= {count}")
+    return best_pairs(found, count)
 
 
 def nearest_vectors(vectors: DataFrame, is_query: str, count: int = 20, id_column: str = "vec_id",

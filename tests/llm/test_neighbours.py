@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from ledgerline.llm import neighbours
-from ledgerline.llm.neighbours import in_bands, nearest_vectors, plan_band
+from ledgerline.llm.neighbours import best_pairs, in_bands, nearest_vectors, plan_band
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -106,3 +106,14 @@ def test_buckets_are_counted_in_one_pass(spark, monkeypatch):
     monkeypatch.setattr(type(vectors), "collect", lambda df: gathered.append(df.columns) or collect(df))
     nearest_vectors(vectors, "vec_id = 0")
     assert gathered == [["n", "rows"], ["band", "count"], ["bucket", "count"]]
+
+
+def test_pairs_are_dropped_before_the_shuffle_and_copies_count_once(spark):
+    rows = [(q, i, float(i // 2)) for q in (1, 2) for i in range(9)] * 3 + [(3, 5, 1.0)]
+    best = best_pairs(spark.createDataFrame(rows, "query_id long, id long, score double"), 4)
+    plan = best._jdf.queryExecution().sparkPlan().toString()
+    assert "Partial" in plan and "Final" in plan
+    assert best._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    first = [(8, 4.0), (6, 3.0), (7, 3.0), (4, 2.0)]
+    assert sorted((r.query_id, r["rank"], r.id, r.score) for r in best.collect()) == [
+        *((q, k, *pair) for q in (1, 2) for k, pair in enumerate(first, 1)), (3, 1, 5, 1.0)]
