Keep an order's lines together while counting copies

Symptom: explain_unreported_revenue shuffles almost as many bytes as it reads.
Evidence: Lines were dealt by a hash of order and line number, which scattered each order over all tasks. In a run on 0.10 GB, 1.96 million lines took 47 MB in the shuffle, and their sums per order, 1.29 million rows for 449,000 orders, another 24 MB.
Fix: Lines are dealt by range of order and line number, so each order leaves its task as one row and a bulk order is spread over several tasks. A window then marks the first copy of each line. No table is broadcast by hint.
Effect: at 1 GB of input CPU 270 -> 270 s, shuffle 0.88 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.27 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 503 -> 252 MB; at 6 GB of input CPU 884 -> 690 s, shuffle 5.48 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 1.61 GB, longest task 9 -> 17 s, peak JVM execution memory of a task 738 -> 940 MB; with hot keys, at 1 GB of input CPU 351 -> 265 s, shuffle 0.87 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.27 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 503 -> 252 MB.

@@ -19,13 +19,14 @@ def explain_unreported_revenue(spark: SparkSession, root: str, segment: str = "B
     they are joined, so neither a bulk order nor a customer with many orders makes a join uneven.
     """
     lines = inputs.lines(spark, root, ["l_orderkey", "l_linenumber", "l_extendedprice", "l_discount"])
+    # Dealt by range, an order's lines lie side by side and leave their task as one row; a bulk order takes several tasks.
+    lines = lines.repartitionByRange("l_orderkey", "l_linenumber").withColumn("price", discounted_price())
     # Copies of a line are equal: the first one is reported, the others count twice.
-    per_line = lines.groupBy("l_orderkey", "l_linenumber").agg(
-        F.count(F.lit(1)).alias("n"), F.max(discounted_price()).alias("once"), F.sum(discounted_price()).alias("price"))
-    per_order = per_line.groupBy("l_orderkey").agg(
-        F.count(F.lit(1)).alias("first_lines"), F.sum("once").alias("first_revenue"),
-        F.sum(F.col("n") - 1).alias("more_lines"),
-        F.sum(F.when(F.col("n") > 1, F.col("price") - F.col("once"))).alias("more_revenue"))
+    copies = Window.partitionBy("l_orderkey", "l_linenumber").orderBy(F.desc("price"))
+    first = F.col("copy") == 1
+    per_order = lines.withColumn("copy", F.row_number().over(copies)).groupBy("l_orderkey").agg(
+        F.count_if(first).alias("first_lines"), F.sum(F.when(first, F.col("price"))).alias("first_revenue"),
+        F.count_if(~first).alias("more_lines"), F.sum(F.when(~first, F.col("price"))).alias("more_revenue"))
     orders = inputs.orders(spark, root, ["o_orderkey", "o_custkey"])
     sums = ["first_lines", "first_revenue", "more_lines", "more_revenue"]
     per_customer = (per_order.join(orders, F.col("l_orderkey") == F.col("o_orderkey"), "left")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from decimal import Decimal
 
 import pytest
 
@@ -22,6 +23,29 @@ def test_causes_equal_sql(spark, scale, query, sql):
     assert_same_rows(query(spark, root), duck_for(root), sql)
 
 
+def test_an_orders_lines_are_summed_before_they_are_shuffled_again(spark):
+    plan = causes.explain_unreported_revenue(spark, scale_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning(l_orderkey" in plan
+    # No hash of the line number, which would scatter an order over all tasks.
+    assert not [x for x in plan.splitlines() if "hashpartitioning(l_orderkey" in x and "l_linenumber" in x]
+
+
+def test_copies_nulls_and_unknown_keys_have_their_own_reasons(spark, tmp_path):
+    tables = {
+        "order_lines": ("l_orderkey long, l_linenumber int, l_extendedprice decimal(15,2), l_discount decimal(15,2)", [
+            *[(1, k, Decimal(10), Decimal("0.10")) for k in range(1, 400)], *[(1, 7, Decimal(10), Decimal("0.10"))] * 3,
+            (2, 1, Decimal(5), None), (2, 1, Decimal(5), None), (3, 1, Decimal(8), Decimal(0)), (4, 1, Decimal(8), Decimal(0)),
+            (4, 1, Decimal(8), Decimal(0)), (9, 1, Decimal(1), Decimal(0))]),
+        "purchase_orders": ("o_orderkey long, o_custkey long", [(1, 1), (2, 2), (3, None), (4, 8), (5, 1)]),
+        "buyers": ("c_custkey long, c_mktsegment string", [(1, "BUILDING"), (2, " building"), (3, None)])}
+    for name, (schema, rows) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = causes.explain_unreported_revenue(spark, str(tmp_path)).collect()
+    assert {r.reason: (r.line_count, r.revenue) for r in found} == {
+        "reported": (399, Decimal(3591)), "repeated": (3, Decimal(27)), "misspelled_segment": (2, None),
+        "no_customer": (1, Decimal(8)), "unknown_customer": (2, Decimal(16)), "unknown_order": (1, Decimal(1))}
+
+
 def plain_turns(requests: list[tuple]) -> dict[int, tuple[int, int]]:
     found, free = {}, 0
     for number, arrives, takes in sorted(requests, key=lambda r: (r[1], r[0])):
