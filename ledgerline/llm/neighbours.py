Choose a query's nearest vectors without sorting all candidates

Symptom: Most of op1_nearest_embeddings' Python time goes into comparing queries with the vectors in their buckets.
Evidence: For each query and group, the candidates were sorted once to remove repeats, which rarely exist, and again in full to keep the first 20. In a run on 51,282 vectors this stage took 49 s of the query's task time.
Fix: A query lists each bucket once, so repeats are removed only where vectors stand in several buckets of a group. With many candidates, only those within the limit are sorted. Order, ties and undefined scores are as before.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 396 -> 309 s, shuffle 1.01 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.21 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 310 -> 277 MB; at 6 GB of input CPU 4733 -> 2125 s, shuffle 13.80 -> 9.72 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.06 GB, longest task 42 -> 22 s, peak JVM execution memory of a task 516 -> 482 MB; with hot keys, at 0.6 GB of input CPU 387 -> 287 s, shuffle 0.82 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.17 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 273 -> 239 MB.

@@ -165,6 +165,9 @@ def _place(bands: dict[int, Band], large: dict[int, int], shares: int, asks: boo
             group = columns.mix(columns.mix(cell.astype(np.uint64)) + share).astype(np.int64)
             order = np.lexsort((bucket, group, row))
             row, bucket, group = row[order], bucket[order], group[order]
+            # Blocks of a large bucket can share a group, where a query needs the bucket only once.
+            once = np.append(True, (row[1:] != row[:-1]) | (group[1:] != group[:-1]) | (bucket[1:] != bucket[:-1]))
+            row, bucket, group = row[once], bucket[once], group[once]
             fresh = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (group[1:] != group[:-1])))
             lists = pa.ListArray.from_arrays(pa.array(np.append(fresh, len(row)), pa.int32()), pa.array(bucket))
             source = pa.array(row[fresh])
@@ -175,6 +178,16 @@ def _place(bands: dict[int, Band], large: dict[int, int], shares: int, asks: boo
     return run
 
 
+def _best(ids: np.ndarray, near: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``count`` members with the best scores, smaller ids first among equals; NaN is the worst score."""
+    if len(near) > 8 * count:  # to sort all would take longer than to find the limit first
+        limit = -np.partition(-scores, count - 1)[count - 1]
+        likely = ~(scores < limit)
+        near, scores = near[likely], scores[likely]
+    best = np.lexsort((ids[near], -scores))[:count]
+    return near[best], scores[best]
+
+
 def _compare(count: int):
     def run(key: tuple, queries: pa.Table, members: pa.Table) -> pa.Table:
         found: list[tuple[np.ndarray, ...]] = []
@@ -194,12 +207,14 @@ def _compare(count: int):
                              if b > a]
                     if not spans:
                         continue
-                    near = np.unique(np.concatenate(spans))
+                    near = np.concatenate(spans)
+                    if len(member) > len(ids):  # some members are in several buckets
+                        near = np.unique(near)
                     near = near[ids[near] != own[k]]
                     # einsum sums in one fixed order, so a pair scores alike in every group.
                     scores = np.einsum("j,kj->k", asked[k], vectors[near])
-                    best = np.lexsort((ids[near], -scores))[:count]
-                    found.append((np.full(len(best), own[k]), ids[near[best]], scores[best]))
+                    near, scores = _best(ids, near, scores, count)
+                    found.append((np.full(len(near), own[k]), ids[near], scores))
         return pa.table({name: np.concatenate([np.empty(0, kind), *(f[k] for f in found)])
                          for k, (name, kind) in enumerate((("query_id", np.int64), ("id", np.int64), ("score", float)))})
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerline.llm import neighbours
@@ -53,9 +54,10 @@ def test_small_tables_return_all_candidates_and_ties_in_order(spark):
     assert search(spark, []) == {} == search(spark, [(0, [1.0, 2.0])])
 
 
-def test_vectors_that_mostly_coincide_are_searched_whole(spark):
+@pytest.mark.parametrize("size", [4000, 9000])
+def test_vectors_that_mostly_coincide_are_searched_whole(spark, size):
     """Most vectors are equal; a query far from all others still gets its full number."""
-    rows = [(i, [1.0, 1e-6 * (i % 1500), 0.0, 0.0]) for i in range(1, 4000)] + [(0, [0.0, 0.0, 0.0, -1.0])]
+    rows = [(i, [1.0, 1e-6 * (i % 1500), 0.0, 0.0]) for i in range(1, size)] + [(0, [0.0, 0.0, 0.0, -1.0])]
     got = search(spark, rows)
     assert all(len(answers) == 20 for answers in got.values())
     assert [r.vec_id for r in got[0]] == list(range(1, 21))
@@ -117,3 +119,23 @@ def test_pairs_are_dropped_before_the_shuffle_and_copies_count_once(spark):
     first = [(8, 4.0), (6, 3.0), (7, 3.0), (4, 2.0)]
     assert sorted((r.query_id, r["rank"], r.id, r.score) for r in best.collect()) == [
         *((q, k, *pair) for q in (1, 2) for k, pair in enumerate(first, 1)), (3, 1, 5, 1.0)]
+
+
+@pytest.mark.parametrize("unknown", [0, 5, 395])
+def test_only_likely_members_are_sorted(monkeypatch, unknown):
+    pick = np.random.default_rng(8)
+    ids, near, scores = pick.permutation(900), pick.permutation(900)[:400], pick.integers(0, 30, 400).astype(float)
+    scores[:unknown] = np.nan
+    expected = np.lexsort((ids[near], -scores))[:20]
+    sizes, sort = [], np.lexsort
+    monkeypatch.setattr(np, "lexsort", lambda keys: sizes.append(len(keys[0])) or sort(keys))
+    found, best = neighbours._best(ids, near, scores, 20)
+    assert np.array_equal(found, near[expected]) and np.array_equal(best, scores[expected], equal_nan=True)
+    assert unknown == 395 or sizes[0] < 100
+
+
+def test_a_query_looks_into_a_split_bucket_once():
+    band = {0: neighbours.Band(1, (), 1)}
+    batch = pa.RecordBatch.from_pydict({"id": [4, 5], "vector": [[1.0, 0.0], [0.0, 1.0]]})
+    placed, = neighbours._place(band, {0: 3}, 1, True)([batch])
+    assert placed.column("buckets").to_pylist() == [[0], [0]]
